@@ -1,11 +1,13 @@
 """Column expressions that decide cell nulls and types and render typed values.
 
-All of it runs inside the JVM as ordinary Spark SQL expressions, so CSV and
-sheet typing stays in whole-stage code generation.
+Null spellings, type votes and casts are ordinary Spark SQL expressions that
+stay in whole-stage code generation. Only rendering a double as text uses an
+Arrow-batched pandas function, for values that are written out as text.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,58 +69,29 @@ def decided_type() -> Column:
             .otherwise(F.lit(STRING)))
 
 
+def _float_repr(values: pd.Series) -> pd.Series:
+    return pd.Series([repr(float(v)) for v in values], dtype=object)
+
+
+_FLOAT_REPR_UDF = []
+
+
+def _float_repr_udf():
+    if not _FLOAT_REPR_UDF:
+        _FLOAT_REPR_UDF.append(F.pandas_udf(_float_repr, "string"))
+    return _FLOAT_REPR_UDF[0]
+
+
 def python_float_text(d) -> Column:
     """A double as its shortest round-trip text in the common repr layout.
 
     Positional between 1e-4 and 1e16, scientific with a two-digit signed
     exponent outside ('1e+16', '1.5e-05'); 'inf', '-inf' and 'nan' for the
-    special values. Built from Spark's own shortest digits.
+    special values. Rendered in Arrow batches by Python's float repr, which
+    defines this layout; nulls stay null.
     """
     x = _col(d)
-    s = x.cast("string")
-    neg = s.startswith("-")
-    body = F.when(neg, s.substr(F.lit(2), F.length(s))).otherwise(s)
-    mant = F.substring_index(body, "E", 1)
-    java_digits = F.regexp_replace(mant, r"\.", "")
-    # Some JDKs print one digit more than needed; prefer the shortest of
-    # 15, 16 or 17 significant digits that reads back as the same double.
-    candidates = [F.format_string(f"%.{p}e", F.abs(x)) for p in (14, 15, 16)]
-    sci_digits = java_digits
-    for cand in reversed(candidates):
-        sci_digits = F.when(cand.cast("double") == F.abs(x),
-                            F.regexp_replace(F.substring_index(cand, "e", 1), r"\.", "")) \
-            .otherwise(sci_digits)
-    long_form = F.length(F.regexp_replace(java_digits, "^0+|0+$", "")) >= 16
-    raw_digits = F.when(long_form, sci_digits).otherwise(java_digits)
-    # Decimal exponent of the leading significant digit.
-    lead_zeros = F.length(F.regexp_extract(java_digits, "^0*", 0))
-    java_exp = F.when(F.instr(body, "E") > 0,
-                      F.substring_index(body, "E", -1).cast("int")) \
-        .otherwise(F.length(F.substring_index(mant, ".", 1)) - 1)
-    exp = F.when(long_form, F.substring_index(F.format_string("%.16e", F.abs(x)), "e", -1).cast("int")) \
-        .otherwise(java_exp - lead_zeros)
-    digits0 = F.regexp_replace(F.regexp_replace(raw_digits, "^0+", ""), "0+$", "")
-    digits = F.when(digits0 == "", F.lit("0")).otherwise(digits0)
-    nd = F.length(digits)
-    positional = (
-        F.when(exp < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits))
-        .when(nd <= exp + 1, F.concat(F.rpad(digits, exp + 1, "0"), F.lit(".0")))
-        .otherwise(F.concat(digits.substr(F.lit(1), exp + 1), F.lit("."),
-                            digits.substr(exp + 2, nd))))
-    abs_exp = F.abs(exp).cast("string")
-    scientific = F.concat(
-        digits.substr(F.lit(1), F.lit(1)),
-        F.when(nd > 1, F.concat(F.lit("."), digits.substr(F.lit(2), nd))).otherwise(F.lit("")),
-        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.length(abs_exp) < 2, F.concat(F.lit("0"), abs_exp)).otherwise(abs_exp))
-    converted = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")),
-                         F.when((exp >= 16) | (exp < -4), scientific).otherwise(positional))
-    return (F.when(_col(d).isNull(), F.lit(None).cast("string"))
-            .when(s == "NaN", F.lit("nan"))
-            .when(s == "Infinity", F.lit("inf"))
-            .when(s == "-Infinity", F.lit("-inf"))
-            .when(x == 0, s)
-            .otherwise(converted))
+    return F.when(x.isNotNull(), _float_repr_udf()(x))
 
 
 def typed_text(value, column_type) -> Column:

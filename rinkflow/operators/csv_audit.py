@@ -131,16 +131,11 @@ def typed_cells(cell_rows: DataFrame, types: DataFrame) -> DataFrame:
         typed_text(F.col("value"), F.col("column_type")).alias("value"))
 
 
-def typed_records(records: DataFrame, headers: DataFrame, types: DataFrame) -> DataFrame:
-    """Data records as arrays of typed values (text), one row per record.
-
-    Used to profile and write whole datasets without exploding cells again.
-    """
-    meta = types.groupBy("file_id").agg(
-        F.array_sort(F.collect_list(F.struct("col_index", "column_type"))).alias("typed"))
-    meta = bounded_small_side(meta.join(headers.select("file_id", "n_cols"), "file_id"))
-    data = records.where(F.col("record_no") >= 1).join(meta, "file_id")
-    values = F.transform(F.col("typed"), lambda t: typed_text(
-        null_if_token(F.try_element_at(F.col("fields"), t["col_index"] + 1)), t["column_type"]))
-    return data.select("file_id", "record_no", values.alias("values"),
-                       F.transform(F.col("typed"), lambda t: t["column_type"]).alias("types"))
+def record_values(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data records as arrays of header width: the fields with null spellings
+    made null and short records padded. Types are applied when written."""
+    widths = bounded_small_side(headers.select("file_id", "n_cols"))
+    data = records.where(F.col("record_no") >= 1).join(widths, "file_id")
+    values = F.transform(F.sequence(F.lit(0), F.col("n_cols") - 1),
+                         lambda i: null_if_token(F.try_element_at(F.col("fields"), i + 1)))
+    return data.select("file_id", "record_no", values.alias("values"))

@@ -34,12 +34,15 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 def object_kind(spark: SparkSession, schema: str | None, name: str) -> str | None:
     """'table', 'view' or None for a persistent catalog object."""
+    full = f"{schema}.{name}" if schema else name
     if schema and not spark.catalog.databaseExists(schema):
         return None
-    for t in spark.catalog.listTables(schema) if schema else spark.catalog.listTables():
-        if t.name == name and not t.isTemporary:
-            return "view" if t.tableType == "VIEW" else "table"
-    return None
+    if not spark.catalog.tableExists(full):
+        return None
+    t = spark.catalog.getTable(full)
+    if t.isTemporary:
+        return None
+    return "view" if t.tableType == "VIEW" else "table"
 
 
 def drop_object(spark: SparkSession, schema: str | None, name: str) -> None:
@@ -67,14 +70,16 @@ def write_version(df: DataFrame, table_root: str) -> str:
     return path
 
 
-def swap_in(spark: SparkSession, schema: str, name: str, path: str) -> None:
+def swap_in(spark: SparkSession, schema: str, name: str, path: str, table_schema=None) -> None:
     """Point ``schema.name`` at the Parquet folder ``path``.
 
     The folder is registered under a staging name first; the old object is
     dropped and the staged one renamed only after that succeeded.
     """
     staging = f"{name}{STAGING_MARK}{uuid.uuid4().hex[:8]}"
-    spark.catalog.createTable(f"{quote_ident(schema)}.{quote_ident(staging)}", path=path, source="parquet")
+    options = {"schema": table_schema} if table_schema is not None else {}
+    spark.catalog.createTable(f"{quote_ident(schema)}.{quote_ident(staging)}", path=path, source="parquet",
+                              **options)
     drop_object(spark, schema, name)
     spark.sql(f"ALTER TABLE {qualified(schema, staging)} RENAME TO {qualified(schema, name)}")
 

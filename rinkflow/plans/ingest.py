@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions.names import dataset_name, safe_table_name
 from rinkflow.functions.values import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP
 from rinkflow.operators import csv_audit
+from rinkflow.operators.joins import bounded_small_side
 from rinkflow.plans import catalog
 from rinkflow.session import reliable_checkpoint
 from rinkflow.sources import landing as landing_src
@@ -62,16 +63,33 @@ class FolderScan:
     def __init__(self, folder: RawFolder, files: DataFrame | None = None, store: bool = True):
         self.folder = folder
         self.files = files if files is not None else landing_src.folder_with_flags(folder.landing, folder.raw_dir)
-        csv_ids = self.files.where(F.col("kind") == "csv").select("file_id")
-        xl_ids = self.files.where(F.col("kind") == "excel").select("file_id")
-        self.csv = csv_audit.CsvParse(folder.lines.join(csv_ids, "file_id", "left_semi"))
-        cells = wb.read_workbook_cells(folder.workbooks.join(xl_ids, "file_id", "left_semi"))
         self.store = store
-        if store:
-            self.csv.records = reliable_checkpoint(self.csv.records)
-            cells = reliable_checkpoint(cells)
-        self.cells = cells
         self._cache: dict[str, DataFrame] = {}
+        self._csv: csv_audit.CsvParse | None = None
+
+    @property
+    def csv(self) -> csv_audit.CsvParse:
+        """CSV records of the folder's CSV files, parsed once on first use."""
+        if self._csv is None:
+            csv_ids = self.files.where(F.col("kind") == "csv").select("file_id")
+            parse = csv_audit.CsvParse(self.folder.lines.join(csv_ids, "file_id", "left_semi"))
+            if self.store:
+                parse.records = reliable_checkpoint(parse.records.select(
+                    "file_id", "record_no", "first_line_no", "n_lines", "valid_utf8", "fields", "n_fields"))
+            self._csv = parse
+        return self._csv
+
+    @property
+    def cells(self) -> DataFrame:
+        """Cells of the folder's workbooks, decoded once on first use."""
+        if "cells" not in self._cache:
+            xl_ids = self.files.where(F.col("kind") == "excel").select("file_id")
+            self._cache["cells"] = self._stored(
+                wb.read_workbook_cells(self.folder.workbooks.join(xl_ids, "file_id", "left_semi")))
+        return self._cache["cells"]
+
+    def _stored(self, df: DataFrame) -> DataFrame:
+        return reliable_checkpoint(df) if self.store else df
 
     def _keep(self, key: str, df: DataFrame) -> DataFrame:
         if key not in self._cache:
@@ -189,19 +207,20 @@ def outcomes(plan: DataFrame) -> DataFrame:
 
 
 def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
-    """Typed rows and column metadata of every dataset the plan accepts.
+    """Rows and column metadata of every dataset the plan accepts.
 
-    Returns (rows, meta): rows has table_name, dataset, record_no, values
-    (typed text per column); meta has table_name, dataset, file_id,
-    sheet_index, names and types, one row per dataset.
+    Returns (rows, meta): rows has table_name, dataset, record_no and values
+    (null-normalized text, one per column); meta has table_name, dataset,
+    file_id, sheet_index, names and types, one row per dataset.
     """
     ok = plan.where(F.col("status") == ok_status)
     ok_csv = ok.where(F.col("kind") == "csv").select("file_id", "dataset", "table_name")
     heads = scan.headers().join(ok_csv, "file_id")
     types = scan.csv_types().join(ok_csv.select("file_id"), "file_id", "left_semi")
-    csv_rows = csv_audit.typed_records(scan.csv.records.join(ok_csv.select("file_id"), "file_id", "left_semi"),
-                                       heads, types)
-    csv_rows = csv_rows.join(ok_csv, "file_id").select("table_name", "dataset", "record_no", "values")
+    csv_rows = csv_audit.record_values(scan.csv.records.join(ok_csv.select("file_id"), "file_id", "left_semi"),
+                                       heads)
+    csv_rows = csv_rows.join(bounded_small_side(ok_csv), "file_id") \
+        .select("table_name", "dataset", "record_no", "values")
     csv_meta = heads.join(types.groupBy("file_id").agg(
         F.array_sort(F.collect_list(F.struct("col_index", "column_type"))).alias("t")), "file_id").select(
         "table_name", "dataset", "file_id", F.lit(None).cast("int").alias("sheet_index"), "names",
@@ -218,32 +237,43 @@ def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
     xl_meta = grid.join(type_arr, ["file_id", "sheet_index"]).select(
         "table_name", "dataset", "file_id", "sheet_index", "names",
         F.transform("t", lambda x: x["ct"]).alias("types"))
-    grid_rows = grid.select("file_id", "sheet_index", "table_name", "dataset",
+    grid_rows = grid.select("file_id", "sheet_index", "table_name", "dataset", "width",
                             F.explode(F.sequence(F.lit(2), F.col("last_row").cast("bigint"))).alias("row_no")) \
         .where(F.col("row_no") >= 2)
     cell_maps = scan.cells.where(F.col("row_no") >= 2).groupBy("file_id", "sheet_index", "row_no").agg(
-        F.map_from_entries(F.collect_list(F.struct("col_no", F.struct("value", "cell_type")))).alias("m"))
-    joined = grid_rows.join(cell_maps, ["file_id", "sheet_index", "row_no"], "left") \
-        .join(xl_meta.select("file_id", "sheet_index", "types"), ["file_id", "sheet_index"])
-    values = F.transform(F.col("types"), lambda t, i: wb.sheet_typed_text(
-        F.col("m")[i + 1]["value"], F.col("m")[i + 1]["cell_type"], t))
+        F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("m"))
+    joined = grid_rows.join(cell_maps, ["file_id", "sheet_index", "row_no"], "left")
+    values = F.transform(F.sequence(F.lit(1), F.col("width")), lambda c: F.col("m")[c])
     xl_rows = joined.select("table_name", "dataset", (F.col("row_no") - 1).alias("record_no"),
-                            F.when(F.col("m").isNull(), F.transform("types", lambda t: F.lit(None).cast("string")))
+                            F.when(F.col("m").isNull(),
+                                   F.transform(F.sequence(F.lit(1), F.col("width")), lambda c: F.lit(None).cast("string")))
                             .otherwise(values).alias("values"))
     return csv_rows.unionByName(xl_rows), csv_meta.unionByName(xl_meta)
 
 
+def canonical_value(v, t):
+    """A value as compared for duplicates: typed, NaN as null, -0.0 as 0.0."""
+    d = v.cast("double")
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(t == BIGINT, v.cast("bigint").cast("string"))
+            .when(t == DOUBLE, F.when(F.isnan(d), F.lit(None).cast("string"))
+                  .when(d == 0, F.lit("0.0")).otherwise(d.cast("string")))
+            .when(t == BOOLEAN, F.lower(v))
+            .when(t == TIMESTAMP, v.cast("timestamp_ntz").cast("string"))
+            .otherwise(v))
+
+
 def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
     """Per dataset: rows, columns, missing cells and duplicate rows.
 
     Typed values compare, so '1' and '1.0' in a double column are equal; NaN
-    counts as missing and equals null. One grouping on (dataset, row).
+    counts as missing and equals null. One grouping on (dataset, row) whose
+    map side already merges repeated rows.
     """
-    m = meta.select("table_name", "types")
+    m = bounded_small_side(meta.select("table_name", "types"))
     norm = rows.join(m, "table_name").select(
         "dataset", F.transform(F.arrays_zip(F.col("values").alias("v"), F.col("types").alias("t")),
-                               lambda z: F.when((z["t"] == DOUBLE) & (z["v"] == "nan"), F.lit(None).cast("string"))
-                               .otherwise(z["v"])).alias("vals"))
+                               lambda z: canonical_value(z["v"], z["t"])).alias("vals"))
     groups = norm.groupBy("dataset", "vals").agg(F.count(F.lit(1)).alias("copies"))
     per = groups.select("dataset", "copies",
                         (F.size(F.filter("vals", lambda v: v.isNull())) * F.col("copies")).alias("missing"))
@@ -276,35 +306,41 @@ class LoadResult:
     path: str
 
 
-def write_datasets(spark: SparkSession, rows: DataFrame, meta: DataFrame, profiles: DataFrame,
+def stage_rows(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write every dataset's rows once, partitioned by table name, and read them back.
+
+    Profiles and the per-dataset writes then read the stored rows instead of
+    parsing the folder again; each dataset reads only its own partition.
+    """
+    path = f"{out_dir.rstrip('/')}/_staged/run-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, profiles: DataFrame,
                    out_dir: str, schema: str | None, register: bool,
                    parallelism: int = 8, stop_after: int | None = None) -> list[LoadResult]:
     """Write each dataset as Snappy Parquet, check its count, then register it.
 
-    All typed rows are staged once, partitioned by table name; each dataset
-    job reads only its partition. A dataset whose written count differs from
-    its profile is not registered. ``stop_after`` interrupts the run after
-    that many datasets, as a crash would.
+    A dataset whose written count differs from its profile is not
+    registered. ``stop_after`` interrupts the run after that many datasets,
+    as a crash would.
     """
-    run = uuid.uuid4().hex[:12]
-    staged_path = f"{out_dir.rstrip('/')}/_staged/run-{run}"
-    rows.write.mode("errorifexists").partitionBy("table_name").parquet(staged_path)
     plan = (meta.join(profiles.select("dataset", "n_rows"), "dataset")
             .select("table_name", "dataset", "names", "types", "n_rows").collect())
     if register and schema:
         catalog.ensure_schema(spark, schema)
         catalog.drop_leftover_staging(spark, schema)
-    staged = spark.read.parquet(staged_path)
     done: list[LoadResult] = []
 
     def load(item) -> LoadResult:
         part = staged.where(F.col("table_name") == item["table_name"])
         frame = typed_frame(part, list(item["names"]), list(item["types"]))
         path = catalog.write_version(frame, f"{out_dir.rstrip('/')}/{item['table_name']}")
-        written = spark.read.parquet(path).count()
+        written = spark.read.schema(frame.schema).parquet(path).count()
         ok = written == item["n_rows"]
         if ok and register and schema:
-            catalog.swap_in(spark, schema, item["table_name"], path)
+            catalog.swap_in(spark, schema, item["table_name"], path, frame.schema)
         return LoadResult(item["table_name"], written, item["n_rows"], ok, path)
 
     items = sorted(plan, key=lambda r: r["table_name"])
@@ -317,6 +353,19 @@ def write_datasets(spark: SparkSession, rows: DataFrame, meta: DataFrame, profil
     return done
 
 
+def load_plan(spark: SparkSession, scan: FolderScan, plan: DataFrame, out_dir: str,
+              schema: str | None, register: bool, ok_status: str,
+              stop_after: int | None = None) -> DataFrame:
+    """Stage, profile, write and (optionally) register the datasets of a plan."""
+    rows, meta = dataset_rows(scan, plan, ok_status)
+    meta = reliable_checkpoint(meta)
+    staged = stage_rows(rows, out_dir)
+    profiles = reliable_checkpoint(profile_rows(staged, meta))
+    results = write_datasets(spark, staged, meta, profiles, out_dir, schema, register,
+                             stop_after=stop_after)
+    return apply_load_results(spark, plan, results, ok_status)
+
+
 def apply_load_results(spark: SparkSession, plan: DataFrame, results: list[LoadResult],
                        ok_status: str) -> DataFrame:
     """Outcome rows after loading: a dataset with a wrong written count fails."""
@@ -342,11 +391,7 @@ def ingest_raw_folder(spark: SparkSession, folder: RawFolder, root: str, schema:
     """
     scan = scan or FolderScan(folder)
     plan = scan.plan("table_name", LOADED)
-    rows, meta = dataset_rows(scan, plan, LOADED)
-    profiles = reliable_checkpoint(profile_rows(rows, meta))
-    results = write_datasets(spark, rows, meta, profiles, f"{root.rstrip('/')}/{schema}", schema, True,
-                             stop_after=stop_after)
-    return apply_load_results(spark, plan, results, LOADED)
+    return load_plan(spark, scan, plan, f"{root.rstrip('/')}/{schema}", schema, True, LOADED, stop_after)
 
 
 def convert_raw_files(spark: SparkSession, folder: RawFolder, out_dir: str,
@@ -357,10 +402,7 @@ def convert_raw_files(spark: SparkSession, folder: RawFolder, out_dir: str,
     """
     scan = scan or FolderScan(folder)
     plan = scan.plan("dataset", CONVERTED)
-    rows, meta = dataset_rows(scan, plan, CONVERTED)
-    profiles = reliable_checkpoint(profile_rows(rows, meta))
-    results = write_datasets(spark, rows, meta, profiles, out_dir, None, False)
-    out = apply_load_results(spark, plan, results, CONVERTED)
+    out = load_plan(spark, scan, plan, out_dir, None, False, CONVERTED)
     return out.select("file_id", "file_name", "sheet_name", "dataset", "status", "reason", "n_rows")
 
 
@@ -433,7 +475,4 @@ def ingest_since(spark: SparkSession, folder: RawFolder, root: str, cutoff, sche
     recent = scan.files.where(F.col("listed_at") > F.lit(cutoff)).select("file_id")
     plan = scan.plan("table_name", LOADED)
     new_plan = plan.join(recent, "file_id", "left_semi")
-    rows, meta = dataset_rows(scan, new_plan, LOADED)
-    profiles = reliable_checkpoint(profile_rows(rows, meta))
-    results = write_datasets(spark, rows, meta, profiles, f"{root.rstrip('/')}/{schema}", schema, True)
-    return apply_load_results(spark, new_plan, results, LOADED)
+    return load_plan(spark, scan, new_plan, f"{root.rstrip('/')}/{schema}", schema, True, LOADED)

@@ -128,11 +128,14 @@ def assemble_records(assigned: DataFrame) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """The record's fields, unquoted: doubled quotes become one quote."""
-    raw = F.regexp_extract_all(F.make_valid_utf8(text), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
+    valid = F.make_valid_utf8(text)
+    raw = F.regexp_extract_all(valid, F.lit(FIELD_PATTERN), 1)
+    unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"'),
         F.concat(F.replace(F.regexp_extract(f, QUOTED_PREFIX, 1), F.lit('""'), F.lit('"')),
                  F.regexp_replace(f, QUOTED_PREFIX, ""))).otherwise(f))
+    # Most records hold no quote at all; they skip the per-field lambda.
+    return F.when(F.instr(valid, '"') > 0, unquoted).otherwise(raw)
 
 
 def parse_lines(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
