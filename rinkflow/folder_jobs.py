@@ -20,6 +20,7 @@ from rinkflow.plans import catalog, ingest
 from rinkflow.session import new_work_dir
 from rinkflow.sources import landing as landing_src
 from rinkflow.sources import workbooks as wb
+from rinkflow.streaming import landing_ingest, monitors
 
 DEFAULT_CUTOFF = datetime(2025, 3, 1)
 
@@ -336,3 +337,39 @@ def resume_ingest_after_stop_job(spark, data_dir, stop_after: int = 3):
     except InterruptedError:
         pass
     return ingest.ingest_raw_folder(spark, folder, root, BRONZE)
+
+
+# ---------------------------------------------------------------- streams
+
+def _table_schema(spark, data_dir, name):
+    return read_table(spark, data_dir, name).schema
+
+
+def stream_arrivals_per_day_job(spark, data_dir):
+    work = new_work_dir(spark, "stream-arrivals")
+    return monitors.stream_arrivals_per_day(
+        spark, data_dir, _table_schema(spark, data_dir, "landing_files"),
+        f"{work}/checkpoint", f"{work}/out", file_glob="landing_files.parquet")
+
+
+def stream_line_totals_job(spark, data_dir):
+    work = new_work_dir(spark, "stream-lines")
+    return monitors.stream_line_totals(
+        spark, data_dir, _table_schema(spark, data_dir, "file_lines"),
+        f"{work}/checkpoint", f"{work}/out", file_glob="file_lines.parquet")
+
+
+def _landing_stream(spark, data_dir):
+    work = new_work_dir(spark, "stream-ingest")
+    return landing_ingest.run_landing_ingest(
+        spark, data_dir, _table_schema(spark, data_dir, "landing_files"),
+        read_table(spark, data_dir, "file_lines"), read_table(spark, data_dir, "workbook_files"),
+        work, BRONZE, file_glob="landing_files.parquet")
+
+
+def stream_landing_ingest_job(spark, data_dir):
+    return _landing_stream(spark, data_dir).outcomes()
+
+
+def stream_dataset_profiles_job(spark, data_dir):
+    return _landing_stream(spark, data_dir).profiles()

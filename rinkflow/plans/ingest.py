@@ -124,10 +124,11 @@ class FolderScan:
         return self.cells.where(F.col("cell_type") == wb.ERROR_FILE).select("file_id").distinct()
 
     # ---------------------------------------------------------- decisions
-    def plan(self, collide_on: str = "table_name", ok_status: str = LOADED) -> DataFrame:
+    def plan(self, collide_on: str | None = "table_name", ok_status: str = LOADED) -> DataFrame:
         """One outcome row per file, or per sheet of a readable workbook.
 
         Adds sheet_index (null for file rows) and kind to OUTCOME_COLUMNS.
+        With ``collide_on`` None, name collisions are left undecided.
         """
         return self._keep(f"plan-{collide_on}-{ok_status}", _plan(self, collide_on, ok_status))
 
@@ -183,6 +184,11 @@ def _plan(scan: FolderScan, collide_on: str, ok_status: str) -> DataFrame:
                                              dataset_name(F.col("stem"), F.col("sheet_name"))))
     rows = rows.withColumn("table_name", safe_table_name(F.col("dataset")))
     candidate = F.col("fail").isNull()
+    if collide_on is None:
+        # undecided: each dataset competes only with itself
+        rows = rows.withColumn("__own", F.concat_ws(":", F.col("file_id").cast("string"),
+                                                    F.coalesce(F.col("sheet_index"), F.lit(-1)).cast("string")))
+        collide_on = "__own"
     order = Window.partitionBy(collide_on).orderBy("file_name", F.col("sheet_index").asc_nulls_first(), "file_id")
     # only candidate datasets compete for a name; the first in file order wins
     cand = rows.where(candidate).withColumn("crank", F.row_number().over(order)) \
@@ -209,9 +215,10 @@ def outcomes(plan: DataFrame) -> DataFrame:
 def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
     """Rows and column metadata of every dataset the plan accepts.
 
-    Returns (rows, meta): rows has table_name, dataset, record_no and values
-    (null-normalized text, one per column); meta has table_name, dataset,
-    file_id, sheet_index, names and types, one row per dataset.
+    Returns (rows, meta): rows has table_name, dataset, file_id, sheet_index,
+    record_no and values (null-normalized text, one per column); meta has
+    table_name, dataset, file_id, sheet_index, names and types, one row per
+    dataset.
     """
     ok = plan.where(F.col("status") == ok_status)
     ok_csv = ok.where(F.col("kind") == "csv").select("file_id", "dataset", "table_name")
@@ -220,7 +227,8 @@ def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
     csv_rows = csv_audit.record_values(scan.csv.records.join(ok_csv.select("file_id"), "file_id", "left_semi"),
                                        heads)
     csv_rows = csv_rows.join(bounded_small_side(ok_csv), "file_id") \
-        .select("table_name", "dataset", "record_no", "values")
+        .select("table_name", "dataset", "file_id", F.lit(None).cast("int").alias("sheet_index"),
+                "record_no", "values")
     csv_meta = heads.join(types.groupBy("file_id").agg(
         F.array_sort(F.collect_list(F.struct("col_index", "column_type"))).alias("t")), "file_id").select(
         "table_name", "dataset", "file_id", F.lit(None).cast("int").alias("sheet_index"), "names",
@@ -244,7 +252,8 @@ def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
         F.map_from_entries(F.collect_list(F.struct("col_no", "value"))).alias("m"))
     joined = grid_rows.join(cell_maps, ["file_id", "sheet_index", "row_no"], "left")
     values = F.transform(F.sequence(F.lit(1), F.col("width")), lambda c: F.col("m")[c])
-    xl_rows = joined.select("table_name", "dataset", (F.col("row_no") - 1).alias("record_no"),
+    xl_rows = joined.select("table_name", "dataset", "file_id", F.col("sheet_index").cast("int"),
+                            (F.col("row_no") - 1).alias("record_no"),
                             F.when(F.col("m").isNull(),
                                    F.transform(F.sequence(F.lit(1), F.col("width")), lambda c: F.lit(None).cast("string")))
                             .otherwise(values).alias("values"))
