@@ -139,3 +139,14 @@ def record_values(records: DataFrame, headers: DataFrame) -> DataFrame:
     values = F.transform(F.sequence(F.lit(0), F.col("n_cols") - 1),
                          lambda i: null_if_token(F.try_element_at(F.col("fields"), i + 1)))
     return data.select("file_id", "record_no", values.alias("values"))
+
+
+# Reference SQL (DuckDB dialect) for the encoding audit over file_lines.
+FILE_ENCODING_AUDIT_SQL = """
+SELECT file_id, count(*)::BIGINT AS n_lines,
+       starts_with(arg_min(hex(line), line_no), 'EFBBBF') AS bom,
+       count_if(ends_with(hex(line), '0D'))::BIGINT AS crlf_lines,
+       count_if(try(decode(line)) IS NULL)::BIGINT AS invalid_utf8_lines,
+       count_if(hex(line) = '' OR hex(line) = '0D')::BIGINT AS blank_lines
+FROM file_lines GROUP BY file_id
+"""

@@ -99,3 +99,46 @@ def large_csv_files(folder: DataFrame, threshold_bytes: int = LARGE_CSV_BYTES) -
     """Folder CSV files listed above the large-file threshold."""
     return folder.where((F.col("kind") == "csv") & (F.col("size_bytes") > threshold_bytes)).select(
         "file_id", "file_name", (F.col("size_bytes").cast("double") / 1048576.0).alias("size_mib"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# listing queries return; the test suite compares the two.
+FOLDER_FILES_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_extract(path, '[^/]*$') AS file_name FROM landing_files
+  WHERE starts_with(path, '/data/raw/') AND strpos(substr(path, 11), '/') = 0 AND length(path) > 10),
+g AS (SELECT *, regexp_extract(file_name, '^.+(\.[^.]*)$', 1) AS suffix FROM f),
+k AS (SELECT * FROM g WHERE suffix IN ('.csv', '.xlsx', '.xls', '.xlsm')),
+r AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY listed_at DESC, file_id DESC) AS rn FROM k)
+SELECT file_id, path, file_name, substr(file_name, 1, length(file_name) - length(suffix)) AS stem, suffix,
+       CASE WHEN suffix = '.csv' THEN 'csv' ELSE 'excel' END AS kind, size_bytes
+FROM r WHERE rn = 1
+"""
+
+DISCOVER_FILES_SQL = FOLDER_FILES_SQL
+
+FILE_KIND_COUNTS_SQL = f"""
+SELECT count_if(kind = 'csv')::BIGINT AS csv_files, count_if(kind = 'excel')::BIGINT AS excel_files,
+       count(*)::BIGINT AS total_files
+FROM ({FOLDER_FILES_SQL})
+"""
+
+LARGE_CSV_FILES_SQL = f"""
+SELECT file_id, file_name, size_bytes / 1048576.0 AS size_mib
+FROM ({FOLDER_FILES_SQL}) WHERE kind = 'csv' AND size_bytes > 104857600
+"""
+
+REDELIVERED_PATHS_SQL = """
+SELECT path, count(*)::BIGINT AS n_deliveries, min(listed_at) AS first_listed_at,
+       max(listed_at) AS last_listed_at,
+       first(file_id ORDER BY listed_at DESC, file_id DESC) AS current_file_id
+FROM landing_files GROUP BY path HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT file_id, path,
+       CASE WHEN modified_at > listed_at THEN 'clock_skew' ELSE 'late' END AS kind_of_issue,
+       date_diff('microsecond', modified_at, listed_at) / 3.6e9 AS lag_hours
+FROM landing_files
+WHERE modified_at > listed_at OR modified_at < listed_at - INTERVAL 30 DAYS
+"""

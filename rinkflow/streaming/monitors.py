@@ -67,3 +67,18 @@ def stream_line_totals(spark: SparkSession, folder: str, schema: StructType, che
                        output_dir: str, file_glob: str | None = None) -> DataFrame:
     run_complete(line_totals(table_stream(spark, folder, schema, file_glob)), checkpoint_dir, output_dir)
     return spark.read.parquet(output_dir)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the monitors.
+ARRIVALS_PER_DAY_SQL = """
+SELECT CAST(listed_at AS DATE) AS day, count(*)::BIGINT AS n_deliveries,
+       count_if(modified_at < listed_at - INTERVAL 30 DAYS)::BIGINT AS n_late,
+       sum(size_bytes)::BIGINT AS total_bytes
+FROM landing_files GROUP BY 1
+"""
+
+LINE_TOTALS_SQL = """
+SELECT file_id, count(*)::BIGINT AS n_lines, sum(octet_length(line))::BIGINT AS n_bytes,
+       max(line_no)::BIGINT AS max_line_no
+FROM file_lines GROUP BY file_id
+"""
