@@ -104,7 +104,7 @@ def typed_text(value, column_type) -> Column:
     t = _col(column_type)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(t == BIGINT, v.try_cast("bigint").cast("string"))
-            .when(t == DOUBLE, python_float_text(v.try_cast("double")))
+            .when(t == DOUBLE, python_float_text(F.when(t == DOUBLE, v.try_cast("double"))))
             .when(t == BOOLEAN, F.lower(v))
             .otherwise(v))
 

@@ -299,6 +299,6 @@ def sheet_typed_text(value, cell_type, column_type):
     v, ct, t = (F.col(c) if isinstance(c, str) else c for c in (value, cell_type, column_type))
     return (F.when(v.isNull() | (ct == ERROR), F.lit(None).cast("string"))
             .when(t == BIGINT, v)
-            .when(t == DOUBLE, python_float_text(v.cast("double")))
+            .when(t == DOUBLE, python_float_text(F.when(t == DOUBLE, v.try_cast("double"))))
             .when(t == TIMESTAMP, F.replace(v, F.lit("T"), F.lit(" ")))
             .otherwise(v))
