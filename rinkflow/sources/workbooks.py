@@ -205,12 +205,18 @@ def decode_workbook(content: bytes):
                         cell = (DATE, vtext[:19])
                 else:
                     if vtext is not None and vtext.strip() != "":
-                        num = float(vtext)
-                        style = int(el.get("s", "0"))
-                        if style in date_styles:
-                            cell = (DATE, _serial_to_iso(num, date1904))
+                        try:
+                            num = float(vtext)
+                        except ValueError:
+                            # a cached result that is not a number: an error
+                            # code ('#DIV/0!') or text written without a type
+                            cell = (ERROR, None) if vtext.startswith("#") else (TEXT, vtext)
                         else:
-                            cell = (NUMBER, _number_text(num))
+                            style = int(el.get("s", "0"))
+                            if style in date_styles:
+                                cell = (DATE, _serial_to_iso(num, date1904))
+                            else:
+                                cell = (NUMBER, _number_text(num))
                 el.clear()
                 if cell is not None:
                     emitted = True
