@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkflow.session import reliable_checkpoint
 
 # Per-file metadata rows (headers, column types) broadcast below this count;
 # above it the join shuffles and adaptive execution splits skewed keys.
@@ -15,8 +14,8 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_small_side(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Materialize a per-file side table and broadcast it if it is small.
 
-    The table is written to the shared checkpoint folder first, so its count
-    and every later use read the stored rows instead of recomputing them.
+    The table is persisted first, so its count and every later use read the
+    same rows instead of recomputing them.
     """
-    stored = reliable_checkpoint(small)
+    stored = small.persist()
     return F.broadcast(stored) if stored.count() <= max_rows else stored
