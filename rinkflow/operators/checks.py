@@ -57,7 +57,7 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     return reduce(DataFrame.unionByName, [_failures(tables[c.table_name], c) for c in checks])
 
 
-# Reference SQL (DuckDB dialect) for the checks declared on the bronze exports.
+# Expected-result SQL (DuckDB dialect) for the checks declared on the bronze exports.
 TEAMS_ID_UNIQUE_SQL = """
 SELECT team_season_id AS value, count(*)::BIGINT AS n_records FROM teams
 WHERE team_season_id IS NOT NULL GROUP BY team_season_id HAVING count(*) > 1

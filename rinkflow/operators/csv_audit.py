@@ -141,7 +141,7 @@ def record_values(records: DataFrame, headers: DataFrame) -> DataFrame:
     return data.select("file_id", "record_no", values.alias("values"))
 
 
-# Reference SQL (DuckDB dialect) for the encoding audit over file_lines.
+# Expected-result SQL (DuckDB dialect) for the encoding audit over file_lines.
 FILE_ENCODING_AUDIT_SQL = """
 SELECT file_id, count(*)::BIGINT AS n_lines,
        starts_with(arg_min(hex(line), line_no), 'EFBBBF') AS bom,

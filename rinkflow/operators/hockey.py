@@ -232,7 +232,7 @@ def bronze_row_anomalies(skaters: DataFrame, goalies: DataFrame, threshold: floa
     return sk.unionByName(gl)
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# Expected-result SQL (DuckDB dialect, tables as views by name) stating what the
 # queries above return; the test suite compares the two.
 SKATER_SEASON_TOTALS_SQL = """
 SELECT player_id, season, count(DISTINCT game_id)::BIGINT AS games,

@@ -102,7 +102,7 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
 
 
-# Reference SQL (DuckDB dialect) for profiles of the bronze exports.
+# Expected-result SQL (DuckDB dialect) for profiles of the bronze exports.
 SKATERS_TABLE_SHAPE_SQL = "SELECT count(*)::BIGINT AS n_rows, 21::BIGINT AS n_cols FROM skaters"
 
 GOALIES_NULL_CELL_COUNT_SQL = """

@@ -101,7 +101,7 @@ def large_csv_files(folder: DataFrame, threshold_bytes: int = LARGE_CSV_BYTES) -
         "file_id", "file_name", (F.col("size_bytes").cast("double") / 1048576.0).alias("size_mib"))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# Expected-result SQL (DuckDB dialect, tables as views by name) stating what the
 # listing queries return; the test suite compares the two.
 FOLDER_FILES_SQL = r"""
 WITH f AS (

@@ -69,7 +69,7 @@ def stream_line_totals(spark: SparkSession, folder: str, schema: StructType, che
     return spark.read.parquet(output_dir)
 
 
-# Reference SQL (DuckDB dialect) for the final results of the monitors.
+# Expected-result SQL (DuckDB dialect) for the final results of the monitors.
 ARRIVALS_PER_DAY_SQL = """
 SELECT CAST(listed_at AS DATE) AS day, count(*)::BIGINT AS n_deliveries,
        count_if(modified_at < listed_at - INTERVAL 30 DAYS)::BIGINT AS n_late,

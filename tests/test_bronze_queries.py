@@ -1,4 +1,4 @@
-"""Bronze-table jobs against reference SQL, on the regular and the odd tables."""
+"""Bronze-table jobs against expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql, tables):
+def test_matches_expected_sql(spark, data_root, folder, job, sql, tables):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, tables)

@@ -1,4 +1,4 @@
-"""Listing and encoding queries against reference SQL."""
+"""Listing and encoding queries against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -21,12 +21,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql, tables):
+def test_matches_expected_sql(spark, data_root, folder, job, sql, tables):
     data_dir = f"{data_root}/{folder}"
     assert_same(job(spark, data_dir), data_dir, sql, tables)
 
 
-def test_stream_monitors_match_reference_sql(spark, sf001):
+def test_stream_monitors_match_expected_sql(spark, sf001):
     from rinkflow.streaming import monitors
     assert_same(folder_jobs.stream_arrivals_per_day_job(spark, sf001), sf001,
                 monitors.ARRIVALS_PER_DAY_SQL, ["landing_files"])
