@@ -84,8 +84,13 @@ class FolderScan:
         """Cells of the folder's workbooks, decoded once on first use."""
         if "cells" not in self._cache:
             xl_ids = self.files.where(F.col("kind") == "excel").select("file_id")
-            self._cache["cells"] = self._stored(
-                wb.read_workbook_cells(self.folder.workbooks.join(xl_ids, "file_id", "left_semi")))
+            decoded = wb.read_workbook_cells(self.folder.workbooks.join(xl_ids, "file_id", "left_semi"))
+            # a listed workbook whose bytes are missing cannot be read either
+            missing = xl_ids.join(self.folder.workbooks.select("file_id"), "file_id", "left_anti").select(
+                "file_id", F.lit(None).cast("int").alias("sheet_index"), F.lit(None).cast("string").alias("sheet_name"),
+                F.lit(None).cast("bigint").alias("row_no"), F.lit(None).cast("int").alias("col_no"),
+                F.lit(wb.ERROR_FILE).alias("cell_type"), F.lit(None).cast("string").alias("value"))
+            self._cache["cells"] = self._stored(decoded.unionByName(missing))
         return self._cache["cells"]
 
     def _stored(self, df: DataFrame) -> DataFrame:
@@ -410,7 +415,8 @@ def convert_raw_files(spark: SparkSession, folder: RawFolder, out_dir: str,
     Collisions are decided on the dataset name; accepted rows are 'converted'.
     """
     scan = scan or FolderScan(folder)
-    plan = scan.plan("dataset", CONVERTED)
+    # datasets, not table names, must be unique here, so outputs are keyed by dataset
+    plan = scan.plan("dataset", CONVERTED).withColumn("table_name", F.col("dataset"))
     out = load_plan(spark, scan, plan, out_dir, None, False, CONVERTED)
     return out.select("file_id", "file_name", "sheet_name", "dataset", "status", "reason", "n_rows")
 
