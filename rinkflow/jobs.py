@@ -284,6 +284,18 @@ def sanitize_name_job(spark, data_dir):
     return names.select("name", sanitize_name("name").alias("sanitized"))
 
 
+def skater_situation_splits_job(spark, data_dir):
+    return hockey.skater_situation_splits(read_table(spark, data_dir, "skaters"))
+
+
+def team_goal_differential_job(spark, data_dir):
+    return hockey.team_goal_differential(read_table(spark, data_dir, "teams"))
+
+
+def pulled_goalie_games_job(spark, data_dir):
+    return hockey.pulled_goalie_games(read_table(spark, data_dir, "goalies"))
+
+
 def bronze_row_anomalies_job(spark, data_dir):
     b = _bronze(spark, data_dir)
     return hockey.bronze_row_anomalies(b["skaters"], b["goalies"])

@@ -232,6 +232,43 @@ def bronze_row_anomalies(skaters: DataFrame, goalies: DataFrame, threshold: floa
     return sk.unionByName(gl)
 
 
+
+def skater_situation_splits(skaters: DataFrame) -> DataFrame:
+    """Per skater, season and situation: games, goals, assists, points, shots, ice time.
+
+    Over distinct rows with a known player; points are goals + assists.
+    """
+    rows = skaters.where(F.col("player_id").isNotNull()).distinct()
+    return rows.groupBy("player_id", "season", "situation").agg(
+        F.count_distinct("game_id").cast("bigint").alias("games"),
+        F.sum("goals").cast("bigint").alias("goals"),
+        F.sum("assists").cast("bigint").alias("assists"),
+        (F.sum("goals") + F.sum("assists")).cast("bigint").alias("points"),
+        F.sum("shots").cast("bigint").alias("shots"),
+        F.sum("toi").cast("double").alias("toi"))
+
+
+def team_goal_differential(teams: DataFrame) -> DataFrame:
+    """Per team code and season: goals for and against, difference, points share.
+
+    Over distinct rows with a known code; points share is points over the
+    2 points available per game played, null without games.
+    """
+    rows = teams.where(F.col("abbrev").isNotNull()).distinct()
+    return rows.select(
+        _code(F.col("abbrev")).alias("code"), "season", "goals_for", "goals_against",
+        (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        F.when(F.col("games_played") > 0,
+               F.col("points").cast("double") / (2.0 * F.col("games_played"))).alias("points_share"))
+
+
+def pulled_goalie_games(goalies: DataFrame) -> DataFrame:
+    """Games in which a team used two or more different goalies."""
+    rows = goalies.where(F.col("player_id").isNotNull()).select("game_id", "team", "player_id").distinct()
+    return (rows.groupBy("game_id", "team").agg(F.count(F.lit(1)).cast("bigint").alias("goalies"))
+            .where(F.col("goalies") >= 2))
+
+
 # Expected-result SQL (DuckDB dialect, tables as views by name) stating what the
 # queries above return; the test suite compares the two.
 SKATER_SEASON_TOTALS_SQL = """
@@ -321,3 +358,23 @@ SELECT player_id, count(DISTINCT player_name)::BIGINT AS raw_variants,
          AS clean_variants
 FROM n GROUP BY player_id HAVING count(DISTINCT player_name) > 1
 """
+
+SKATER_SITUATION_SPLITS_SQL = """
+SELECT player_id, season, situation, count(DISTINCT game_id)::BIGINT AS games,
+       sum(goals)::BIGINT AS goals, sum(assists)::BIGINT AS assists,
+       (sum(goals) + sum(assists))::BIGINT AS points, sum(shots)::BIGINT AS shots, sum(toi)::DOUBLE AS toi
+FROM (SELECT DISTINCT * FROM skaters WHERE player_id IS NOT NULL)
+GROUP BY player_id, season, situation
+"""
+
+TEAM_GOAL_DIFFERENTIAL_SQL = """
+SELECT upper(trim(abbrev)) AS code, season, goals_for, goals_against, goals_for - goals_against AS goal_diff,
+       CASE WHEN games_played > 0 THEN points::DOUBLE / (2.0 * games_played) END AS points_share
+FROM (SELECT DISTINCT * FROM teams WHERE abbrev IS NOT NULL)
+"""
+
+PULLED_GOALIE_GAMES_SQL = """
+SELECT game_id, team, count(*)::BIGINT AS goalies
+FROM (SELECT DISTINCT game_id, team, player_id FROM goalies WHERE player_id IS NOT NULL)
+GROUP BY game_id, team HAVING count(*) >= 2
+"""
