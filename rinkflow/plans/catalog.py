@@ -73,15 +73,24 @@ def write_version(df: DataFrame, table_root: str) -> str:
 def swap_in(spark: SparkSession, schema: str, name: str, path: str, table_schema=None) -> None:
     """Point ``schema.name`` at the Parquet folder ``path``.
 
-    The folder is registered under a staging name first; the old object is
-    dropped and the staged one renamed only after that succeeded.
+    When a table of that name already has the same columns, its location is
+    moved in one catalog operation, so readers see the old rows or the new
+    ones and never a missing table. Otherwise the folder is registered under
+    a staging name first, and the old object is dropped and the staged one
+    renamed only after that succeeded.
     """
+    if table_schema is None:
+        table_schema = spark.read.parquet(path).schema
+    full = qualified(schema, name)
+    if object_kind(spark, schema, name) == "table" and spark.table(full).schema == table_schema:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        spark.sql(f"REFRESH TABLE {full}")
+        return
     staging = f"{name}{STAGING_MARK}{uuid.uuid4().hex[:8]}"
-    options = {"schema": table_schema} if table_schema is not None else {}
     spark.catalog.createTable(f"{quote_ident(schema)}.{quote_ident(staging)}", path=path, source="parquet",
-                              **options)
+                              schema=table_schema)
     drop_object(spark, schema, name)
-    spark.sql(f"ALTER TABLE {qualified(schema, staging)} RENAME TO {qualified(schema, name)}")
+    spark.sql(f"ALTER TABLE {qualified(schema, staging)} RENAME TO {full}")
 
 
 def drop_leftover_staging(spark: SparkSession, schema: str) -> None:
