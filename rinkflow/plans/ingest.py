@@ -302,13 +302,13 @@ def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
 SPARK_TYPES = {BIGINT: "bigint", DOUBLE: "double", BOOLEAN: "boolean", TIMESTAMP: "timestamp_ntz"}
 
 
-def typed_frame(staged: DataFrame, names: list[str], types: list[str]) -> DataFrame:
-    """Columns of one dataset from its staged text values."""
+def typed_frame(staged: DataFrame, names: list[str], types: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Columns of one dataset layout from staged text values (plus ``keep`` columns)."""
     cols = []
     for i, (n, t) in enumerate(zip(names, types)):
         v = F.col("values")[i]
         cols.append((v.cast(SPARK_TYPES[t]) if t in SPARK_TYPES else v).alias(n))
-    return staged.select(*cols)
+    return staged.select(*cols, *[F.col(k) for k in (keep or [])])
 
 
 @dataclass
@@ -336,34 +336,59 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
                    parallelism: int = 8, stop_after: int | None = None) -> list[LoadResult]:
     """Write each dataset as Snappy Parquet, check its count, then register it.
 
-    A dataset whose written count differs from its profile is not
-    registered. ``stop_after`` interrupts the run after that many datasets,
-    as a crash would.
+    Datasets with the same layout (column names and types) are written by
+    one job, partitioned by a dataset key, so the number of jobs follows the
+    number of layouts rather than the number of files; each dataset's folder
+    is one partition of that write. Written counts are read back per dataset
+    in one aggregation per layout. A dataset whose written count differs
+    from its profile is not registered. ``stop_after`` interrupts the run
+    after that many layouts, as a crash would.
     """
     plan = (meta.join(profiles.select("dataset", "n_rows"), "dataset")
             .select("table_name", "dataset", "names", "types", "n_rows").collect())
     if register and schema:
         catalog.ensure_schema(spark, schema)
         catalog.drop_leftover_staging(spark, schema)
-    done: list[LoadResult] = []
-
-    def load(item) -> LoadResult:
-        part = staged.where(F.col("table_name") == item["table_name"])
-        frame = typed_frame(part, list(item["names"]), list(item["types"]))
-        path = catalog.write_version(frame, f"{out_dir.rstrip('/')}/{item['table_name']}")
-        written = spark.read.schema(frame.schema).parquet(path).count()
-        ok = written == item["n_rows"]
-        if ok and register and schema:
-            catalog.swap_in(spark, schema, item["table_name"], path, frame.schema)
-        return LoadResult(item["table_name"], written, item["n_rows"], ok, path)
-
     items = sorted(plan, key=lambda r: r["table_name"])
+    keys = {r["table_name"]: f"d{i:08d}" for i, r in enumerate(items)}
+    layouts: dict[tuple, list] = {}
+    for r in items:
+        layouts.setdefault((tuple(r["names"]), tuple(r["types"])), []).append(r)
+    layout_of = {m["table_name"]: i for i, group in enumerate(layouts.values()) for m in group}
+    # one row per dataset: names already held by the driver, so its size is known
+    key_map = spark.createDataFrame([(t, k, layout_of[t]) for t, k in keys.items()],
+                                    "table_name string, dataset_key string, layout int").persist()
+
+    def load(layout) -> list[LoadResult]:
+        (names, types), members = layout
+        which = key_map.where(F.col("layout") == layout_of[members[0]["table_name"]]).drop("layout")
+        part = staged.join(F.broadcast(which), "table_name")
+        frame = typed_frame(part, list(names), list(types), keep=["dataset_key"])
+        root = f"{out_dir.rstrip('/')}/_layouts/v-{uuid.uuid4().hex[:16]}"
+        frame.write.mode("errorifexists").option("compression", "snappy").partitionBy("dataset_key").parquet(root)
+        counts = {r["dataset_key"]: r["n"] for r in spark.read.parquet(root).groupBy("dataset_key")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()}
+        data_schema = frame.drop("dataset_key").schema
+        results = []
+        for m in members:
+            key = keys[m["table_name"]]
+            path = f"{root}/dataset_key={key}"
+            written = counts.get(key, 0)
+            ok = written == m["n_rows"]
+            if ok and register and schema:
+                catalog.swap_in(spark, schema, m["table_name"], path, data_schema)
+            results.append(LoadResult(m["table_name"], written, m["n_rows"], ok, path))
+        return results
+
+    groups = sorted(layouts.items(), key=lambda kv: kv[1][0]["table_name"])
+    done: list[LoadResult] = []
     if stop_after is not None:
-        for item in items[:stop_after]:
-            done.append(load(item))
-        raise InterruptedError(f"stopped after {stop_after} datasets")
+        for g in groups[:stop_after]:
+            done.extend(load(g))
+        raise InterruptedError(f"stopped after {stop_after} layouts")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        done.extend(pool.map(load, items))
+        for results in pool.map(load, groups):
+            done.extend(results)
     return done
 
 
