@@ -39,20 +39,28 @@ class CsvParse:
     """Lines of a set of CSV files, split once into records, fields and headers."""
 
     def __init__(self, lines: DataFrame):
-        assigned = assign_records(lines)
-        self.assigned = assigned.withColumn(
-            "valid_line", F.is_valid_utf8(F.col("body").cast("string")))
-        self.records = assemble_records(assigned) \
+        self.lines = lines
+        self.records = assemble_records(assign_records(lines)) \
             .withColumn("fields", split_fields(F.col("text"))) \
             .withColumn("n_fields", F.size("fields"))
 
     def line_stats(self) -> DataFrame:
-        """Per file: n_lines, blank_lines (skipped), n_records (data), valid_utf8."""
-        return self.assigned.groupBy("file_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-            F.count_if(F.col("skipped")).cast("bigint").alias("blank_lines"),
-            F.greatest(F.count_if(F.col("starts")) - 1, F.lit(0)).cast("bigint").alias("n_records"),
-            F.bool_and("valid_line").alias("valid_utf8"))
+        """Per file: n_lines, blank_lines (skipped), n_records (data), valid_utf8.
+
+        Every line that is not skipped belongs to exactly one record, so the
+        skipped lines are the file's lines minus its records' lines; no second
+        pass over the record assignment is needed.
+        """
+        per_file = self.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
+        per_rec = self.records.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("n_rec"), F.sum("n_lines").alias("rec_lines"),
+            F.bool_and("valid_utf8").alias("valid"))
+        j = per_file.join(per_rec, "file_id", "left")
+        return j.select(
+            "file_id", F.col("n_lines").cast("bigint"),
+            (F.col("n_lines") - F.coalesce("rec_lines", F.lit(0))).cast("bigint").alias("blank_lines"),
+            F.greatest(F.coalesce("n_rec", F.lit(0)) - 1, F.lit(0)).cast("bigint").alias("n_records"),
+            F.coalesce("valid", F.lit(True)).alias("valid_utf8"))
 
     def headers(self) -> DataFrame:
         """Per file: raw header fields, final column names and width."""

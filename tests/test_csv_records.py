@@ -97,3 +97,25 @@ def test_float_text_matches_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "d double")
     got = [r.t for r in df.select(python_float_text("d").alias("t")).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_record_counts_match_line_reader(spark, sf001):
+    """Lines, records and skipped blank lines per file, from a line-fed reader."""
+    import pyarrow.parquet as pq
+
+    from rinkflow import folder_jobs
+
+    got = {r.file_id: (r.n_lines, r.n_records, r.blank_lines)
+           for r in folder_jobs.csv_record_counts_job(spark, sf001).collect()}
+    table = pq.read_table(f"{sf001}/file_lines.parquet").to_pandas().sort_values(["file_id", "line_no"])
+    assert got
+    for fid, (n_lines, n_records, blank) in got.items():
+        lines = list(table[table.file_id == fid].line)
+        text = [ln.decode("utf-8") for ln in lines]
+        if text and text[0].startswith("﻿"):
+            text[0] = text[0][1:]
+        text = [t[:-1] if t.endswith("\r") else t for t in text]
+        rows = list(csv.reader(iter(text)))
+        assert n_lines == len(lines)
+        assert blank == sum(1 for r in rows if r == [])
+        assert n_records == max(sum(1 for r in rows if r != []) - 1, 0)
