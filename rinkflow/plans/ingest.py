@@ -37,6 +37,7 @@ from rinkflow.sources import workbooks as wb
 LOADED, CONVERTED, FAILED, SKIPPED = "loaded", "converted", "failed", "skipped"
 HIDDEN_NAME, EMPTY, MALFORMED, UNREADABLE = "hidden_name", "empty", "malformed", "unreadable"
 NAME_COLLISION, EMPTY_SHEET, COUNT_MISMATCH = "name_collision", "empty_sheet", "row_count_mismatch"
+WRITE_FAILED = "write_failed"
 
 OUTCOME_COLUMNS = ["file_id", "file_name", "sheet_name", "dataset", "table_name", "status",
                    "reason", "n_rows"]
@@ -318,6 +319,7 @@ class LoadResult:
     expected: int
     ok: bool
     path: str
+    reason: str | None = None
 
 
 def stage_rows(rows: DataFrame, out_dir: str) -> DataFrame:
@@ -377,9 +379,17 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
             ok = written == m["n_rows"]
             if ok and register and schema:
                 catalog.swap_in(spark, schema, m["table_name"], path, data_schema)
-            results.append(LoadResult(m["table_name"], written, m["n_rows"], ok, path))
+            results.append(LoadResult(m["table_name"], written, m["n_rows"], ok, path,
+                                      None if ok else COUNT_MISMATCH))
         return results
 
+    def guarded(layout) -> list[LoadResult]:
+        try:
+            return load(layout)
+        except Exception:
+            # a failed write fails its own datasets only; their old tables stay
+            return [LoadResult(m["table_name"], -1, m["n_rows"], False, "", WRITE_FAILED) for m in layout[1]]
+
     groups = sorted(layouts.items(), key=lambda kv: kv[1][0]["table_name"])
     done: list[LoadResult] = []
     if stop_after is not None:
@@ -387,7 +397,7 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
             done.extend(load(g))
         raise InterruptedError(f"stopped after {stop_after} layouts")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for results in pool.map(load, groups):
+        for results in pool.map(guarded, groups):
             done.extend(results)
     return done
 
@@ -408,16 +418,16 @@ def load_plan(spark: SparkSession, scan: FolderScan, plan: DataFrame, out_dir: s
 def apply_load_results(spark: SparkSession, plan: DataFrame, results: list[LoadResult],
                        ok_status: str) -> DataFrame:
     """Outcome rows after loading: a dataset with a wrong written count fails."""
-    bad = [(r.table_name,) for r in results if not r.ok]
+    bad = [(r.table_name, r.reason or COUNT_MISMATCH) for r in results if not r.ok]
     out = outcomes(plan)
     if not bad:
         return out
-    bad_df = spark.createDataFrame(bad, "bad_table string").withColumn("mismatch", F.lit(True))
+    bad_df = spark.createDataFrame(bad, "bad_table string, load_reason string")
     j = out.join(bad_df, (out["table_name"] == bad_df["bad_table"]) & (out["status"] == ok_status), "left")
-    mism = F.coalesce(F.col("mismatch"), F.lit(False))
+    mism = F.col("load_reason").isNotNull()
     return j.select("file_id", "file_name", "sheet_name", "dataset", "table_name",
                     F.when(mism, F.lit(FAILED)).otherwise(F.col("status")).alias("status"),
-                    F.when(mism, F.lit(COUNT_MISMATCH)).otherwise(F.col("reason")).alias("reason"),
+                    F.when(mism, F.col("load_reason")).otherwise(F.col("reason")).alias("reason"),
                     F.when(mism, F.lit(None).cast("bigint")).otherwise(F.col("n_rows")).alias("n_rows"))
 
 
