@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
+    # Spark removes checkpoint files of datasets nobody references any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
