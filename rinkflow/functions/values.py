@@ -40,19 +40,23 @@ def null_if_token(value) -> Column:
 
 
 def is_integer_text(value) -> Column:
-    """Optional sign and ASCII digits that fit a signed 64-bit integer."""
+    """Optional sign and ASCII digits that fit a signed 64-bit integer; null for null."""
     v = _col(value)
-    return v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
+    return F.when(v.isNotNull(), v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull())
 
 
 def type_votes(value) -> list[Column]:
-    """Aggregates over one column's non-null values, read by ``decided_type``."""
+    """Aggregates over one column's non-null values, read by ``decided_type``.
+
+    Every vote is null for a null cell, so missing cells never vote.
+    """
     v = _col(value)
+    present = v.isNotNull()
     return [
         F.count(v).alias("non_null"),
-        F.bool_and(v.rlike(BOOLEAN_PATTERN)).alias("all_boolean"),
+        F.bool_and(F.when(present, v.rlike(BOOLEAN_PATTERN))).alias("all_boolean"),
         F.bool_and(is_integer_text(v)).alias("all_integer"),
-        F.bool_and(v.rlike(DECIMAL_PATTERN)).alias("all_decimal"),
+        F.bool_and(F.when(present, v.rlike(DECIMAL_PATTERN))).alias("all_decimal"),
     ]
 
 

@@ -277,6 +277,12 @@ def player_name_variants_job(spark, data_dir):
     return hockey.player_name_variants(b["skaters"], b["goalies"])
 
 
+SANITIZE_NAME_SQL = r"""
+SELECT name, lower(regexp_replace(name, '[^\p{L}\p{N}_-]', '', 'g')) AS sanitized
+FROM (SELECT DISTINCT team_name AS name FROM teams WHERE team_name IS NOT NULL)
+"""
+
+
 def sanitize_name_job(spark, data_dir):
     from rinkflow.functions.names import sanitize_name
     teams = read_table(spark, data_dir, "teams")

@@ -26,6 +26,7 @@ CASES = [
     (jobs.game_date_formats_job, hockey.GAME_DATE_FORMATS_SQL, ["skaters", "goalies"]),
     (jobs.player_name_variants_job, hockey.PLAYER_NAME_VARIANTS_SQL, ["skaters", "goalies"]),
     (jobs.with_cte_job, jobs.WITH_CTE_SQL, ["goalies"]),
+    (jobs.sanitize_name_job, jobs.SANITIZE_NAME_SQL, ["teams"]),
     (jobs.skater_situation_splits_job, hockey.SKATER_SITUATION_SPLITS_SQL, ["skaters"]),
     (jobs.team_goal_differential_job, hockey.TEAM_GOAL_DIFFERENTIAL_SQL, ["teams"]),
     (jobs.pulled_goalie_games_job, hockey.PULLED_GOALIE_GAMES_SQL, ["goalies"]),

@@ -21,6 +21,7 @@ FILES = {
     5: [b"a,b", b"NA,none", b"null,None"],
     6: [b"name,v", b"Dub\xe9,1"],
     7: [b"k,v", b'1,"a', b"b", b"c", b'd"', b"2,x"],
+    8: [b"n,m", b"1,NA", b"2,3", b"-4"],
 }
 
 
@@ -69,12 +70,13 @@ def test_header_names(spark):
 
 
 def test_types_and_values(spark, lines_df):
-    parse = csv_audit.CsvParse(lines_df.where(F.col("file_id").isin(4, 5, 1)))
+    parse = csv_audit.CsvParse(lines_df.where(F.col("file_id").isin(4, 5, 1, 8)))
     heads = parse.headers()
     cells = csv_audit.cells(parse.records, heads)
     types = {(r.file_id, r.column_name): r.column_type for r in csv_audit.column_types(cells, heads).collect()}
     assert [types[(4, c)] for c in "ifbdts"] == ["bigint", "double", "boolean", "string", "string", "string"]
     assert types[(5, "a")] == "double" and types[(5, "b")] == "string"
+    assert types[(8, "n")] == "bigint" and types[(8, "m")] == "bigint"  # missing cells do not vote
     typed = {(r.file_id, r.record_no, r.column_name): r.value
              for r in csv_audit.typed_cells(cells, csv_audit.column_types(cells, heads)).collect()}
     assert typed[(4, 1, "i")] == "7" and typed[(4, 1, "f")] == "inf" and typed[(4, 2, "f")] == "1.5"
