@@ -180,3 +180,62 @@ def test_type_conflicts_and_concat(spark, sf001, raw):
     for r in cells:
         got_nulls[r.column_name] = got_nulls.get(r.column_name, 0) + (r.value is None)
     assert got_nulls == nulls
+
+
+def py_typed(v, t):
+    if v is None:
+        return None
+    if t == "bigint":
+        return str(int(v))
+    if t == "double":
+        return repr(float(v))
+    if t == "boolean":
+        return v.lower()
+    return v
+
+
+def test_read_csv_nulls_types_and_profiles(spark, sf001, raw):
+    _, texts = raw
+    out = [r for r in folder_jobs.ingest_raw_folder_job(spark, sf001).collect()
+           if r.status == "loaded" and r.sheet_name is None]
+    ok_ids = {r.file_id for r in out}
+    exp_cells, exp_types, exp_nulls, exp_profiles = {}, {}, {}, {}
+    for r in out:
+        recs = whole_records(texts[r.file_id][0])
+        names = py_header(recs[0])
+        raw_rows = [[(x[i] if i < len(x) else None) for i in range(len(names))] for x in recs[1:]]
+        rows = [[None if v is None or v in NULL_TOKENS else v for v in row] for row in raw_rows]
+        types = [py_type([row[i] for row in rows if row[i] is not None]) for i in range(len(names))]
+        for i, n in enumerate(names):
+            exp_types[(r.file_id, i)] = (n, types[i], sum(row[i] is not None for row in rows))
+            exp_nulls[(r.file_id, i)] = (sum(row[i] is None for row in rows),
+                                         sum(x[i] is not None and x[i] in NULL_TOKENS for x in raw_rows),
+                                         sum(x[i] is None for x in raw_rows))
+        for k, row in enumerate(rows, start=1):
+            for i, v in enumerate(row):
+                exp_cells[(r.file_id, k, i)] = (names[i], types[i], py_typed(v, types[i]))
+
+        def canon(v, t):
+            if v is None:
+                return None
+            if t == "double":
+                f = float(v)
+                return None if math.isnan(f) else f + 0.0
+            return int(v) if t == "bigint" else v.lower() if t == "boolean" else v
+        typed = [tuple(canon(v, t) for v, t in zip(row, types)) for row in rows]
+        exp_profiles[r.dataset] = (len(rows), len(names), sum(v is None for row in typed for v in row),
+                                   len(typed) - len(set(typed)))
+
+    got_cells = {(c.file_id, c.record_no, c.col_index): (c.column_name, c.column_type, c.value)
+                 for c in folder_jobs.read_csv_job(spark, sf001).collect()}
+    assert got_cells == exp_cells
+    got_types = {(t.file_id, t.col_index): (t.column_name, t.column_type, t.non_null)
+                 for t in folder_jobs.infer_column_types_job(spark, sf001).collect()}
+    assert got_types == exp_types
+    got_nulls = {(n.file_id, n.col_index): (n.null_cells, n.token_cells, n.padded_cells)
+                 for n in folder_jobs.normalize_nulls_job(spark, sf001).collect()}
+    assert got_nulls == exp_nulls
+    got_profiles = {p.dataset: (p.n_rows, p.n_cols, p.null_cells, p.duplicate_rows)
+                    for p in folder_jobs.profile_datasets_job(spark, sf001).collect()}
+    assert {k: v for k, v in got_profiles.items() if k in exp_profiles} == exp_profiles
+    assert ok_ids
