@@ -239,3 +239,59 @@ def test_read_csv_nulls_types_and_profiles(spark, sf001, raw):
                     for p in folder_jobs.profile_datasets_job(spark, sf001).collect()}
     assert {k: v for k, v in got_profiles.items() if k in exp_profiles} == exp_profiles
     assert ok_ids
+
+
+def test_split_sheets(spark, sf001):
+    from rinkflow.sources import workbooks as wb
+
+    books = pq.read_table(f"{sf001}/workbook_files.parquet").to_pandas()
+    listing = current_folder(pq.read_table(f"{sf001}/landing_files.parquet").to_pandas())
+    excel = set(listing[listing.suffix != ".csv"].file_id)
+    expected = {}
+    for fid, content in zip(books.file_id, books.content):
+        if fid not in excel:
+            continue
+        try:
+            cells = list(wb.decode_workbook(bytes(content)))
+        except wb.UnreadableWorkbook:
+            continue
+        sheets = {}
+        for idx, name, row, col, kind, value in cells:
+            sheets.setdefault((idx, name), []).append((row, col, kind, value))
+        for (idx, name), cs in sheets.items():
+            cs = [c for c in cs if c[0] is not None]
+            if not cs:
+                continue
+            last, width = max(c[0] for c in cs), max(c[1] for c in cs)
+            if last < 2:
+                continue
+            grid = {(c[0], c[1]): (c[2], c[3]) for c in cs}
+            names = py_header([grid.get((1, j), (None, None))[1] or "" for j in range(1, width + 1)])
+            types = []
+            for j in range(1, width + 1):
+                vals = [grid[(i, j)] for i in range(2, last + 1) if (i, j) in grid and grid[(i, j)][1] is not None]
+                kinds = {k for k, _ in vals}
+                if not vals:
+                    types.append("double")
+                elif kinds == {"number"} and all(re.fullmatch(r"-?[0-9]+", v) for _, v in vals):
+                    types.append("bigint")
+                elif kinds == {"number"}:
+                    types.append("double")
+                elif kinds == {"boolean"}:
+                    types.append("boolean")
+                elif kinds == {"date"}:
+                    types.append("timestamp")
+                else:
+                    types.append("string")
+            for i in range(2, last + 1):
+                for j in range(1, width + 1):
+                    kind, v = grid.get((i, j), (None, None))
+                    t = types[j - 1]
+                    if v is not None and t == "double":
+                        v = repr(float(v))
+                    elif v is not None and t == "timestamp":
+                        v = v.replace("T", " ")
+                    expected[(fid, name, i - 1, j - 1)] = (names[j - 1], t, v)
+    got = {(r.file_id, r.sheet_name, r.record_no, r.col_index): (r.column_name, r.column_type, r.value)
+           for r in folder_jobs.split_sheets_job(spark, sf001).collect()}
+    assert got == expected and expected
