@@ -328,3 +328,74 @@ def approx_top_values_job(spark, data_dir):
 
 def approx_duplicate_rate_job(spark, data_dir):
     return approx.approx_duplicate_rate(read_table(spark, data_dir, "skaters"))
+
+
+# Expected-result SQL (DuckDB dialect, tables as views by name) for the jobs
+# above; the test suite compares the two.
+BRONZE_COLUMNS = {
+    "skaters": ["player_id", "season", "game_id", "game_date", "team", "opponent", "home_road", "player_name",
+                "position", "situation", "goals", "assists", "points", "shots", "toi", "plus_minus", "pim",
+                "hits", "blocks", "faceoff_win_pct", "is_rookie"],
+    "goalies": ["player_id", "season", "game_id", "game_date", "team", "opponent", "player_name", "decision",
+                "shots_against", "saves", "goals_against", "toi", "shutout"],
+    "teams": ["team_season_id", "abbrev", "team_name", "season", "conference", "division", "games_played",
+              "wins", "losses", "ot_losses", "points", "goals_for", "goals_against", "successor_abbrev",
+              "arena_capacity"],
+}
+DOUBLE_COLUMNS = {"toi", "faceoff_win_pct"}
+
+
+def _missing_sql(col: str) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if col in DOUBLE_COLUMNS else f"{col} IS NULL"
+
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count_if({_missing_sql(c)})::BIGINT AS null_cells, "
+    f"count(*)::BIGINT AS n_rows FROM {t}"
+    for t, cols in BRONZE_COLUMNS.items() for c in cols)
+
+PROFILE_BRONZE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows, {len(cols)}::BIGINT AS n_cols, "
+    f"({' + '.join(f'count_if({_missing_sql(c)})' for c in cols)})::BIGINT AS null_cells, "
+    f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS duplicate_rows FROM {t}"
+    for t, cols in BRONZE_COLUMNS.items())
+
+FILTER_EQUALS_SQL = "SELECT * FROM goalies WHERE decision = 'W'"
+FILTER_NOT_NULL_SQL = "SELECT player_id, game_id, situation, shots FROM skaters WHERE player_id IS NOT NULL"
+SELECT_ALL_SQL = "SELECT * FROM goalies"
+SELECT_LITERALS_SQL = "SELECT team_season_id, 1::INTEGER AS id, NULL::INTEGER AS missing FROM teams"
+READ_SOURCE_SQL = "SELECT * FROM teams"
+WRITE_PARQUET_SQL = "SELECT * FROM goalies"
+READ_PARQUET_SQL = "SELECT player_id, game_id, situation, toi FROM skaters"
+REFRESH_BRONZE_TABLE_SQL = "SELECT * FROM teams"
+VERIFY_ROW_COUNT_SQL = "SELECT 'teams' AS table_name, count(*)::BIGINT AS n_rows FROM teams"
+MATERIALIZE_TABLE_SQL = "SELECT * FROM teams WHERE season = '2019-20'"
+MATERIALIZE_VIEW_SQL = "SELECT *, NULL::VARCHAR AS note FROM teams WHERE season = '2019-20'"
+READ_MODEL_SQL = "SELECT team_season_id AS id FROM teams UNION ALL SELECT NULL::BIGINT AS id"
+
+BUILD_STARTER_MODELS_SQL = """
+SELECT 'my_first_dbt_model' AS model, 'table' AS materialized, (count(*) + 1)::BIGINT AS n_rows FROM teams
+UNION ALL
+SELECT 'my_second_dbt_model', 'view', count(*)::BIGINT FROM teams
+WHERE team_season_id = (SELECT min(team_season_id) FROM teams)
+"""
+
+RUN_STARTER_CHECKS_SQL = """
+WITH first_model AS (SELECT team_season_id AS id FROM teams UNION ALL SELECT NULL::BIGINT),
+second_model AS (SELECT * FROM first_model WHERE id = (SELECT min(team_season_id) FROM teams)),
+results AS (
+  SELECT 'my_first_dbt_model' AS table_name, 'id' AS column_name, 'unique' AS check_name,
+         (SELECT count(*) FROM (SELECT id FROM first_model WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))::BIGINT
+           AS failures
+  UNION ALL SELECT 'my_first_dbt_model', 'id', 'not_null', (SELECT count_if(id IS NULL) FROM first_model)::BIGINT
+  UNION ALL SELECT 'my_second_dbt_model', 'id', 'unique',
+         (SELECT count(*) FROM (SELECT id FROM second_model WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))::BIGINT
+  UNION ALL SELECT 'my_second_dbt_model', 'id', 'not_null', (SELECT count_if(id IS NULL) FROM second_model)::BIGINT)
+SELECT *, failures = 0 AS passed FROM results
+"""
+
+MODEL_BUILD_ORDER_SQL = """
+SELECT * FROM (VALUES ('bronze.goalies', 'source', 0), ('bronze.skaters', 'source', 0),
+                      ('bronze.teams', 'source', 0), ('my_first_dbt_model', 'model', 1),
+                      ('my_second_dbt_model', 'model', 2)) AS t(node, node_type, level)
+"""

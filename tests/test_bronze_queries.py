@@ -26,6 +26,23 @@ CASES = [
     (jobs.game_date_formats_job, hockey.GAME_DATE_FORMATS_SQL, ["skaters", "goalies"]),
     (jobs.player_name_variants_job, hockey.PLAYER_NAME_VARIANTS_SQL, ["skaters", "goalies"]),
     (jobs.with_cte_job, jobs.WITH_CTE_SQL, ["goalies"]),
+    (jobs.column_null_profile_job, jobs.COLUMN_NULL_PROFILE_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.profile_bronze_tables_job, jobs.PROFILE_BRONZE_TABLES_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.filter_equals_job, jobs.FILTER_EQUALS_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.filter_not_null_job, jobs.FILTER_NOT_NULL_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.select_all_job, jobs.SELECT_ALL_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.select_literals_job, jobs.SELECT_LITERALS_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.read_source_job, jobs.READ_SOURCE_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.write_parquet_job, jobs.WRITE_PARQUET_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.read_parquet_job, jobs.READ_PARQUET_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.refresh_bronze_table_job, jobs.REFRESH_BRONZE_TABLE_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.verify_row_count_job, jobs.VERIFY_ROW_COUNT_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.materialize_table_job, jobs.MATERIALIZE_TABLE_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.materialize_view_job, jobs.MATERIALIZE_VIEW_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.read_model_job, jobs.READ_MODEL_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.build_starter_models_job, jobs.BUILD_STARTER_MODELS_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.run_starter_checks_job, jobs.RUN_STARTER_CHECKS_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.model_build_order_job, jobs.MODEL_BUILD_ORDER_SQL, ["skaters", "goalies", "teams"]),
     (jobs.sanitize_name_job, jobs.SANITIZE_NAME_SQL, ["teams"]),
     (jobs.skater_situation_splits_job, hockey.SKATER_SITUATION_SPLITS_SQL, ["skaters"]),
     (jobs.team_goal_differential_job, hockey.TEAM_GOAL_DIFFERENTIAL_SQL, ["teams"]),
