@@ -111,8 +111,3 @@ def typed_text(value, column_type) -> Column:
             .when(t == DOUBLE, python_float_text(F.when(t == DOUBLE, v.try_cast("double"))))
             .when(t == BOOLEAN, F.lower(v))
             .otherwise(v))
-
-
-def is_missing_typed(text, column_type) -> Column:
-    """Missing for profiling: null, or NaN in a double column."""
-    return _col(text).isNull() | ((_col(column_type) == DOUBLE) & (_col(text) == "nan"))
