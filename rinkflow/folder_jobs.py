@@ -179,6 +179,7 @@ def concat_parts(records: DataFrame, headers: DataFrame) -> DataFrame:
         .select("file_id", "record_no", "column_name", F.col("m")[F.col("column_name")].alias("value"))
     types = long.groupBy("column_name").agg(*type_votes(F.col("value"))) \
         .select("column_name", decided_type().alias("column_type"))
+    # one row per union column, whose number is already known here
     return long.join(F.broadcast(types), "column_name").select(
         "file_id", F.col("record_no").cast("bigint"), "column_name", "column_type",
         typed_text(F.col("value"), F.col("column_type")).alias("value"))

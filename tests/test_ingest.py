@@ -90,3 +90,18 @@ def test_summary_counts(spark, sf001, outcomes):
 def test_decisions_cover_odd_tables(spark, odd):
     out = folder_jobs.ingest_raw_folder_job(spark, odd)
     assert out.where(F.col("status") == ingest.LOADED).count() > 0
+
+
+def test_stream_restart_repeats_nothing(spark, sf001):
+    from rinkflow.session import new_work_dir
+    from rinkflow.streaming import landing_ingest
+
+    state = new_work_dir(spark, "stream-restart")
+    schema = spark.read.parquet(f"{sf001}/landing_files.parquet").schema
+    args = (spark, sf001, schema, spark.read.parquet(f"{sf001}/file_lines.parquet"),
+            spark.read.parquet(f"{sf001}/workbook_files.parquet"), state, "bronze")
+    first = landing_ingest.run_landing_ingest(*args, file_glob="landing_files.parquet").outcomes().collect()
+    second = landing_ingest.run_landing_ingest(*args, file_glob="landing_files.parquet").outcomes().collect()
+    assert as_bag(first) == as_bag(second)
+    keys = [(r.file_id, r.sheet_name) for r in second]
+    assert len(keys) == len(set(keys))
