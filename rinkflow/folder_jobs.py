@@ -67,15 +67,22 @@ def _csv_files(scan: ingest.FolderScan) -> DataFrame:
     return scan.files.where(F.col("kind") == "csv")
 
 
+def _folder_csv_lines(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    folder = raw_folder(spark, data_dir)
+    files = landing_src.folder_with_flags(folder.landing).where(F.col("kind") == "csv")
+    return files, folder.lines.join(files.select("file_id"), "file_id", "left_semi")
+
+
 def normalize_headers_job(spark, data_dir):
-    scan = _scan(spark, data_dir)
-    return csv_audit.header_rows(scan.headers())
+    _, lines = _folder_csv_lines(spark, data_dir)
+    return csv_audit.header_rows(csv_audit.header_only(lines))
 
 
 def header_layouts_job(spark, data_dir):
-    scan = _scan(spark, data_dir)
-    valid = scan.line_stats().where(F.col("valid_utf8")).select("file_id")
-    h = scan.headers().join(valid, "file_id", "left_semi").join(_csv_files(scan).select("file_id", "file_name"), "file_id")
+    files, lines = _folder_csv_lines(spark, data_dir)
+    valid = csv_audit.file_validity(lines).where(F.col("valid_utf8")).select("file_id")
+    h = csv_audit.header_only(lines).join(valid, "file_id", "left_semi") \
+        .join(files.select("file_id", "file_name"), "file_id")
     return h.groupBy(F.array_join("names", ",").alias("layout")).agg(
         F.first("n_cols").cast("int").alias("n_cols"),
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
@@ -142,8 +149,8 @@ def column_type_conflicts_job(spark, data_dir):
 def header_drift_job(spark, data_dir):
     folder = raw_folder(spark, data_dir)
     deliveries = folder.landing.where(F.col("path").endswith(".csv")).select("file_id", "path", "listed_at")
-    parse = csv_audit.CsvParse(folder.lines.join(deliveries.select("file_id"), "file_id", "left_semi"))
-    heads = parse.headers().select("file_id", "names")
+    heads = csv_audit.header_only(folder.lines.join(deliveries.select("file_id"), "file_id", "left_semi")) \
+        .select("file_id", "names")
     d = deliveries.join(heads, "file_id")
     w = Window.partitionBy("path").orderBy("listed_at", "file_id")
     d = d.withColumn("previous_file_id", F.lag("file_id").over(w)).withColumn("prev_names", F.lag("names").over(w))

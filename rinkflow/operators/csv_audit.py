@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rinkflow.functions.values import (NULL_TOKENS, decided_type, null_if_token, type_votes,
                                        typed_text)
 from rinkflow.operators.joins import bounded_small_side
-from rinkflow.sources.csv_records import (BOM, assemble_records, assign_records, normalize_header,
-                                          split_fields)
+from rinkflow.sources.csv_records import (BOM, LINES_PER_BUCKET, assemble_records, assign_records,
+                                          normalize_header, split_fields)
 
 TOO_MANY_FIELDS, INVALID_UTF8 = "too_many_fields", "invalid_utf8"
 
@@ -158,3 +158,32 @@ SELECT file_id, count(*)::BIGINT AS n_lines,
        count_if(hex(line) = '' OR hex(line) = '0D')::BIGINT AS blank_lines
 FROM file_lines GROUP BY file_id
 """
+
+
+def header_only(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
+    """Header records of CSV files, parsing only the start of each file.
+
+    Each file's first bucket of lines is parsed. The header found there is
+    complete when a second record also starts in that bucket or the bucket
+    holds the whole file; other files (a header spanning very many lines,
+    or only blank lines at the start) are parsed in full. Output as
+    ``CsvParse.headers``.
+    """
+    b = int(lines_per_bucket)
+    bucket = F.expr(f"line_no div {b}")
+    spans = lines.groupBy("file_id").agg(F.min(bucket).alias("first_bucket"), F.max(bucket).alias("last_bucket"))
+    spans = bounded_small_side(spans)
+    head_lines = lines.join(spans, "file_id").where(bucket == F.col("first_bucket")).drop("first_bucket", "last_bucket")
+    parsed = CsvParse(head_lines)
+    seen = parsed.records.groupBy("file_id").agg(F.max("record_no").alias("last_record"))
+    exact = seen.join(spans, "file_id").where(
+        (F.col("last_record") >= 1) | (F.col("first_bucket") == F.col("last_bucket"))).select("file_id")
+    exact = bounded_small_side(exact)
+    quick = parsed.headers().join(exact, "file_id", "left_semi")
+    rest = lines.join(exact, "file_id", "left_anti")
+    return quick.unionByName(CsvParse(rest).headers())
+
+
+def file_validity(lines: DataFrame) -> DataFrame:
+    """Per file: whether every line is valid UTF-8 (a plain scan, no parsing)."""
+    return lines.groupBy("file_id").agg(F.bool_and(F.is_valid_utf8(F.col("line").cast("string"))).alias("valid_utf8"))

@@ -121,3 +121,11 @@ def test_record_counts_match_line_reader(spark, sf001):
         assert n_lines == len(lines)
         assert blank == sum(1 for r in rows if r == [])
         assert n_records == max(sum(1 for r in rows if r != []) - 1, 0)
+
+
+@pytest.mark.parametrize("bucket", [1, 2, 3, 1 << 16])
+def test_header_only_equals_full_parse(lines_df, bucket):
+    full = {r.file_id: (list(r.raw_names), list(r.names)) for r in csv_audit.CsvParse(lines_df).headers().collect()}
+    quick = {r.file_id: (list(r.raw_names), list(r.names))
+             for r in csv_audit.header_only(lines_df, lines_per_bucket=bucket).collect()}
+    assert quick == full
