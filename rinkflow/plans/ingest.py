@@ -107,20 +107,24 @@ class FolderScan:
         return self._keep("headers", self.csv.headers())
 
     def bad_records(self) -> DataFrame:
-        return self._keep("bad", self.csv.bad_records(self.headers()))
+        return self.csv.bad_records(self.headers())
 
     def line_stats(self) -> DataFrame:
-        return self._keep("line_stats", self.csv.line_stats())
+        return self.csv.line_stats()
 
     def csv_facts(self) -> DataFrame:
-        """Per folder CSV file: size, hidden, lines, data records, malformed."""
+        """Per folder CSV file: size, hidden, lines, data records, malformed.
+
+        Kept once; its inputs are computed inside the same job.
+        """
         bad = self.bad_records().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bad"))
         f = self.files.where(F.col("kind") == "csv")
-        return (f.join(self.line_stats(), "file_id", "left").join(bad, "file_id", "left")
-                .select("file_id", "file_name", "stem", "size_bytes", "hidden", "path",
-                        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-                        F.coalesce("n_records", F.lit(0)).alias("n_records"),
-                        F.coalesce("n_bad", F.lit(0)).alias("n_bad")))
+        facts = (f.join(self.line_stats(), "file_id", "left").join(bad, "file_id", "left")
+                 .select("file_id", "file_name", "stem", "size_bytes", "hidden", "path",
+                         F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+                         F.coalesce("n_records", F.lit(0)).alias("n_records"),
+                         F.coalesce("n_bad", F.lit(0)).alias("n_bad")))
+        return self._keep("csv_facts", facts)
 
     # ---------------------------------------------------------- workbook facts
     def sheets(self) -> DataFrame:
