@@ -32,3 +32,16 @@ def test_stream_monitors_match_expected_sql(spark, sf001):
                 monitors.ARRIVALS_PER_DAY_SQL, ["landing_files"])
     assert_same(folder_jobs.stream_line_totals_job(spark, sf001), sf001,
                 monitors.LINE_TOTALS_SQL, ["file_lines"])
+
+
+def test_monitor_restart_counts_nothing_twice(spark, sf001):
+    from rinkflow.session import new_work_dir
+    from rinkflow.streaming import monitors
+
+    work = new_work_dir(spark, "monitor-restart")
+    schema = spark.read.parquet(f"{sf001}/landing_files.parquet").schema
+    args = (spark, sf001, schema, f"{work}/checkpoint", f"{work}/out")
+    first = sorted(monitors.stream_arrivals_per_day(*args, file_glob="landing_files.parquet").collect())
+    second = sorted(monitors.stream_arrivals_per_day(*args, file_glob="landing_files.parquet").collect())
+    assert first == second
+    assert sum(r.n_deliveries for r in second) == spark.read.parquet(f"{sf001}/landing_files.parquet").count()
