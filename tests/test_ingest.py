@@ -105,3 +105,23 @@ def test_stream_restart_repeats_nothing(spark, sf001):
     assert as_bag(first) == as_bag(second)
     keys = [(r.file_id, r.sheet_name) for r in second]
     assert len(keys) == len(set(keys))
+
+
+def test_quarantine_keeps_bytes_unchanged(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from rinkflow.session import new_work_dir
+
+    out = new_work_dir(spark, "quarantine-test")
+    listed = ingest.quarantine_failed_files(ingest.FolderScan(folder_jobs.raw_folder(spark, sf001)), out).collect()
+    copies = {r.file_id: bytes(r.content) if r.content is not None else None
+              for r in spark.read.parquet(f"{out}/files").collect()}
+    assert set(copies) == {r.file_id for r in listed}
+    lines = pq.read_table(f"{sf001}/file_lines.parquet").to_pandas().sort_values(["file_id", "line_no"])
+    books = {fid: bytes(c) for fid, c in pq.read_table(f"{sf001}/workbook_files.parquet").to_pandas()
+             .itertuples(index=False)}
+    for fid, content in copies.items():
+        expected = books.get(fid)
+        if expected is None:
+            expected = b"\n".join(lines[lines.file_id == fid].line)
+        assert content == expected, fid
