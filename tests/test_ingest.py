@@ -125,3 +125,44 @@ def test_quarantine_keeps_bytes_unchanged(spark, sf001):
         if expected is None:
             expected = b"\n".join(lines[lines.file_id == fid].line)
         assert content == expected, fid
+
+
+def test_cutoff_run_matches_full_run(spark, sf001, outcomes):
+    import pyarrow.parquet as pq
+
+    listing = pq.read_table(f"{sf001}/landing_files.parquet").to_pandas()
+    after = set(listing[listing.listed_at > folder_jobs.DEFAULT_CUTOFF].file_id)
+    got = folder_jobs.ingest_since_cutoff_job(spark, sf001).collect()
+    assert {r.file_id for r in got} <= after
+    assert as_bag(got) == as_bag([r for r in outcomes if r.file_id in after])
+
+
+def test_workbook_cell_type_counts(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from rinkflow.sources import workbooks as wb
+
+    folder = {r.file_id for r in folder_jobs.discover_files_job(spark, sf001).collect() if r.kind == "excel"}
+    expected = {}
+    for fid, content in pq.read_table(f"{sf001}/workbook_files.parquet").to_pandas().itertuples(index=False):
+        if fid not in folder:
+            continue
+        try:
+            kinds = [c[4] for c in wb.decode_workbook(bytes(content)) if c[4] is not None]
+        except wb.UnreadableWorkbook:
+            kinds = ["error_file"]
+        for k in kinds:
+            expected[(fid, k)] = expected.get((fid, k), 0) + 1
+    got = {(r.file_id, r.cell_type): r.n_cells for r in folder_jobs.workbook_cell_type_counts_job(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_anomaly_scores(spark, sf001):
+    from rinkflow import jobs
+
+    scores = jobs.bronze_row_anomalies_job(spark, sf001)
+    n = spark.read.parquet(f"{sf001}/skaters.parquet").count() + spark.read.parquet(f"{sf001}/goalies.parquet").count()
+    rows = scores.collect()
+    assert len(rows) == n
+    assert all(r.score >= len(r.reasons) for r in rows)
+    assert all("missing_player_id" in r.reasons for r in rows if r.player_id is None)
