@@ -65,3 +65,22 @@ def test_inventory_keeps_earlier_tables(spark, sf001):
     got = {r.table_name: r.n_rows for r in folder_jobs.table_inventory_job(spark, sf001).collect()}
     assert {"skaters", "goalies", "teams"} <= set(got)
     assert all(not n.endswith("_staging") and "__staging_" not in n for n in got)
+
+
+def test_replace_changes_schema_and_failed_write_keeps_old_table(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from rinkflow.plans import catalog
+    from rinkflow.session import new_work_dir
+
+    root = new_work_dir(spark, "replace-test")
+    catalog.replace_table(spark, spark.range(3).withColumnRenamed("id", "other"), "scratch", "teams", root)
+    teams = spark.read.parquet(f"{sf001}/teams.parquet")
+    catalog.replace_table(spark, teams, "scratch", "teams", root)
+    assert spark.table("scratch.teams").columns == teams.columns
+    assert spark.table("scratch.teams").count() == teams.count()
+    broken = teams.withColumn("team_name", F.raise_error(F.lit("made-up failure for the test")))
+    with pytest.raises(Exception):
+        catalog.replace_table(spark, broken, "scratch", "teams", root)
+    assert spark.table("scratch.teams").count() == teams.count()
+    assert not [t for t in spark.catalog.listTables("scratch") if "__staging_" in t.name]
