@@ -84,3 +84,18 @@ def test_replace_changes_schema_and_failed_write_keeps_old_table(spark, sf001):
         catalog.replace_table(spark, broken, "scratch", "teams", root)
     assert spark.table("scratch.teams").count() == teams.count()
     assert not [t for t in spark.catalog.listTables("scratch") if "__staging_" in t.name]
+
+
+def test_view_replaces_table_and_view(spark, sf001):
+    from rinkflow.plans import catalog
+    from rinkflow.session import new_work_dir
+
+    root = new_work_dir(spark, "view-test")
+    teams = spark.read.parquet(f"{sf001}/teams.parquet")
+    catalog.replace_table(spark, teams, "scratch_views", "teams", root)
+    catalog.replace_table(spark, spark.range(2), "scratch_views", "latest", root)
+    assert catalog.object_kind(spark, "scratch_views", "latest") == "table"
+    catalog.materialize_view(spark, "SELECT * FROM scratch_views.teams WHERE season = '2019-20'", "latest", "scratch_views")
+    assert catalog.object_kind(spark, "scratch_views", "latest") == "view"
+    catalog.materialize_view(spark, "SELECT team_season_id FROM scratch_views.teams", "latest", "scratch_views")
+    assert spark.table("scratch_views.latest").count() == teams.count()
