@@ -166,3 +166,10 @@ def test_anomaly_scores(spark, sf001):
     assert len(rows) == n
     assert all(r.score >= len(r.reasons) for r in rows)
     assert all("missing_player_id" in r.reasons for r in rows if r.player_id is None)
+
+
+def test_summary_counts_outcomes(spark, sf001, outcomes):
+    s = folder_jobs.ingest_summary_job(spark, sf001).first()
+    assert s.successful == sum(r.status == "loaded" for r in outcomes)
+    assert s.failed == sum(r.status == "failed" for r in outcomes)
+    assert s.total_files == len({r.file_id for r in outcomes}) == folder_jobs.file_kind_counts_job(spark, sf001).first().total_files
