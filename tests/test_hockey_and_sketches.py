@@ -68,3 +68,40 @@ def test_duplicate_estimate_close(spark, sf001, exact):
     r = jobs.approx_duplicate_rate_job(spark, sf001).first()
     true = exact.execute("SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM skaters)) FROM skaters").fetchone()[0]
     assert abs(r.approx_duplicate_rows - true) <= max(10, 0.01 * true)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_franchise_lineage_matches_walk(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(f"{data_root}/{folder}/teams.parquet", columns=["abbrev", "successor_abbrev"]).to_pandas()
+
+    def code(v):
+        return None if v is None or v != v else v.strip().upper()
+
+    succ: dict[str, set] = {}
+    nodes = set()
+    for a, s in zip(t.abbrev, t.successor_abbrev):
+        a, s = code(a), code(s)
+        nodes |= {x for x in (a, s) if x is not None}
+        if a is not None and s is not None:
+            succ.setdefault(a, set()).add(s)
+    expected = {}
+    for c in nodes:
+        cur, hops, seen = c, 0, {c}
+        while True:
+            nxt = succ.get(cur)
+            if not nxt:
+                expected[c] = (cur, hops)
+                break
+            if len(nxt) > 1:
+                expected[c] = (None, None)
+                break
+            cur = next(iter(nxt))
+            hops += 1
+            if cur in seen:
+                expected[c] = (None, None)
+                break
+            seen.add(cur)
+    got = {r.code: (r.final_code, r.hops) for r in jobs.franchise_lineage_job(spark, f"{data_root}/{folder}").collect()}
+    assert got == expected
