@@ -34,7 +34,7 @@ THRESHOLD = 80
 HASH_BYTES = 6
 COUNT_GROUPS = 32
 LEAF_POINTS = 16
-BYTES_PER_PART = 12 << 20
+BYTES_PER_PART = 14 << 20
 SHARD_SHINGLES = 4_000_000
 
 
@@ -127,24 +127,27 @@ def _classes(docs: DataFrame, parts: int, params: Params) -> DataFrame:
         part = np.uint64(table.column("part")[0].as_py())
         hashes, names = widen(table, "hash", HASH_BYTES), unpack(table, "class", "i8")
         sizes = unpack(table, "n", "u4")
-        order = np.lexsort((names, hashes))
-        hashes, names, sizes = hashes[order], names[order], sizes[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (names[1:] != names[:-1])
-        hashes, names, sizes = hashes[new], names[new], sizes[new]
-        _, runs = groups(hashes)
-        spread = np.repeat(runs, runs)
-        many = spread > 1
-        tokens = hashes[many] | (part << np.uint64(8 * HASH_BYTES))
-        return pa.Table.from_batches([pack(names[many] % parts, {
-            "hash": tokens, "class": names[many], "n": sizes[many],
-            "spread": np.minimum(spread[many], (1 << 32) - 1).astype(np.uint32)})])
+        order = np.argsort(hashes)
+        hashes, names = hashes[order], names[order]
+        starts, runs = groups(hashes)
+        several = np.minimum.reduceat(names, starts) != np.maximum.reduceat(names, starts)
+        many = np.flatnonzero(np.repeat(several, runs))
+        hashes, names, sizes = hashes[many], names[many], sizes[order[many]]
+        tokens = hashes | (part << np.uint64(8 * HASH_BYTES))
+        spread = np.repeat(runs[several], runs[several])
+        return pa.Table.from_batches([pack(names % parts, {
+            "hash": tokens, "class": names, "n": sizes,
+            "spread": np.minimum(spread, (1 << 16) - 1).astype(np.uint16)})])
 
     def able(table: pa.Table) -> pa.Table:
         """The classes of one part with enough shared shingles for a link."""
         tokens, names = unpack(table, "hash", "u8"), unpack(table, "class", "i8")
-        order = np.lexsort((tokens, unpack(table, "spread", "u4"), names))
+        order = np.lexsort((tokens, unpack(table, "spread", "u2"), names))
         tokens, names, sizes = tokens[order], names[order], unpack(table, "n", "u4")[order]
+        # tasks that met the same set each sent it
+        new = np.ones(len(tokens), bool)
+        new[1:] = (tokens[1:] != tokens[:-1]) | (names[1:] != names[:-1])
+        tokens, names, sizes = tokens[new], names[new], sizes[new]
         rows = {"class": [], "n": [], "shingles": [], "rarest": []}
         for start, count in zip(*groups(names), strict=True):
             size = int(sizes[start])
