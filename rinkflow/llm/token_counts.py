@@ -68,12 +68,19 @@ def count_tokens(docs: DataFrame, tokenizer: str, sample_docs: int = SAMPLE_DOCS
             own_ids = np.r_[own_ids, ids[order][starts]]
             own_tokens = np.r_[own_tokens, np.add.reduceat(counted, starts)]
             own_bytes = np.r_[own_bytes, np.zeros(len(starts), np.int64)]
-        return pa.table({"doc_id": own_ids, "n_bytes": own_bytes, "n_tokens": own_tokens.astype(np.int64)})
-
-    return (docs.mapInArrow(emit, PACKED).groupBy("part")
-            .applyInArrow(total, "doc_id long, n_bytes long, n_tokens long")
-            .groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-            .withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))))
+        return pa.Table.from_batches([pack(own_ids % parts, {
+            "doc": own_ids, "bytes": own_bytes, "tokens": own_tokens.astype(np.int64)})])
+
+    def add(table: pa.Table) -> pa.Table:
+        ids, place = np.unique(unpack(table, "doc", "i8"), return_inverse=True)
+        sums = {"n_bytes": np.zeros(len(ids), np.int64), "n_tokens": np.zeros(len(ids), np.int64)}
+        np.add.at(sums["n_bytes"], place, unpack(table, "bytes", "i8"))
+        np.add.at(sums["n_tokens"], place, unpack(table, "tokens", "i8"))
+        return pa.table({"doc_id": pa.array(ids, mask=ids == NO_ID), **sums})
+
+    return (docs.mapInArrow(emit, PACKED)
+            .groupBy("part").applyInArrow(total, "part int, doc binary, bytes binary, tokens binary")
+            .groupBy("part").applyInArrow(add, "doc_id long, n_bytes long, n_tokens long"))
 
 
 def token_lengths(codec: byte_bpe.Codec, texts: list[bytes]) -> np.ndarray:
