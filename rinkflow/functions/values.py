@@ -20,10 +20,10 @@ NULL_TOKENS = (
 )
 
 # Shapes a column's non-null values must all have to get a type.
-BOOLEAN_PATTERN = r"^(?i)(true|false)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+BOOLEAN_PATTERN = r"^(?i)(true|false)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = (r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-                   r"|(?i)[+-]?(inf|infinity|nan))$")
+                   r"|(?i)[+-]?(inf|infinity|nan))\z")
 
 # Type names reported for CSV and sheet columns.
 BOOLEAN, BIGINT, DOUBLE, STRING, TIMESTAMP = "boolean", "bigint", "double", "string", "timestamp"
@@ -45,6 +45,12 @@ def is_integer_text(value) -> Column:
     return F.when(v.isNotNull(), v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull())
 
 
+def as_double(value) -> Column:
+    """A cell of a double column as a double; NaN may carry a sign, in any case."""
+    v = _col(value)
+    return F.when(v.rlike(r"^(?i)[+-]?nan\z"), F.lit(float("nan"))).otherwise(v.try_cast("double"))
+
+
 def type_votes(value) -> list[Column]:
     """Aggregates over one column's non-null values, read by ``decided_type``.
 
@@ -108,6 +114,6 @@ def typed_text(value, column_type) -> Column:
     t = _col(column_type)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(t == BIGINT, v.try_cast("bigint").cast("string"))
-            .when(t == DOUBLE, python_float_text(F.when(t == DOUBLE, v.try_cast("double"))))
+            .when(t == DOUBLE, python_float_text(F.when(t == DOUBLE, as_double(v))))
             .when(t == BOOLEAN, F.lower(v))
             .otherwise(v))

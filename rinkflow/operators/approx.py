@@ -25,7 +25,8 @@ def _sketchable(df: DataFrame, name: str) -> Column:
     if isinstance(f.dataType, (DoubleType, FloatType)):
         return F.when(F.isnan(c), F.lit("NaN")).otherwise(c.cast("double").cast("string"))
     if isinstance(f.dataType, StringType):
-        return c
+        # the sketch skips empty text, which is a value like any other
+        return F.concat(F.lit("="), c)
     if isinstance(f.dataType, NumericType):
         return c.cast("long")
     return c.cast("string")
@@ -100,7 +101,7 @@ def approx_top_values(df: DataFrame, columns: list[str] | None = None,
                               F.col(f"t{i}").alias("top")) for i, c in enumerate(columns)])
     exploded = agg.select(F.inline(rows)).select(
         "column_name", "n_values", F.explode("top").alias("item"))
-    return exploded.where(
+    return exploded.where(F.col("item.item").isNotNull()).where(
         F.col("item.count") >= F.lit(min_share - slack) * F.col("n_values")
     ).select("column_name", F.col("item.item").cast("string").alias("value"),
              F.col("item.count").cast("bigint").alias("approx_count"))

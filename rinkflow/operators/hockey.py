@@ -264,7 +264,8 @@ def team_goal_differential(teams: DataFrame) -> DataFrame:
 
 def pulled_goalie_games(goalies: DataFrame) -> DataFrame:
     """Games in which a team used two or more different goalies."""
-    rows = goalies.where(F.col("player_id").isNotNull()).select("game_id", "team", "player_id").distinct()
+    rows = goalies.where(F.col("player_id").isNotNull()).select(
+        "game_id", _code(F.col("team")).alias("team"), "player_id").distinct()
     return (rows.groupBy("game_id", "team").agg(F.count(F.lit(1)).cast("bigint").alias("goalies"))
             .where(F.col("goalies") >= 2))
 
@@ -375,6 +376,6 @@ FROM (SELECT DISTINCT * FROM teams WHERE abbrev IS NOT NULL)
 
 PULLED_GOALIE_GAMES_SQL = """
 SELECT game_id, team, count(*)::BIGINT AS goalies
-FROM (SELECT DISTINCT game_id, team, player_id FROM goalies WHERE player_id IS NOT NULL)
+FROM (SELECT DISTINCT game_id, upper(trim(team)) AS team, player_id FROM goalies WHERE player_id IS NOT NULL)
 GROUP BY game_id, team HAVING count(*) >= 2
 """

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkflow.functions.names import dataset_name, safe_table_name
-from rinkflow.functions.values import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP
+from rinkflow.functions.values import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, as_double
 from rinkflow.operators import csv_audit
 from rinkflow.operators.joins import bounded_small_side
 from rinkflow.plans import catalog
@@ -272,7 +272,7 @@ def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
 
 def canonical_value(v, t):
     """A value as compared for duplicates: typed, NaN as null, -0.0 as 0.0."""
-    d = v.cast("double")
+    d = as_double(v)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(t == BIGINT, v.cast("bigint").cast("string"))
             .when(t == DOUBLE, F.when(F.isnan(d), F.lit(None).cast("string"))
@@ -312,7 +312,8 @@ def typed_frame(staged: DataFrame, names: list[str], types: list[str], keep: lis
     cols = []
     for i, (n, t) in enumerate(zip(names, types)):
         v = F.col("values")[i]
-        cols.append((v.cast(SPARK_TYPES[t]) if t in SPARK_TYPES else v).alias(n))
+        typed = as_double(v) if t == DOUBLE else v.cast(SPARK_TYPES[t]) if t in SPARK_TYPES else v
+        cols.append(typed.alias(n))
     return staged.select(*cols, *[F.col(k) for k in (keep or [])])
 
 
@@ -334,7 +335,8 @@ def stage_rows(rows: DataFrame, out_dir: str) -> DataFrame:
     """
     path = f"{out_dir.rstrip('/')}/_staged/run-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").partitionBy("table_name").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    # the schema keeps table names text ('007' is not 7) and holds for a folder without any row
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, profiles: DataFrame,

@@ -6,16 +6,18 @@ field may hold commas, line breaks and doubled quotes. Blank lines outside
 quotes are skipped, one CR before each line break is dropped, and a leading
 byte-order mark is removed.
 
-Which record a line belongs to depends on the quote parity of everything
-before it in its file. Computing that with one window per file would put a
-whole file in one task, and one file can hold a large share of all lines.
-Instead the parity is a two-level prefix scan:
+Which record a line belongs to depends on whether a quoted field is still open
+from the lines before it. A quote inside plain text opens nothing, so counting
+quotes isn't enough: for each line, two expressions tell whether it ends inside
+quotes, if it begins outside and if it begins inside. One window per file would
+chain these answers in one task, and one file can hold a large share of all lines.
+Instead the chain is a two-level prefix scan:
 
 1. lines are bucketed by (file_id, line_no div B); a window inside each bucket
-   gives local quote parity and local counts of record starts for both
+   gives each line's state and the counts of record starts for both
    possible entering states;
 2. a small per-bucket table (one row per B lines) is scanned per file to give
-   each bucket its entering parity and the number of records before it;
+   each bucket its entering state and the number of records before it;
 3. that table is joined back on (file_id, bucket), which the lines are
    already partitioned by.
 
@@ -33,7 +35,10 @@ LINES_PER_BUCKET = 1 << 16
 # One field: a quoted run (doubled quotes inside, trailing text kept as the
 # common readers do) or an unquoted run up to the next comma. Possessive
 # quantifiers keep the JVM regex engine from deep backtracking on long notes.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# A comma is put before the record, so every field, blank ones too, follows one.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+# Fields of which each one that opens a quote closes it.
+CLOSED_PATTERN = r'^(?:,(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+))*+\z'
 QUOTED_PREFIX = r'^"([^"]*+(?:""[^"]*+)*+)"'
 
 BOM = bytes([0xEF, 0xBB, 0xBF])
@@ -44,20 +49,50 @@ def _bin(b: bytes) -> Column:
 
 
 def line_features(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
-    """Per line: body without one trailing CR, quote parity, blank flag, bucket."""
+    """Per line: body without one trailing CR, place in its bucket, and whether it ends inside quotes.
+
+    ``exit0`` holds for a line that begins outside quotes, ``exit1`` for one that begins inside.
+    """
     line = F.col("line")
     n = F.octet_length(line)
     has_cr = (n > 0) & (F.substring(line, -1, 1) == _bin(b"\r"))
     body = F.when(has_cr, F.expr("substr(line, 1, octet_length(line) - 1)")).otherwise(line)
-    out = lines.select("file_id", "line_no", body.alias("body"), has_cr.alias("has_cr"),
-                       n.alias("n_bytes"))
-    text = F.col("body").cast("string")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+    place = F.row_number().over(Window.partitionBy("file_id", "bucket").orderBy("line_no"))
+    out = lines.select("file_id", "line_no", body.alias("body"), has_cr.alias("has_cr"), n.alias("n_bytes"),
+                       F.expr(f"line_no div {int(lines_per_bucket)}").alias("bucket")).withColumn("lnum", place)
+    # a byte-order mark can only stand at the start of a file, which is the start of a bucket
+    text = F.make_valid_utf8(_strip_bom(F.col("body"), F.col("lnum") == 1).cast("string"))
+    quoted = F.instr(text, '"') > 0
+
+    def open_after(prefix: str) -> Column:
+        return (~F.concat(F.lit(prefix), text).rlike(CLOSED_PATTERN)).cast("int")
+
     return out.select(
-        "*",
-        (quotes % 2).cast("int").alias("qp"),
-        ((F.octet_length("body") == 0) | (F.col("body") == _bin(BOM))).alias("blank"),
-        F.expr(f"line_no div {int(lines_per_bucket)}").alias("bucket"))
+        "*", F.when(quoted, open_after(",")).otherwise(0).alias("exit0"),
+        F.when(quoted, open_after(',"')).otherwise(1).alias("exit1"),
+        (F.octet_length("body") == 0).alias("blank"))
+
+
+def _with_entering(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``enter0`` and ``enter1``: each row's state before it, if the first row's is 0 or 1.
+
+    A row keeps the state, swaps it or sets it. So the state is what the last setting row
+    left, changed by the swaps since.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    before, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
+    swaps = F.when((F.col("exit0") == 1) & (F.col("exit1") == 0), 1).otherwise(0)
+    df = df.withColumn("swaps", F.sum(swaps).over(upto)) \
+        .withColumn("swaps_before", F.coalesce(F.sum(swaps).over(before), F.lit(0)))
+    settled = F.when(F.col("exit0") == F.col("exit1"), F.col("exit0") + F.col("swaps"))
+    df = df.withColumn("settled", F.last(settled, ignorenulls=True).over(before))
+    return df.withColumn("enter0", (F.coalesce("settled", F.lit(0)) + F.col("swaps_before")) % 2) \
+        .withColumn("enter1", (F.coalesce("settled", F.lit(1)) + F.col("swaps_before")) % 2) \
+        .drop("swaps", "swaps_before", "settled")
+
+
+def _choose(state: str, if0: str, if1: str) -> Column:
+    return F.when(F.col(state) == 0, F.col(if0)).otherwise(F.col(if1))
 
 
 def assign_records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
@@ -68,36 +103,39 @@ def assign_records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -
     starts (first line of its record), continues (its record goes on past
     this line) and file_first (first line of the file).
     """
-    f = line_features(lines, lines_per_bucket)
-    w = Window.partitionBy("file_id", "bucket").orderBy("line_no")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = f.withColumn("lp", F.coalesce(F.sum("qp").over(before), F.lit(0)) % 2) \
-        .withColumn("lnum", F.row_number().over(w))
-    local = local.withColumn("s0", (~F.col("blank") & (F.col("lp") == 0)).cast("long")) \
-        .withColumn("s1", (~F.col("blank") & (F.col("lp") == 1)).cast("long"))
-    local = local.withColumn("cum0", F.sum("s0").over(upto)).withColumn("cum1", F.sum("s1").over(upto))
+    local = _with_entering(line_features(lines, lines_per_bucket), ["file_id", "bucket"], "line_no")
+    upto = Window.partitionBy("file_id", "bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    for state in "01":
+        local = local.withColumn(f"s{state}", (~F.col("blank") & (F.col(f"enter{state}") == 0)).cast("long")) \
+            .withColumn(f"cum{state}", F.sum(f"s{state}").over(upto)) \
+            .withColumn(f"leave{state}", _choose(f"enter{state}", "exit0", "exit1"))
 
     buckets = local.groupBy("file_id", "bucket").agg(
-        (F.sum("qp") % 2).alias("bp"), F.sum("s0").alias("c0"), F.sum("s1").alias("c1"))
+        F.max_by("leave0", "lnum").alias("exit0"), F.max_by("leave1", "lnum").alias("exit1"),
+        F.sum("s0").alias("c0"), F.sum("s1").alias("c1"),
+        F.max((F.col("lnum") == 1) & (F.col("body") == _bin(BOM))).alias("only_mark"))
     wb = Window.partitionBy("file_id").orderBy("bucket")
     bprev = wb.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("enter", F.coalesce(F.sum("bp").over(bprev), F.lit(0)) % 2) \
-        .withColumn("first_bucket", F.row_number().over(wb) == 1)
-    buckets = buckets.withColumn("chosen", F.when(F.col("enter") == 0, F.col("c0")).otherwise(F.col("c1"))) \
+    buckets = _with_entering(buckets, ["file_id"], "bucket").withColumn("first_bucket", F.row_number().over(wb) == 1)
+    # a first line that holds only a byte-order mark is blank
+    buckets = buckets.withColumn("marked", (F.col("first_bucket") & F.col("only_mark")).cast("long")) \
+        .withColumn("chosen", _choose("enter0", "c0", "c1") - F.col("marked")) \
         .withColumn("records_before", F.coalesce(F.sum("chosen").over(bprev), F.lit(0)))
-    buckets = buckets.select("file_id", "bucket", "enter", "first_bucket", "records_before")
-
-    j = local.join(buckets, ["file_id", "bucket"])
-    e = (F.col("enter") + F.col("lp")) % 2
-    ordinal = F.col("records_before") + F.when(F.col("enter") == 0, F.col("cum0")).otherwise(F.col("cum1"))
+    buckets = buckets.select("file_id", "bucket", F.col("enter0").alias("enter"), "first_bucket", "marked",
+                             "records_before")
+
+    j = local.join(buckets, ["file_id", "bucket"]) \
+        .withColumn("inside", _choose("enter", "enter0", "enter1") == 1) \
+        .withColumn("file_first", F.col("first_bucket") & (F.col("lnum") == 1)) \
+        .withColumn("blank", F.col("blank") | (F.col("file_first") & (F.col("marked") == 1)))
+    ordinal = F.col("records_before") - F.col("marked") + _choose("enter", "cum0", "cum1")
     return j.select(
         "file_id", "line_no", "body", "has_cr", "n_bytes", "blank",
-        (F.col("blank") & (e == 0)).alias("skipped"),
+        (F.col("blank") & ~F.col("inside")).alias("skipped"),
         (ordinal - 1).alias("record_no"),
-        (~F.col("blank") & (e == 0)).alias("starts"),
-        (((e + F.col("qp")) % 2) == 1).alias("continues"),
-        (F.col("first_bucket") & (F.col("lnum") == 1)).alias("file_first"))
+        (~F.col("blank") & ~F.col("inside")).alias("starts"),
+        (F.when(F.col("inside"), F.col("exit1")).otherwise(F.col("exit0")) == 1).alias("continues"),
+        "file_first")
 
 
 def _strip_bom(body: Column, first: Column) -> Column:
@@ -129,7 +167,7 @@ def assemble_records(assigned: DataFrame) -> DataFrame:
 def split_fields(text: Column) -> Column:
     """The record's fields, unquoted: doubled quotes become one quote."""
     valid = F.make_valid_utf8(text)
-    raw = F.regexp_extract_all(valid, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), valid), F.lit(FIELD_PATTERN), 1)
     unquoted = F.transform(raw, lambda f: F.when(
         f.startswith('"'),
         F.concat(F.replace(F.regexp_extract(f, QUOTED_PREFIX, 1), F.lit('""'), F.lit('"')),

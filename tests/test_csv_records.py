@@ -22,6 +22,10 @@ FILES = {
     6: [b"name,v", b"Dub\xe9,1"],
     7: [b"k,v", b'1,"a', b"b", b"c", b'd"', b"2,x"],
     8: [b"n,m", b"1,NA", b"2,3", b"-4"],
+    9: [b",p,q", b",a,1", b",,", b"b,,", b'"",x,""'],
+    10: [b"stick,n", b'60" stick,1', b'a "b" c,2', b'"x ""y', b'60" z",3', b'5" and 6",4', b'"q"r"s,5'],
+    11: [b"\xef\xbb\xbf", b"a,b", b"1,2", b"\xef\xbb\xbf", b"3,4"],
+    12: [b'\xef\xbb\xbf"a', b'b",c', b'"', b'5",6'],
 }
 
 
