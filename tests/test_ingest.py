@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from datetime import datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -173,3 +174,25 @@ def test_summary_counts_outcomes(spark, sf001, outcomes):
     assert s.successful == sum(r.status == "loaded" for r in outcomes)
     assert s.failed == sum(r.status == "failed" for r in outcomes)
     assert s.total_files == len({r.file_id for r in outcomes}) == folder_jobs.file_kind_counts_job(spark, sf001).first().total_files
+
+
+def _folder(spark, files: dict[str, list[bytes]]) -> ingest.RawFolder:
+    """A raw folder made up for the test, from file names and lines."""
+    seen = datetime(2025, 1, 1)
+    listing = [(i, f"/data/raw/{name}", sum(map(len, lines)), seen, seen) for i, (name, lines) in enumerate(files.items())]
+    rows = [(i, n, line) for i, lines in enumerate(files.values()) for n, line in enumerate(lines)]
+    return ingest.RawFolder(
+        spark.createDataFrame(listing, "file_id long, path string, size_bytes long, modified_at timestamp_ntz, "
+                                       "listed_at timestamp_ntz"),
+        spark.createDataFrame(rows, "file_id long, line_no long, line binary"),
+        spark.createDataFrame([], "file_id long, content binary"))
+
+
+@pytest.mark.parametrize("files, expected", [
+    ({}, {}),
+    ({"bad.csv": [b"a,b", b"1,2,3"]}, {"bad.csv": ("failed", None)}),
+    ({"007.csv": [b"a,b", b",+nan", b"x,1.5"], "7.csv": [b"c", b"1"]}, {"007.csv": ("loaded", 2), "7.csv": ("loaded", 1)}),
+])
+def test_one_file_never_stops_a_run(spark, tmp_path, files, expected):
+    got = ingest.ingest_raw_folder(spark, _folder(spark, files), str(tmp_path), schema="small_runs").collect()
+    assert {row.file_name: (row.status, row.n_rows) for row in got} == expected
