@@ -6,7 +6,9 @@ in bounded batches; only the cell rows leave the task. The decoder follows
 ECMA-376 directly with ``zipfile`` and ``xml.etree``: sheet order and names
 from the workbook part, targets from its relationships, shared strings
 (plain and rich text), inline strings, numbers, booleans, errors, cached
-formula results, and date styles in both the 1900 and 1904 epochs.
+formula results, and date styles in both the 1900 and 1904 epochs. Strict
+and transitional workbooks name their elements in different namespaces, so
+elements are matched in any ("{*}name").
 
 Splitting sheets into datasets (header row, padding, typing) is done with
 DataFrame operations on the cell rows.
@@ -17,7 +19,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 from pyspark.sql import DataFrame
@@ -31,9 +34,6 @@ CELL_SCHEMA = ("file_id bigint, sheet_index int, sheet_name string, row_no bigin
 
 NUMBER, TEXT, BOOL, DATE, ERROR, ERROR_FILE = "number", "string", "boolean", "date", "error", "error_file"
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 # Built-in number formats that display dates or times (ECMA-376 18.8.30),
 # including the East Asian date formats.
@@ -69,7 +69,7 @@ def _text_of(el) -> str:
         if name == "t":
             parts.append(child.text or "")
         elif name == "r":
-            for t in child.iter(f"{_MAIN}t"):
+            for t in child.findall("{*}t"):
                 parts.append(t.text or "")
     return "".join(parts)
 
@@ -92,15 +92,31 @@ def _number_text(v: float) -> str:
     return repr(v)
 
 
-def _serial_to_iso(serial: float, date1904: bool) -> str:
+def _iso_text(moment: datetime) -> str:
+    return moment.replace(microsecond=0, tzinfo=None).isoformat()
+
+
+def _date_cell(text: str) -> tuple[str, str | None]:
+    """A cell that stores its date as ISO 8601 text; one with an offset is given in UTC."""
+    try:
+        moment = datetime.fromisoformat(text.strip())
+        return DATE, _iso_text(moment.astimezone(timezone.utc) if moment.tzinfo else moment)
+    except (ValueError, OverflowError):
+        return ERROR, None
+
+
+def _serial_to_iso(serial: float, date1904: bool) -> str | None:
+    """The moment a date serial stands for; None beyond the years 1 to 9999."""
     if date1904:
         base = datetime(1904, 1, 1)
     elif serial < 60:
         base = datetime(1899, 12, 31)
     else:
         base = datetime(1899, 12, 30)
-    moment = base + timedelta(seconds=round(serial * 86400))
-    return moment.strftime("%Y-%m-%dT%H:%M:%S")
+    try:
+        return _iso_text(base + timedelta(seconds=round(serial * 86400)))
+    except (ValueError, OverflowError):
+        return None
 
 
 def _resolve(target: str) -> str:
@@ -121,35 +137,38 @@ def decode_workbook(content: bytes):
     except Exception as exc:
         raise UnreadableWorkbook(str(exc)) from exc
     try:
-        pr = wb.find(f"{_MAIN}workbookPr")
+        pr = wb.find("{*}workbookPr")
         date1904 = pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
         rels = {}
         if "xl/_rels/workbook.xml.rels" in names:
-            for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).iter(f"{_PKG_REL}Relationship"):
-                rels[rel.get("Id")] = _resolve(rel.get("Target", ""))
+            for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall("{*}Relationship"):
+                rels[rel.get("Id")] = (_resolve(rel.get("Target", "")), rel.get("Type", "").rsplit("/", 1)[-1])
         shared = []
         if "xl/sharedStrings.xml" in names:
-            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("{*}si"):
                 shared.append(_text_of(si))
         date_styles = set()
         if "xl/styles.xml" in names:
             st = ET.fromstring(z.read("xl/styles.xml"))
             custom = {}
-            fmts = st.find(f"{_MAIN}numFmts")
+            fmts = st.find("{*}numFmts")
             if fmts is not None:
-                for nf in fmts.iter(f"{_MAIN}numFmt"):
+                for nf in fmts.findall("{*}numFmt"):
                     custom[int(nf.get("numFmtId"))] = nf.get("formatCode", "")
-            xfs = st.find(f"{_MAIN}cellXfs")
+            xfs = st.find("{*}cellXfs")
             if xfs is not None:
-                for i, xf in enumerate(xfs.findall(f"{_MAIN}xf")):
+                for i, xf in enumerate(xfs.findall("{*}xf")):
                     fid = int(xf.get("numFmtId", "0"))
                     if fid in BUILTIN_DATE_FORMATS or (fid in custom and _is_date_code(custom[fid])):
                         date_styles.add(i)
         sheets = []
-        sheets_el = wb.find(f"{_MAIN}sheets")
-        for sh in (sheets_el.findall(f"{_MAIN}sheet") if sheets_el is not None else []):
-            rid = sh.get(f"{_REL}id")
-            sheets.append((sh.get("name"), rels.get(rid)))
+        sheets_el = wb.find("{*}sheets")
+        for sh in (sheets_el.findall("{*}sheet") if sheets_el is not None else []):
+            rid = next((v for k, v in sh.attrib.items() if k.endswith("}id")), None)
+            part, part_type = rels.get(rid, (None, None))
+            # chart, dialog and macro sheets hold no cells and are no worksheets
+            if part_type in (None, "", "worksheet"):
+                sheets.append((sh.get("name"), part))
     except Exception as exc:
         raise UnreadableWorkbook(str(exc)) from exc
 
@@ -182,14 +201,14 @@ def decode_workbook(content: bytes):
                     col_no = last_col + 1
                 last_col = col_no
                 kind = el.get("t", "n")
-                v = el.find(f"{_MAIN}v")
+                v = el.find("{*}v")
                 vtext = v.text if v is not None else None
                 cell = None
                 if kind == "s":
                     if vtext is not None:
                         cell = (TEXT, shared[int(vtext)])
                 elif kind == "inlineStr":
-                    isel = el.find(f"{_MAIN}is")
+                    isel = el.find("{*}is")
                     if isel is not None:
                         cell = (TEXT, _text_of(isel))
                 elif kind == "str":
@@ -202,7 +221,7 @@ def decode_workbook(content: bytes):
                     cell = (ERROR, None)
                 elif kind == "d":
                     if vtext is not None:
-                        cell = (DATE, vtext[:19])
+                        cell = _date_cell(vtext)
                 else:
                     if vtext is not None and vtext.strip() != "":
                         try:
@@ -214,7 +233,8 @@ def decode_workbook(content: bytes):
                         else:
                             style = int(el.get("s", "0"))
                             if style in date_styles:
-                                cell = (DATE, _serial_to_iso(num, date1904))
+                                moment = _serial_to_iso(num, date1904)
+                                cell = (ERROR, None) if moment is None else (DATE, moment)
                             else:
                                 cell = (NUMBER, _number_text(num))
                 el.clear()
@@ -229,34 +249,57 @@ def decode_workbook(content: bytes):
             yield index, name, None, None, None, None
 
 
+def _cell_batches(file_id: int, content: bytes):
+    """Lists of at most BATCH_CELLS cell rows; one error row for an unreadable workbook.
+
+    An error can show up at the last cell, so a workbook of more than one batch is
+    decoded to its end before its first cell is given out, then decoded again.
+    """
+    try:
+        cells = decode_workbook(content)
+        first = list(islice(cells, BATCH_CELLS))
+        if len(first) == BATCH_CELLS:
+            for _ in cells:
+                pass
+    except UnreadableWorkbook:
+        yield [(file_id, None, None, None, None, ERROR_FILE, None)]
+        return
+    if len(first) < BATCH_CELLS:
+        yield [(file_id, *cell) for cell in first]
+        return
+    cells = decode_workbook(content)
+    while batch := list(islice(cells, BATCH_CELLS)):
+        yield [(file_id, *cell) for cell in batch]
+
+
 def _decode_partition(batches):
     import pandas as pd
     cols = ["file_id", "sheet_index", "sheet_name", "row_no", "col_no", "cell_type", "value"]
-    buf = []
+
+    def frame(rows):
+        return pd.DataFrame(rows, columns=cols).astype({"sheet_index": "Int32", "row_no": "Int64", "col_no": "Int32"})
+
+    pending = []
     for pdf in batches:
         for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            rows = []
-            try:
-                for cell in decode_workbook(bytes(content)):
-                    rows.append((int(file_id),) + cell)
-            except UnreadableWorkbook:
-                rows = [(int(file_id), None, None, None, None, ERROR_FILE, None)]
-            buf.extend(rows)
-            if len(buf) >= BATCH_CELLS:
-                yield pd.DataFrame(buf, columns=cols).astype(
-                    {"sheet_index": "Int32", "row_no": "Int64", "col_no": "Int32"})
-                buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=cols).astype(
-            {"sheet_index": "Int32", "row_no": "Int64", "col_no": "Int32"})
+            for rows in _cell_batches(int(file_id), bytes(content)):
+                pending.extend(rows)
+                if len(pending) >= BATCH_CELLS:
+                    yield frame(pending)
+                    pending = []
+    if pending:
+        yield frame(pending)
 
 
 def read_workbook_cells(workbooks: DataFrame) -> DataFrame:
     """Decode every workbook row (file_id, content) into cell rows.
 
-    Legacy binary and broken archives give one 'error_file' row.
+    Legacy binary and broken archives give one 'error_file' row. Workbooks are
+    spread over tasks first, since one Parquet row group can hold very many.
     """
-    return workbooks.select("file_id", "content").mapInPandas(_decode_partition, CELL_SCHEMA)
+    tasks = 4 * workbooks.sparkSession.sparkContext.defaultParallelism
+    return workbooks.select("file_id", "content").repartition(tasks, "file_id") \
+        .mapInPandas(_decode_partition, CELL_SCHEMA)
 
 
 def sheet_grid(cells: DataFrame) -> DataFrame:

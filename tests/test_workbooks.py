@@ -93,3 +93,48 @@ def test_sheet_split(spark):
     types = {(r.sheet_index, r.col_index): r.column_type for r in wb.sheet_column_types(cells).collect()}
     assert types[(0, 1)] == "timestamp" and types[(0, 2)] == "double" and types[(0, 3)] == "boolean"
     assert types[(0, 0)] == "string"
+
+
+def test_dates_written_as_text_or_out_of_range():
+    body = ('<row r="1"><c r="A1" t="d"><v>2024-01-31</v></c><c r="B1" t="d"><v>2024-01-31T23:30:00-02:00</v></c>'
+            '<c r="C1" t="d"><v>soon</v></c><c r="D1" s="1"><v>99999999</v></c><c r="E1"><v>5</v></c></row>')
+    assert [c[4:] for c in decode(make_book([("S", body)], []))] == [
+        ("date", "2024-01-31T00:00:00"), ("date", "2024-02-01T01:30:00"), ("error", None), ("error", None),
+        ("number", "5")]
+
+
+def rewritten(book: bytes, changes: dict[str, str]) -> bytes:
+    """The same archive with texts replaced in every part."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            for before, after in changes.items():
+                text = text.replace(before, after)
+            new.writestr(name, text)
+    return out.getvalue()
+
+
+def test_strict_workbooks_read_like_transitional_ones():
+    book = make_book([("Q 1", ROSTER), ("Blank", "")], SHARED)
+    strict = rewritten(book, {
+        "http://schemas.openxmlformats.org/spreadsheetml/2006/main": "http://purl.oclc.org/ooxml/spreadsheetml/main",
+        "http://schemas.openxmlformats.org/officeDocument/2006/relationships":
+            "http://purl.oclc.org/ooxml/officeDocument/relationships"})
+    assert strict != book and decode(strict) == decode(book)
+
+
+def test_chart_sheets_are_no_worksheets():
+    book = make_book([("Chart", ""), ("Data", ROSTER)], SHARED)
+    charted = rewritten(book, {f'Id="rId1" Type="{WS}"': f'Id="rId1" Type="{WS.replace("worksheet", "chartsheet")}"'})
+    assert {c[:2] for c in decode(charted)} == {(0, "Data")}
+
+
+def test_workbooks_larger_than_a_batch(monkeypatch):
+    book = make_book([("Q 1", ROSTER), ("Blank", "")], SHARED)
+    late_error = make_book([("Q 1", ROSTER), ("Bad", '<row r="1"><c r="A1" t="s"><v>99</v></c></row>')], SHARED)
+    whole = [(1, *cell) for cell in decode(book)]
+    for size in (1, 3, len(whole), 1000):
+        monkeypatch.setattr(wb, "BATCH_CELLS", size)
+        assert [row for rows in wb._cell_batches(1, book) for row in rows] == whole
+        assert [row[5] for rows in wb._cell_batches(2, late_error) for row in rows] == ["error_file"]
