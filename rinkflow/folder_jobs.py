@@ -288,40 +288,48 @@ def ingest_summary_job(spark, data_dir):
 
 def ingest_run_report_job(spark, data_dir):
     root = new_work_dir(spark, "warehouse")
-    catalog.clear_schema(spark, BRONZE)
     folder = raw_folder(spark, data_dir)
     out = ingest.ingest_raw_folder(spark, folder, root, BRONZE)
-    kinds = landing_src.file_kind_counts(landing_src.discover_files(folder.landing))
-    summary = ingest.ingest_summary(out).select("successful", "failed")
-    n_tables = len([t for t in spark.catalog.listTables(BRONZE) if not t.isTemporary])
-    k, s = kinds.first(), summary.first()
+    kinds = landing_src.file_kind_counts(landing_src.discover_files(folder.landing)).first()
+    summary = ingest.ingest_summary(out).first()
+    # tables of earlier runs don't count
+    loaded = out.where(F.col("status") == ingest.LOADED).select("table_name")
+    n_tables = catalog.table_names(spark, BRONZE).join(loaded, "table_name", "left_semi").count()
     return spark.createDataFrame(
-        [(k["csv_files"], k["excel_files"], k["total_files"], s["successful"], s["failed"], n_tables)],
+        [(kinds["csv_files"], kinds["excel_files"], kinds["total_files"], summary["successful"], summary["failed"],
+          n_tables)],
         "csv_files bigint, excel_files bigint, total_files bigint, successful bigint, failed bigint, "
         "bronze_tables bigint")
 
 
 def verify_loaded_counts_job(spark, data_dir):
     root = new_work_dir(spark, "warehouse")
-    catalog.clear_schema(spark, BRONZE)
-    folder = raw_folder(spark, data_dir)
-    scan = ingest.FolderScan(folder)
-    out = ingest.ingest_raw_folder(spark, folder, root, BRONZE, scan=scan)
-    rows, meta = ingest.dataset_rows(scan, scan.plan(), ingest.LOADED)
-    profiles = ingest.profile_rows(rows, meta)
-    loaded = [r["table_name"] for r in out.where(F.col("status") == ingest.LOADED).select("table_name").collect()]
-    inv = catalog.table_inventory(spark, BRONZE).where(F.col("table_name").isin(loaded))
-    names = out.where(F.col("status") == ingest.LOADED).select("table_name", "dataset")
-    return inv.join(names, "table_name").join(profiles.select("dataset", F.col("n_rows").alias("profiled_rows")),
-                                              "dataset").select(
+    out = ingest.ingest_raw_folder(spark, raw_folder(spark, data_dir), root, BRONZE)
+    loaded = out.where(F.col("status") == ingest.LOADED).select("table_name", "dataset")
+    profiles = ingest.saved_profiles(spark, root, BRONZE).select("dataset", F.col("n_rows").alias("profiled_rows"))
+    return catalog.table_inventory(spark, BRONZE).join(loaded, "table_name").join(profiles, "dataset").select(
         "table_name", "n_rows", "profiled_rows", (F.col("n_rows") == F.col("profiled_rows")).alias("matches"))
 
 
+def dataset_column_types_job(spark, data_dir):
+    scan = _scan(spark, data_dir)
+    return ingest.column_types(ingest.dataset_rows(scan, scan.plan(), ingest.LOADED)[1])
+
+
+def ingest_quality_history_job(spark, data_dir):
+    """Compare a run over each path's first delivery with one over its current delivery."""
+    root = new_work_dir(spark, "warehouse")
+    folder = raw_folder(spark, data_dir)
+    first = landing_src.first_deliveries(landing_src.folder_deliveries(folder.landing))
+    ingest.ingest_raw_folder(spark, folder, root, BRONZE, ingest.FolderScan(folder, first), run="first deliveries")
+    ingest.ingest_raw_folder(spark, folder, root, BRONZE, run="current deliveries")
+    return ingest.compare_runs(ingest.saved_profiles(spark, root, BRONZE), "first deliveries", "current deliveries")
+
+
 def table_inventory_job(spark, data_dir):
     root = new_work_dir(spark, "warehouse")
-    catalog.clear_schema(spark, BRONZE)
     register_bronze_sources(spark, data_dir, root)
-    ingest.ingest_raw_folder(spark, raw_folder(spark, data_dir), root, BRONZE).collect()
+    ingest.ingest_raw_folder(spark, raw_folder(spark, data_dir), root, BRONZE)
     return catalog.table_inventory(spark, BRONZE)
 
 

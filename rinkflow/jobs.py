@@ -223,15 +223,6 @@ def read_model_job(spark, data_dir):
     return catalog.read_model(spark, "my_first_dbt_model")
 
 
-def model_build_order_job(spark, data_dir):
-    root = new_work_dir(spark, "warehouse")
-    register_bronze_sources(spark, data_dir, root)
-    project = models.starter_project(BRONZE)
-    loaded = {t.name for t in spark.catalog.listTables(BRONZE)}
-    project.sources = [s for s in project.sources if s.name in loaded]
-    return models.build_levels(spark, project)
-
-
 # ---------------------------------------------------------------- hockey analytics
 
 def skater_season_totals_job(spark, data_dir):
@@ -254,6 +245,10 @@ def team_record_consistency_job(spark, data_dir):
     return hockey.team_record_consistency(read_table(spark, data_dir, "teams"))
 
 
+def season_standings_job(spark, data_dir):
+    return hockey.season_standings(read_table(spark, data_dir, "teams"))
+
+
 def franchise_lineage_job(spark, data_dir):
     return hockey.franchise_lineage(read_table(spark, data_dir, "teams"))
 
@@ -393,9 +388,3 @@ results AS (
   UNION ALL SELECT 'my_second_dbt_model', 'id', 'not_null', (SELECT count_if(id IS NULL) FROM second_model)::BIGINT)
 SELECT *, failures = 0 AS passed FROM results
 """
-
-MODEL_BUILD_ORDER_SQL = """
-SELECT * FROM (VALUES ('bronze.goalies', 'source', 0), ('bronze.skaters', 'source', 0),
-                      ('bronze.teams', 'source', 0), ('my_first_dbt_model', 'model', 1),
-                      ('my_second_dbt_model', 'model', 2)) AS t(node, node_type, level)
-"""

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from rinkflow.functions.values import (NULL_TOKENS, decided_type, null_if_token, type_votes,
                                        typed_text)
-from rinkflow.operators.joins import bounded_small_side
+from rinkflow.session import stored
 from rinkflow.sources.csv_records import (BOM, LINES_PER_BUCKET, assemble_records, assign_records,
                                           normalize_header, split_fields)
 
-TOO_MANY_FIELDS, INVALID_UTF8 = "too_many_fields", "invalid_utf8"
+TOO_MANY_FIELDS, INVALID_UTF8, UNCLOSED_QUOTE = "too_many_fields", "invalid_utf8", "unclosed_quote"
 
 
 def file_encoding_audit(lines: DataFrame) -> DataFrame:
@@ -74,13 +74,16 @@ class CsvParse:
         """Records that make their file unreadable, one row per record and reason."""
         heads = headers if headers is not None else self.headers()
         r = self.records.join(heads.select("file_id", "n_cols"), "file_id")
-        too_many = r.where((F.col("record_no") >= 1) & (F.col("n_fields") > F.col("n_cols"))).select(
+        too_many = r.where((F.col("record_no") >= 1) & F.col("closed") & (F.col("n_fields") > F.col("n_cols"))).select(
             "file_id", "record_no", "first_line_no", F.lit(TOO_MANY_FIELDS).alias("reason"),
             F.col("n_fields").cast("int").alias("n_fields"))
         invalid = self.records.where(~F.col("valid_utf8")).select(
             "file_id", "record_no", "first_line_no", F.lit(INVALID_UTF8).alias("reason"),
             F.lit(None).cast("int").alias("n_fields"))
-        return too_many.unionByName(invalid)
+        unclosed = self.records.where(~F.col("closed")).select(
+            "file_id", "record_no", "first_line_no", F.lit(UNCLOSED_QUOTE).alias("reason"),
+            F.lit(None).cast("int").alias("n_fields"))
+        return too_many.unionByName(invalid).unionByName(unclosed)
 
 
 def header_rows(headers: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def cells(records: DataFrame, headers: DataFrame) -> DataFrame:
     raw is the field as read (null when the record is short), value the field
     after null spellings became null; token and padded tell why a cell is null.
     """
-    heads = bounded_small_side(headers.select("file_id", "names", "n_cols"))
+    heads = headers.select("file_id", "names", "n_cols")
     data = records.where(F.col("record_no") >= 1).join(heads, "file_id")
     slots = F.transform(F.sequence(F.lit(0), F.col("n_cols") - 1), lambda i: F.struct(
         i.alias("col_index"), F.col("names")[i].alias("column_name"),
@@ -133,7 +136,7 @@ def column_types(cell_rows: DataFrame, headers: DataFrame) -> DataFrame:
 
 def typed_cells(cell_rows: DataFrame, types: DataFrame) -> DataFrame:
     """Cells with their column's type and the typed value written as text."""
-    t = bounded_small_side(types.select("file_id", "col_index", "column_type"))
+    t = types.select("file_id", "col_index", "column_type")
     return cell_rows.join(t, ["file_id", "col_index"]).select(
         "file_id", "record_no", "col_index", "column_name", "column_type",
         typed_text(F.col("value"), F.col("column_type")).alias("value"))
@@ -142,7 +145,7 @@ def typed_cells(cell_rows: DataFrame, types: DataFrame) -> DataFrame:
 def record_values(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Data records as arrays of header width: the fields with null spellings
     made null and short records padded. Types are applied when written."""
-    widths = bounded_small_side(headers.select("file_id", "n_cols"))
+    widths = headers.select("file_id", "n_cols")
     data = records.where(F.col("record_no") >= 1).join(widths, "file_id")
     values = F.transform(F.sequence(F.lit(0), F.col("n_cols") - 1),
                          lambda i: null_if_token(F.try_element_at(F.col("fields"), i + 1)))
@@ -172,13 +175,12 @@ def header_only(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> D
     b = int(lines_per_bucket)
     bucket = F.expr(f"line_no div {b}")
     spans = lines.groupBy("file_id").agg(F.min(bucket).alias("first_bucket"), F.max(bucket).alias("last_bucket"))
-    spans = bounded_small_side(spans)
     head_lines = lines.join(spans, "file_id").where(bucket == F.col("first_bucket")).drop("first_bucket", "last_bucket")
     parsed = CsvParse(head_lines)
     seen = parsed.records.groupBy("file_id").agg(F.max("record_no").alias("last_record"))
     exact = seen.join(spans, "file_id").where(
         (F.col("last_record") >= 1) | (F.col("first_bucket") == F.col("last_bucket"))).select("file_id")
-    exact = bounded_small_side(exact)
+    exact = stored(exact, "header-files")
     quick = parsed.headers().join(exact, "file_id", "left_semi")
     rest = lines.join(exact, "file_id", "left_anti")
     return quick.unionByName(CsvParse(rest).headers())

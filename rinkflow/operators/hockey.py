@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkflow.session import reliable_checkpoint
+from rinkflow.session import stored
 
 
 def _code(c: Column) -> Column:
@@ -140,7 +140,19 @@ def player_name_variants(skaters: DataFrame, goalies: DataFrame) -> DataFrame:
         .where(F.col("raw_variants") > 1))
 
 
-def franchise_lineage(teams: DataFrame, max_rounds: int = 64) -> DataFrame:
+def season_standings(teams: DataFrame) -> DataFrame:
+    """Teams ranked within their season and division by points, wins and goal difference.
+
+    Repeated rows count once. Teams equal in all three share a rank.
+    """
+    order = Window.partitionBy("season", "division").orderBy(
+        F.desc("points"), F.desc("wins"), F.desc("goal_difference"))
+    return (teams.distinct().withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+            .select("team_season_id", "season", "division", "abbrev", "points", "wins", "goal_difference",
+                    F.rank().over(order).alias("division_rank")))
+
+
+def franchise_lineage(teams: DataFrame) -> DataFrame:
     """The code each team code's franchise ends under, following relocations.
 
     Codes are trimmed and upper-cased. An edge runs from a row's code to its
@@ -166,11 +178,8 @@ def franchise_lineage(teams: DataFrame, max_rounds: int = 64) -> DataFrame:
         (F.col("n_succ") > 1).alias("bad")))
     state = state.select("code", F.when(F.col("done"), F.col("code")).otherwise(F.col("ptr")).alias("ptr"),
                          "hops", "done", F.coalesce(F.col("bad"), F.lit(False)).alias("bad"))
-    state = reliable_checkpoint(state)
-    for _ in range(max_rounds):
-        pending = state.where(~F.col("done") & ~F.col("bad")).limit(1).count()
-        if pending == 0:
-            break
+    state = stored(state, "relocations")
+    while not state.where(~F.col("done") & ~F.col("bad")).isEmpty():
         t = state.select(F.col("code").alias("t_code"), F.col("ptr").alias("t_ptr"),
                          F.col("hops").alias("t_hops"), F.col("done").alias("t_done"),
                          F.col("bad").alias("t_bad"))
@@ -183,7 +192,7 @@ def franchise_lineage(teams: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(active, new_hops).otherwise(F.col("hops")).alias("hops"),
             F.when(active, F.col("t_done") & ~F.col("t_bad")).otherwise(F.col("done")).alias("done"),
             F.when(active, F.col("t_bad") | (new_hops > n_nodes)).otherwise(F.col("bad")).alias("bad"))
-        state = reliable_checkpoint(state)
+        state = stored(state, "relocations")
     return state.select(
         "code",
         F.when(F.col("done") & ~F.col("bad"), F.col("ptr")).alias("final_code"),
@@ -374,6 +383,14 @@ SELECT upper(trim(abbrev)) AS code, season, goals_for, goals_against, goals_for
 FROM (SELECT DISTINCT * FROM teams WHERE abbrev IS NOT NULL)
 """
 
+SEASON_STANDINGS_SQL = """
+WITH t AS (SELECT DISTINCT *, goals_for - goals_against AS goal_difference FROM teams)
+SELECT team_season_id, season, division, abbrev, points, wins, goal_difference,
+       (1 + (SELECT count(*) FROM t o WHERE o.season = t.season AND o.division IS NOT DISTINCT FROM t.division
+             AND (o.points, o.wins, o.goal_difference) > (t.points, t.wins, t.goal_difference)))::INT AS division_rank
+FROM t
+"""
+
 PULLED_GOALIE_GAMES_SQL = """
 SELECT game_id, team, count(*)::BIGINT AS goalies
 FROM (SELECT DISTINCT game_id, upper(trim(team)) AS team, player_id FROM goalies WHERE player_id IS NOT NULL)

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-STAGING_MARK = "__staging_"
+STAGING_MARK, REPLACED_MARK = "__staging_", "__replaced_"
 
 
 def quote_ident(name: str) -> str:
@@ -54,15 +54,6 @@ def drop_object(spark: SparkSession, schema: str | None, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {qualified(schema, name)}")
 
 
-def clear_schema(spark: SparkSession, schema: str) -> None:
-    """Remove every catalog entry of ``schema``, leaving data folders alone."""
-    if not spark.catalog.databaseExists(schema):
-        return
-    for t in spark.catalog.listTables(schema):
-        if not t.isTemporary:
-            drop_object(spark, schema, t.name)
-
-
 def write_version(df: DataFrame, table_root: str) -> str:
     """Write ``df`` as Snappy Parquet into a new version folder of a table."""
     path = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex[:16]}"
@@ -76,8 +67,9 @@ def swap_in(spark: SparkSession, schema: str, name: str, path: str, table_schema
     When a table of that name already has the same columns, its location is
     moved in one catalog operation, so readers see the old rows or the new
     ones and never a missing table. Otherwise the folder is registered under
-    a staging name first, and the old object is dropped and the staged one
-    renamed only after that succeeded.
+    a staging name first. Then the old object is renamed aside, the staged one
+    takes its name, and the old one is dropped. ``finish_swaps`` puts right what
+    a stop between these steps leaves.
     """
     if table_schema is None:
         table_schema = spark.read.parquet(path).schema
@@ -86,20 +78,33 @@ def swap_in(spark: SparkSession, schema: str, name: str, path: str, table_schema
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {full}")
         return
-    staging = f"{name}{STAGING_MARK}{uuid.uuid4().hex[:8]}"
+    token = uuid.uuid4().hex[:8]
+    staging, replaced = f"{name}{STAGING_MARK}{token}", f"{name}{REPLACED_MARK}{token}"
     spark.catalog.createTable(f"{quote_ident(schema)}.{quote_ident(staging)}", path=path, source="parquet",
                               schema=table_schema)
-    drop_object(spark, schema, name)
-    spark.sql(f"ALTER TABLE {qualified(schema, staging)} RENAME TO {full}")
+    rename_object(spark, schema, name, replaced)
+    rename_object(spark, schema, staging, name)
+    drop_object(spark, schema, replaced)
 
 
-def drop_leftover_staging(spark: SparkSession, schema: str) -> None:
-    """Remove staging entries an interrupted swap left behind."""
+def rename_object(spark: SparkSession, schema: str, old: str, new: str) -> None:
+    """Rename a table or view; nothing happens if there is none."""
+    kind = object_kind(spark, schema, old)
+    if kind:
+        spark.sql(f"ALTER {kind} {qualified(schema, old)} RENAME TO {qualified(schema, new)}")
+
+
+def finish_swaps(spark: SparkSession, schema: str) -> None:
+    """Give tables that a stopped swap left aside their names back, then drop its other leftovers."""
     if not spark.catalog.databaseExists(schema):
         return
-    for t in spark.catalog.listTables(schema):
-        if STAGING_MARK in t.name and not t.isTemporary:
-            drop_object(spark, schema, t.name)
+    names = {t.name for t in spark.catalog.listTables(schema) if not t.isTemporary}
+    for entry in sorted(names):
+        name = entry.split(REPLACED_MARK)[0]
+        if name != entry and name not in names:
+            rename_object(spark, schema, entry, name)
+        elif name != entry or STAGING_MARK in entry:
+            drop_object(spark, schema, entry)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, schema: str, name: str, root: str,
@@ -145,6 +150,12 @@ def read_model(spark: SparkSession, name: str, schema: str | None = None) -> Dat
     return spark.table(qualified(schema or spark.catalog.currentDatabase(), name))
 
 
+def table_names(spark: SparkSession, schema: str) -> DataFrame:
+    """Names of the tables and views in ``schema``, temporary views excluded."""
+    return spark.createDataFrame([(t.name,) for t in spark.catalog.listTables(schema) if not t.isTemporary],
+                                 "table_name string")
+
+
 def table_inventory(spark: SparkSession, schema: str) -> DataFrame:
     """Row counts of every table and view in ``schema``, temporary views excluded."""
     from functools import reduce

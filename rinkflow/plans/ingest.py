@@ -20,17 +20,18 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinkflow.functions.names import dataset_name, safe_table_name
+from rinkflow.functions.names import dataset_name, file_name, safe_table_name
 from rinkflow.functions.values import BIGINT, BOOLEAN, DOUBLE, TIMESTAMP, as_double
 from rinkflow.operators import csv_audit
-from rinkflow.operators.joins import bounded_small_side
 from rinkflow.plans import catalog
-from rinkflow.session import reliable_checkpoint
+from rinkflow.session import stored
+from rinkflow.sources import files as loose_files
 from rinkflow.sources import landing as landing_src
 from rinkflow.sources import workbooks as wb
 
@@ -51,6 +52,11 @@ class RawFolder:
     workbooks: DataFrame
     raw_dir: str = landing_src.RAW_DIR
 
+    @classmethod
+    def from_path(cls, spark: SparkSession, path: str) -> RawFolder:
+        """A real folder of CSV files and workbooks."""
+        return cls(*loose_files.read_folder(spark, path), raw_dir=path)
+
 
 class FolderScan:
     """Files of the folder with their parsed CSV records and workbook cells.
@@ -75,8 +81,9 @@ class FolderScan:
             csv_ids = self.files.where(F.col("kind") == "csv").select("file_id")
             parse = csv_audit.CsvParse(self.folder.lines.join(csv_ids, "file_id", "left_semi"))
             if self.store:
-                parse.records = reliable_checkpoint(parse.records.select(
-                    "file_id", "record_no", "first_line_no", "n_lines", "valid_utf8", "fields", "n_fields"))
+                parse.records = stored(parse.records.select(
+                    "file_id", "record_no", "first_line_no", "n_lines", "closed", "valid_utf8", "fields", "n_fields"),
+                    "records")
             self._csv = parse
         return self._csv
 
@@ -91,15 +98,12 @@ class FolderScan:
                 "file_id", F.lit(None).cast("int").alias("sheet_index"), F.lit(None).cast("string").alias("sheet_name"),
                 F.lit(None).cast("bigint").alias("row_no"), F.lit(None).cast("int").alias("col_no"),
                 F.lit(wb.ERROR_FILE).alias("cell_type"), F.lit(None).cast("string").alias("value"))
-            self._cache["cells"] = self._stored(decoded.unionByName(missing))
+            self._keep("cells", decoded.unionByName(missing))
         return self._cache["cells"]
 
-    def _stored(self, df: DataFrame) -> DataFrame:
-        return reliable_checkpoint(df) if self.store else df
-
     def _keep(self, key: str, df: DataFrame) -> DataFrame:
         if key not in self._cache:
-            self._cache[key] = reliable_checkpoint(df) if self.store else df
+            self._cache[key] = stored(df, key.replace("_", "-")) if self.store else df
         return self._cache[key]
 
     # ---------------------------------------------------------- CSV facts
@@ -236,7 +240,7 @@ def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
     types = scan.csv_types().join(ok_csv.select("file_id"), "file_id", "left_semi")
     csv_rows = csv_audit.record_values(scan.csv.records.join(ok_csv.select("file_id"), "file_id", "left_semi"),
                                        heads)
-    csv_rows = csv_rows.join(bounded_small_side(ok_csv), "file_id") \
+    csv_rows = csv_rows.join(ok_csv, "file_id") \
         .select("table_name", "dataset", "file_id", F.lit(None).cast("int").alias("sheet_index"),
                 "record_no", "values")
     csv_meta = heads.join(types.groupBy("file_id").agg(
@@ -270,6 +274,14 @@ def dataset_rows(scan: FolderScan, plan: DataFrame, ok_status: str = LOADED):
     return csv_rows.unionByName(xl_rows), csv_meta.unionByName(xl_meta)
 
 
+def column_types(meta: DataFrame) -> DataFrame:
+    """One row per dataset and column with the Spark type it is written with."""
+    column = F.posexplode(F.arrays_zip(F.col("names").alias("name"), F.col("types").alias("type")))
+    written = F.when(F.col("col.type") == TIMESTAMP, SPARK_TYPES[TIMESTAMP]).otherwise(F.col("col.type"))
+    return meta.select("dataset", column).select("dataset", F.col("pos").alias("col_index"),
+                                                 F.col("col.name").alias("column_name"), written.alias("column_type"))
+
+
 def canonical_value(v, t):
     """A value as compared for duplicates: typed, NaN as null, -0.0 as 0.0."""
     d = as_double(v)
@@ -289,7 +301,7 @@ def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
     counts as missing and equals null. One grouping on (dataset, row) whose
     map side already merges repeated rows.
     """
-    m = bounded_small_side(meta.select("table_name", "types"))
+    m = meta.select("table_name", "types")
     norm = rows.join(m, "table_name").select(
         "dataset", F.transform(F.arrays_zip(F.col("values").alias("v"), F.col("types").alias("t")),
                                lambda z: canonical_value(z["v"], z["t"])).alias("vals"))
@@ -304,6 +316,9 @@ def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
         "dataset", "n_rows", "n_cols", "null_cells", "duplicate_rows")
 
 
+PROFILE_SCHEMA = ("run string, dataset string, n_rows bigint, n_cols bigint, null_cells bigint, "
+                  "duplicate_rows bigint")
+
 SPARK_TYPES = {BIGINT: "bigint", DOUBLE: "double", BOOLEAN: "boolean", TIMESTAMP: "timestamp_ntz"}
 
 
@@ -327,13 +342,12 @@ class LoadResult:
     reason: str | None = None
 
 
-def stage_rows(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write every dataset's rows once, partitioned by table name, and read them back.
+def stage_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write every dataset's rows once to ``path``, partitioned by table name, and read them back.
 
     Profiles and the per-dataset writes then read the stored rows instead of
     parsing the folder again; each dataset reads only its own partition.
     """
-    path = f"{out_dir.rstrip('/')}/_staged/run-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").partitionBy("table_name").parquet(path)
     # the schema keeps table names text ('007' is not 7) and holds for a folder without any row
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -349,14 +363,15 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
     number of layouts rather than the number of files; each dataset's folder
     is one partition of that write. Written counts are read back per dataset
     in one aggregation per layout. A dataset whose written count differs
-    from its profile is not registered. ``stop_after`` interrupts the run
-    after that many layouts, as a crash would.
+    from its profile is not registered. Without ``register`` each dataset moves to
+    ``<out_dir>/<dataset>.parquet``; what was there before moves below ``_replaced``.
+    ``stop_after`` interrupts the run after that many layouts, as a crash would.
     """
     plan = (meta.join(profiles.select("dataset", "n_rows"), "dataset")
             .select("table_name", "dataset", "names", "types", "n_rows").collect())
     if register and schema:
         catalog.ensure_schema(spark, schema)
-        catalog.drop_leftover_staging(spark, schema)
+        catalog.finish_swaps(spark, schema)
     items = sorted(plan, key=lambda r: r["table_name"])
     keys = {r["table_name"]: f"d{i:08d}" for i, r in enumerate(items)}
     layouts: dict[tuple, list] = {}
@@ -385,6 +400,12 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
             ok = written == m["n_rows"]
             if ok and register and schema:
                 catalog.swap_in(spark, schema, m["table_name"], path, data_schema)
+            elif ok:
+                name = f"{m['dataset']}.parquet"
+                target = f"{out_dir.rstrip('/')}/{name}"
+                loose_files.move_folder(spark, path, target,
+                                        f"{out_dir.rstrip('/')}/_replaced/{uuid.uuid4().hex[:16]}/{name}")
+                path = target
             results.append(LoadResult(m["table_name"], written, m["n_rows"], ok, path,
                                       None if ok else COUNT_MISMATCH))
         return results
@@ -410,15 +431,43 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
 
 def load_plan(spark: SparkSession, scan: FolderScan, plan: DataFrame, out_dir: str,
               schema: str | None, register: bool, ok_status: str,
-              stop_after: int | None = None) -> DataFrame:
-    """Stage, profile, write and (optionally) register the datasets of a plan."""
+              stop_after: int | None = None, run: str | None = None) -> DataFrame:
+    """Stage, profile, write and (optionally) register the datasets of a plan.
+
+    The profiles of the datasets that were written are added to those of earlier runs,
+    under the name ``run`` or, without one, the time.
+    """
+    out_dir = out_dir.rstrip("/")
     rows, meta = dataset_rows(scan, plan, ok_status)
-    meta = reliable_checkpoint(meta)
-    staged = stage_rows(rows, out_dir)
-    profiles = reliable_checkpoint(profile_rows(staged, meta))
+    meta = stored(meta, "datasets")
+    run = run or datetime.now(timezone.utc).isoformat()
+    staging = f"{out_dir}/_staged/run-{uuid.uuid4().hex[:12]}"
+    staged = stage_rows(rows, staging)
+    profiles = stored(profile_rows(staged, meta), "profiles")
     results = write_datasets(spark, staged, meta, profiles, out_dir, schema, register,
                              stop_after=stop_after)
-    return apply_load_results(spark, plan, results, ok_status)
+    out = apply_load_results(spark, plan, results, ok_status)
+    profiles.join(out.where(F.col("status") == ok_status).select("dataset"), "dataset", "left_semi") \
+        .select(F.lit(run).alias("run"), "*").write.mode("append").parquet(f"{out_dir}/_profiles")
+    loose_files.remove_own_folder(spark, staging)
+    return out
+
+
+def saved_profiles(spark: SparkSession, root: str, schema: str = "bronze") -> DataFrame:
+    """Profiles of every run that loaded ``schema`` from ``root``."""
+    return spark.read.schema(PROFILE_SCHEMA).parquet(f"{root.rstrip('/')}/{schema}/_profiles")
+
+
+def compare_runs(profiles: DataFrame, old_run: str, new_run: str) -> DataFrame:
+    """Rows, missing cells and duplicate rows of every dataset in two runs; null where a run lacks it."""
+    def figures(run: str, prefix: str) -> DataFrame:
+        return profiles.where(F.col("run") == run).select(
+            "dataset", F.col("n_rows").alias(f"{prefix}_rows"), F.col("null_cells").alias(f"{prefix}_null_cells"),
+            F.col("duplicate_rows").alias(f"{prefix}_duplicate_rows"))
+
+    return figures(old_run, "old").join(figures(new_run, "new"), "dataset", "full").select(
+        "dataset", "old_rows", "new_rows", "old_null_cells", "new_null_cells",
+        "old_duplicate_rows", "new_duplicate_rows")
 
 
 def apply_load_results(spark: SparkSession, plan: DataFrame, results: list[LoadResult],
@@ -438,7 +487,8 @@ def apply_load_results(spark: SparkSession, plan: DataFrame, results: list[LoadR
 
 
 def ingest_raw_folder(spark: SparkSession, folder: RawFolder, root: str, schema: str = "bronze",
-                      scan: FolderScan | None = None, stop_after: int | None = None) -> DataFrame:
+                      scan: FolderScan | None = None, stop_after: int | None = None,
+                      run: str | None = None) -> DataFrame:
     """Convert every file of the folder, load each dataset as ``schema.<table_name>``.
 
     Returns one outcome row per file, or per sheet of a readable workbook.
@@ -446,12 +496,12 @@ def ingest_raw_folder(spark: SparkSession, folder: RawFolder, root: str, schema:
     """
     scan = scan or FolderScan(folder)
     plan = scan.plan("table_name", LOADED)
-    return load_plan(spark, scan, plan, f"{root.rstrip('/')}/{schema}", schema, True, LOADED, stop_after)
+    return load_plan(spark, scan, plan, f"{root.rstrip('/')}/{schema}", schema, True, LOADED, stop_after, run)
 
 
 def convert_raw_files(spark: SparkSession, folder: RawFolder, out_dir: str,
                       scan: FolderScan | None = None) -> DataFrame:
-    """Convert each raw file to Parquet datasets without registering tables.
+    """Convert each raw file to Parquet datasets ``<out_dir>/<dataset>.parquet`` without registering tables.
 
     Collisions are decided on the dataset name; accepted rows are 'converted'.
     """
@@ -462,6 +512,41 @@ def convert_raw_files(spark: SparkSession, folder: RawFolder, out_dir: str,
     return out.select("file_id", "file_name", "sheet_name", "dataset", "status", "reason", "n_rows")
 
 
+def ingest_directory(spark: SparkSession, path: str, root: str, schema: str = "bronze") -> DataFrame:
+    """Ingest the files of a real folder; outcomes as ``ingest_raw_folder``, without file ids."""
+    return ingest_raw_folder(spark, RawFolder.from_path(spark, path), root, schema).drop("file_id")
+
+
+def load_parquet_directory(spark: SparkSession, path: str, root: str, schema: str = "bronze",
+                           parallelism: int = 8) -> DataFrame:
+    """Load every ``<dataset>.parquet`` in a folder as table ``schema.<table_name>``.
+
+    Of datasets with the same table name the first is loaded. One that can't be
+    read or written fails alone. Returns one row per dataset.
+    """
+    names = [(n.removesuffix(".parquet"),) for n in loose_files.dataset_folders(spark, path)]
+    order = Window.partitionBy("table_name").orderBy("dataset")
+    found = (spark.createDataFrame(names, "dataset string").withColumn("table_name", safe_table_name(F.col("dataset")))
+             .withColumn("place", F.row_number().over(order)).collect())
+    catalog.ensure_schema(spark, schema)
+    catalog.finish_swaps(spark, schema)
+
+    def load(row):
+        if row["place"] > 1:
+            return row["dataset"], row["table_name"], FAILED, NAME_COLLISION, None, None
+        try:
+            source = spark.read.parquet(loose_files.exact_path(f"{path.rstrip('/')}/{row['dataset']}.parquet"))
+            table = catalog.replace_table(spark, source, schema, row["table_name"], root)
+            return row["dataset"], row["table_name"], LOADED, None, table.count(), len(table.columns)
+        except Exception:
+            return row["dataset"], row["table_name"], FAILED, WRITE_FAILED, None, None
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(load, found))
+    return spark.createDataFrame(rows, "dataset string, table_name string, status string, reason string, "
+                                       "n_rows bigint, n_cols bigint")
+
+
 def ingest_summary(outcome_rows: DataFrame) -> DataFrame:
     """Loaded datasets, failures (file-level ones once) and distinct files."""
     return outcome_rows.agg(
@@ -493,26 +578,24 @@ QUARANTINE_REASONS = (MALFORMED, UNREADABLE, HIDDEN_NAME)
 
 
 def quarantine_failed_files(scan: FolderScan, out_dir: str) -> DataFrame:
-    """Copy the bytes of every file that failed as malformed, unreadable or
-    hidden into a quarantine dataset, and list each with its reason.
+    """Copy every file that failed as malformed, unreadable or hidden to
+    ``<out_dir>/<file_id>_<file name>``, and list each with its reason.
 
-    CSV bytes are rebuilt from the file's lines joined by LF; workbook bytes
-    are copied as stored. The copy is a Parquet dataset keyed by file_id.
+    CSV files are rebuilt from their lines joined by LF; workbooks are copied as
+    stored. A listed file without stored bytes has no copy.
     """
     plan = scan.plan()
     failed = (plan.where((F.col("status") == FAILED) & F.col("reason").isin(*QUARANTINE_REASONS))
               .select("file_id", "reason").distinct())
-    listed = failed.join(scan.files.select("file_id", "path", "size_bytes", "kind"), "file_id")
-    csv_ids = listed.where(F.col("kind") == "csv").select("file_id")
-    lines = scan.folder.lines.join(csv_ids, "file_id", "left_semi")
-    csv_bytes = lines.groupBy("file_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
-                                 lambda x: x["line"].cast("string")), "\n").cast("binary").alias("content"))
-    xl_bytes = scan.folder.workbooks.join(listed.where(F.col("kind") == "excel").select("file_id"),
-                                          "file_id", "left_semi").select("file_id", "content")
-    copies = listed.join(csv_bytes.unionByName(xl_bytes), "file_id", "left")
-    copies.select("file_id", "path", "reason", "content").write.mode("errorifexists") \
-        .option("compression", "snappy").parquet(f"{out_dir.rstrip('/')}/files")
+    listed = stored(failed.join(scan.files.select("file_id", "path", "size_bytes", "kind"), "file_id"), "quarantined")
+    names = listed.select("file_id", F.concat_ws("_", "file_id", file_name("path")).alias("name"))
+    lines = scan.folder.lines.join(names, "file_id")
+    first = lines.groupBy("file_id").agg(F.min("line_no").alias("first_line"))
+    csv = lines.join(first, "file_id").select("name", F.col("line_no").alias("piece_no"), F.when(
+        F.col("line_no") == F.col("first_line"), F.col("line"))
+        .otherwise(F.concat(F.lit(bytearray(b"\n")), "line")).alias("content"))
+    books = scan.folder.workbooks.join(names, "file_id").select("name", F.lit(0).cast("bigint").alias("piece_no"), "content")
+    loose_files.write_files(csv.unionByName(books), out_dir)
     bad = scan.bad_records().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_bad"))
     return listed.join(bad, "file_id", "left").select(
         "file_id", "path", "reason", "size_bytes",
@@ -520,15 +603,33 @@ def quarantine_failed_files(scan: FolderScan, out_dir: str) -> DataFrame:
         .cast("bigint").alias("n_bad_records"))
 
 
+def _possible_rivals(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen files and all that could form a table name of theirs.
+
+    A table name starts with its file's stem, so the stem of one of two rivals
+    starts with that of the other.
+    """
+    def stems(df: DataFrame) -> DataFrame:
+        return df.select("file_id", safe_table_name(F.col("stem")).alias("stem"))
+
+    def prefixes(df: DataFrame) -> DataFrame:
+        return stems(df).select("file_id", F.explode(F.transform(
+            F.sequence(F.lit(1), F.length("stem")), lambda n: F.col("stem").substr(F.lit(1), n))).alias("stem"))
+
+    shorter = stems(files).join(prefixes(chosen).select("stem").distinct(), "stem", "left_semi")
+    longer = prefixes(files).join(stems(chosen).select("stem").distinct(), "stem", "left_semi")
+    return files.join(shorter.select("file_id").union(longer.select("file_id")), "file_id", "left_semi")
+
+
 def ingest_since(spark: SparkSession, folder: RawFolder, root: str, cutoff, schema: str = "bronze") -> DataFrame:
     """Incremental run: load only current deliveries listed after ``cutoff``.
 
     Decisions and name collisions are those of a full run over the whole
-    folder; only the datasets of the new deliveries are written and swapped,
-    other tables stay as they are.
+    folder, but only the new deliveries and files that could compete with them
+    for a table name are parsed. Other tables stay as they are.
     """
-    scan = FolderScan(folder)
-    recent = scan.files.where(F.col("listed_at") > F.lit(cutoff)).select("file_id")
-    plan = scan.plan("table_name", LOADED)
-    new_plan = plan.join(recent, "file_id", "left_semi")
-    return load_plan(spark, scan, new_plan, f"{root.rstrip('/')}/{schema}", schema, True, LOADED)
+    files = landing_src.folder_with_flags(folder.landing, folder.raw_dir)
+    recent = files.where(F.col("listed_at") > F.lit(cutoff))
+    scan = FolderScan(folder, stored(_possible_rivals(files, recent), "rivals"))
+    plan = scan.plan("table_name", LOADED).join(recent.select("file_id"), "file_id", "left_semi")
+    return load_plan(spark, scan, plan, f"{root.rstrip('/')}/{schema}", schema, True, LOADED)

@@ -1,14 +1,14 @@
 """SQL models over bronze sources: build order, materialization and checks.
 
 A model is a named SELECT with its references; it is stored as a table or a
-view. Models are built level by level, a model's level being one more than
-the deepest thing it refers to, so every model is built after its inputs.
+view. Every model is built after the models it refers to.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +27,14 @@ class Model:
     materialized: str | None = None   # None: the project default
 
 
-@dataclass(frozen=True)
-class Source:
-    schema: str
-    name: str
-
-    @property
-    def node(self) -> str:
-        return f"{self.schema}.{self.name}"
-
-
 @dataclass
 class Project:
     models: list[Model]
-    sources: list[Source] = field(default_factory=list)
     default_materialization: str = VIEW
 
 
 def starter_project(source_schema: str = "bronze") -> Project:
-    """The two starter models and the three declared bronze sources.
+    """The two starter models.
 
     The first model holds every team-season id plus one null row (a union
     that keeps duplicates); the second keeps the rows of the first whose id
@@ -53,20 +42,14 @@ def starter_project(source_schema: str = "bronze") -> Project:
     """
     first = Model(
         "my_first_dbt_model",
-        f"""WITH source_data AS (
-                SELECT team_season_id AS id FROM `{source_schema}`.`teams`
-                UNION ALL
-                SELECT CAST(NULL AS BIGINT) AS id
-            )
-            SELECT * FROM source_data""",
+        f"SELECT team_season_id AS id FROM `{source_schema}`.`teams` UNION ALL SELECT CAST(NULL AS BIGINT)",
         refs=(f"{source_schema}.teams",), materialized=TABLE)
     second = Model(
         "my_second_dbt_model",
         f"""SELECT * FROM my_first_dbt_model
             WHERE id = (SELECT min(team_season_id) FROM `{source_schema}`.`teams`)""",
         refs=("my_first_dbt_model",))
-    sources = [Source(source_schema, n) for n in ("goalies", "skaters", "teams")]
-    return Project([first, second], sources, VIEW)
+    return Project([first, second], VIEW)
 
 
 def starter_checks() -> list[Check]:
@@ -74,34 +57,12 @@ def starter_checks() -> list[Check]:
             for c in (UNIQUE, NOT_NULL)]
 
 
-def build_levels(spark: SparkSession, project: Project) -> DataFrame:
-    """Build level of every source and model, computed as a Spark job.
-
-    Sources are level 0; a model is 0 without references, else 1 + the
-    highest level among its references. Levels are relaxed one join per
-    round until stable, at most one round per model.
-    """
-    nodes = [(s.node, "source") for s in project.sources] + [(m.name, "model") for m in project.models]
-    edges = [(m.name, r) for m in project.models for r in m.refs]
-    node_df = spark.createDataFrame(nodes, "node string, node_type string")
-    edge_df = spark.createDataFrame(edges, "node string, ref string")
-    levels = node_df.select("node", "node_type", F.lit(0).alias("level"))
-    for _ in range(len(project.models) + 1):
-        via = (edge_df.join(levels.select(F.col("node").alias("ref"), F.col("level").alias("ref_level")), "ref")
-               .groupBy("node").agg((F.max("ref_level") + 1).alias("via_level")))
-        updated = (levels.join(via, "node", "left")
-                   .select("node", "node_type",
-                           F.greatest(F.col("level"), F.coalesce(F.col("via_level"), F.lit(0))).alias("level")))
-        levels = updated
-    return levels.select("node", "node_type", F.col("level").cast("int"))
-
-
 def build_models(spark: SparkSession, project: Project, root: str, schema: str | None = None) -> DataFrame:
     """Build every model in dependency order; report model, kind and rows."""
-    level_rows = {r["node"]: r["level"] for r in build_levels(spark, project).collect()}
-    ordered = sorted(project.models, key=lambda m: (level_rows[m.name], m.name))
+    models = {m.name: m for m in project.models}
+    order = TopologicalSorter({m.name: sorted(set(m.refs) & set(models)) for m in project.models}).static_order()
     reports = []
-    for m in ordered:
+    for m in map(models.get, order):
         kind = m.materialized or project.default_materialization
         if kind == TABLE:
             df = materialize_table(spark, m.sql, m.name, root, schema)

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library should carry: adaptive execution
 # re-plans joins and partition counts from runtime sizes and splits skewed
@@ -25,8 +27,6 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
-    # Spark removes checkpoint files of datasets nobody references any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -48,9 +48,23 @@ def build_session(master: str | None = None, app_name: str = "rinkflow",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, which need not run where it is installed."""
+    package = Path(__file__).parent
+    archive = f"{package.name}.zip"
+    if any(f.endswith(f"/{archive}") for f in spark.sparkContext.listFiles):
+        return
+    path = Path(tempfile.mkdtemp(prefix="rinkflow-package-")) / archive
+    with zipfile.ZipFile(path, "w") as z:
+        for module in package.rglob("*.py"):
+            z.write(module, module.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(path))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
@@ -68,6 +82,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         configured = tempfile.mkdtemp(prefix="rinkflow-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -78,11 +94,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/rinkflow/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Cut lineage by writing to the shared checkpoint folder.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it from there.
 
-    Used where an expensive intermediate is read by several later steps; a
-    reliable checkpoint survives executor loss, unlike a local one.
+    Used where several later steps read an expensive intermediate. Each step then reads only
+    the columns it needs, the table's size in bytes decides whether a join broadcasts it,
+    and a lost executor costs its own tasks only.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,7 +21,9 @@ Instead the chain is a two-level prefix scan:
 3. that table is joined back on (file_id, bucket), which the lines are
    already partitioned by.
 
-Records spanning lines are then assembled by grouping only their own lines.
+Records spanning lines are then assembled by grouping only their own lines. A
+quote that is never closed would make the rest of its file one record, so of such a
+record only the first line is kept, and the record is marked as not closed.
 Everything runs as JVM expressions; no Python touches the bytes.
 """
 
@@ -100,8 +102,9 @@ def assign_records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -
 
     Output: file_id, line_no, body, has_cr, n_bytes, blank, skipped (a blank
     line outside quotes), record_no (0 for the header, data from 1),
-    starts (first line of its record), continues (its record goes on past
-    this line) and file_first (first line of the file).
+starts (first line of its record), continues (its record goes on past
+    this line), file_first (first line of the file) and closed (false for the
+    lines of a record whose quote is still open at the end of the file).
     """
     local = _with_entering(line_features(lines, lines_per_bucket), ["file_id", "bucket"], "line_no")
     upto = Window.partitionBy("file_id", "bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -120,9 +123,13 @@ def assign_records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -
     # a first line that holds only a byte-order mark is blank
     buckets = buckets.withColumn("marked", (F.col("first_bucket") & F.col("only_mark")).cast("long")) \
         .withColumn("chosen", _choose("enter0", "c0", "c1") - F.col("marked")) \
-        .withColumn("records_before", F.coalesce(F.sum("chosen").over(bprev), F.lit(0)))
+        .withColumn("records_before", F.coalesce(F.sum("chosen").over(bprev), F.lit(0))) \
+        .withColumn("leave", _choose("enter0", "exit0", "exit1"))
+    whole = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    buckets = buckets.withColumn("open_record", F.when(F.last("leave").over(whole) == 1,
+                                                       F.sum("chosen").over(whole) - 1))
     buckets = buckets.select("file_id", "bucket", F.col("enter0").alias("enter"), "first_bucket", "marked",
-                             "records_before")
+                             "records_before", "open_record")
 
     j = local.join(buckets, ["file_id", "bucket"]) \
         .withColumn("inside", _choose("enter", "enter0", "enter1") == 1) \
@@ -135,7 +142,7 @@ def assign_records(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -
         (ordinal - 1).alias("record_no"),
         (~F.col("blank") & ~F.col("inside")).alias("starts"),
         (F.when(F.col("inside"), F.col("exit1")).otherwise(F.col("exit0")) == 1).alias("continues"),
-        "file_first")
+        "file_first", (~F.col("open_record").eqNullSafe(ordinal - 1)).alias("closed"))
 
 
 def _strip_bom(body: Column, first: Column) -> Column:
@@ -144,7 +151,7 @@ def _strip_bom(body: Column, first: Column) -> Column:
 
 
 def assemble_records(assigned: DataFrame) -> DataFrame:
-    """One row per record: file_id, record_no, first_line_no, n_lines, text, valid_utf8.
+    """One row per record: file_id, record_no, first_line_no, n_lines, text, closed, valid_utf8.
 
     ``text`` holds the record's raw bytes as a string (lines joined by LF,
     BOM removed); ``valid_utf8`` tells whether they decode.
@@ -153,15 +160,18 @@ def assemble_records(assigned: DataFrame) -> DataFrame:
         "body", _strip_bom(F.col("body"), F.col("file_first")))
     single = kept.where(F.col("starts") & ~F.col("continues")).select(
         "file_id", "record_no", F.col("line_no").alias("first_line_no"),
-        F.lit(1).cast("long").alias("n_lines"), F.col("body").cast("string").alias("text"))
+        F.lit(1).cast("long").alias("n_lines"), F.col("body").cast("string").alias("text"),
+        F.lit(True).alias("closed"), F.is_valid_utf8(F.col("body").cast("string")).alias("valid_utf8"))
     spans = kept.where(~(F.col("starts") & ~F.col("continues")))
+    # collect_list leaves nulls out: of a record that never closes, all lines but the first
+    piece = F.when(F.col("closed") | F.col("starts"), F.struct("line_no", F.col("body").cast("string").alias("t")))
     multi = spans.groupBy("file_id", "record_no").agg(
         F.min("line_no").alias("first_line_no"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", F.col("body").cast("string").alias("t")))),
-                                 lambda s: s["t"]), "\n").alias("text"))
-    records = single.unionByName(multi)
-    return records.withColumn("valid_utf8", F.is_valid_utf8("text"))
+        F.array_join(F.transform(F.array_sort(F.collect_list(piece)), lambda s: s["t"]), "\n").alias("text"),
+        F.bool_and("closed").alias("closed"),
+        F.bool_and(F.is_valid_utf8(F.col("body").cast("string"))).alias("valid_utf8"))
+    return single.unionByName(multi)
 
 
 def split_fields(text: Column) -> Column:

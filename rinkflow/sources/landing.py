@@ -50,6 +50,12 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
         latest.select("path", F.col("latest.file_id").alias("file_id")), ["path", "file_id"], "left_semi")
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per path, the delivery with the smallest listed_at, ties by file_id."""
+    first = deliveries.groupBy("path").agg(F.min(F.struct("listed_at", "file_id")).getField("file_id").alias("file_id"))
+    return deliveries.join(first, ["path", "file_id"], "left_semi")
+
+
 def discover_files(landing: DataFrame, raw_dir: str = RAW_DIR) -> DataFrame:
     """The folder: the current delivery of each top-level supported file."""
     files = current_deliveries(folder_deliveries(landing, raw_dir))

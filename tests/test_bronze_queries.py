@@ -42,7 +42,7 @@ CASES = [
     (jobs.read_model_job, jobs.READ_MODEL_SQL, ["skaters", "goalies", "teams"]),
     (jobs.build_starter_models_job, jobs.BUILD_STARTER_MODELS_SQL, ["skaters", "goalies", "teams"]),
     (jobs.run_starter_checks_job, jobs.RUN_STARTER_CHECKS_SQL, ["skaters", "goalies", "teams"]),
-    (jobs.model_build_order_job, jobs.MODEL_BUILD_ORDER_SQL, ["skaters", "goalies", "teams"]),
+    (jobs.season_standings_job, hockey.SEASON_STANDINGS_SQL, ["teams"]),
     (jobs.sanitize_name_job, jobs.SANITIZE_NAME_SQL, ["teams"]),
     (jobs.skater_situation_splits_job, hockey.SKATER_SITUATION_SPLITS_SQL, ["skaters"]),
     (jobs.team_goal_differential_job, hockey.TEAM_GOAL_DIFFERENTIAL_SQL, ["teams"]),

@@ -97,6 +97,16 @@ def test_malformed_records(lines_df):
     assert bad == {(1, 3, "too_many_fields"): 5, (6, 1, "invalid_utf8"): None}
 
 
+@pytest.mark.parametrize("bucket", [1, 2, 1 << 16])
+def test_a_quote_left_open_keeps_only_its_first_line(spark, bucket):
+    lines = [b"a,b", b"1,2", b'3,"x', b"", b"4,\xff", b"5,6"]
+    df = spark.createDataFrame([(1, i, line) for i, line in enumerate(lines)], "file_id long, line_no long, line binary")
+    last = max(parse_lines(df, bucket).collect(), key=lambda r: r.record_no)
+    assert (last.record_no, last.text, last.n_lines, last.closed, last.valid_utf8) == (2, '3,"x', 4, False, False)
+    bad = {(r.record_no, r.first_line_no, r.reason) for r in csv_audit.CsvParse(df).bad_records().collect()}
+    assert bad == {(2, 2, "unclosed_quote"), (2, 2, "invalid_utf8")}
+
+
 def test_float_text_matches_repr(spark):
     values = [0.0, 1.0, 7.0, 1e16, 1.5e-5, 11396634.24, 0.0005, 123456789.0, 0.30000000000000004,
               1e22, -2.5e-7, 12.15, float("inf"), float("-inf"), 1.7976931348623157e308]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from datetime import datetime
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rinkflow import folder_jobs
 from rinkflow.plans import ingest
+from rinkflow.sources import files
 from tests.compare import as_bag
 
 
@@ -115,17 +117,19 @@ def test_quarantine_keeps_bytes_unchanged(spark, sf001):
 
     out = new_work_dir(spark, "quarantine-test")
     listed = ingest.quarantine_failed_files(ingest.FolderScan(folder_jobs.raw_folder(spark, sf001)), out).collect()
-    copies = {r.file_id: bytes(r.content) if r.content is not None else None
-              for r in spark.read.parquet(f"{out}/files").collect()}
-    assert set(copies) == {r.file_id for r in listed}
+    copies = {int(p.name.split("_")[0]): p for p in Path(out.removeprefix("file:")).iterdir()}
+    assert copies.keys() <= {r.file_id for r in listed}
+    assert all(copies[r.file_id].name == f"{r.file_id}_{r.path.split('/')[-1]}" for r in listed if r.file_id in copies)
     lines = pq.read_table(f"{sf001}/file_lines.parquet").to_pandas().sort_values(["file_id", "line_no"])
     books = {fid: bytes(c) for fid, c in pq.read_table(f"{sf001}/workbook_files.parquet").to_pandas()
              .itertuples(index=False)}
-    for fid, content in copies.items():
+    stored = set(books) | set(lines.file_id)
+    assert copies.keys() == {r.file_id for r in listed} & stored
+    for fid, copy in copies.items():
         expected = books.get(fid)
         if expected is None:
             expected = b"\n".join(lines[lines.file_id == fid].line)
-        assert content == expected, fid
+        assert copy.read_bytes() == expected, fid
 
 
 def test_cutoff_run_matches_full_run(spark, sf001, outcomes):
@@ -196,3 +200,47 @@ def _folder(spark, files: dict[str, list[bytes]]) -> ingest.RawFolder:
 def test_one_file_never_stops_a_run(spark, tmp_path, files, expected):
     got = ingest.ingest_raw_folder(spark, _folder(spark, files), str(tmp_path), schema="small_runs").collect()
     assert {row.file_name: (row.status, row.n_rows) for row in got} == expected
+
+
+def test_converted_datasets_lie_under_their_names(spark, tmp_path):
+    for value in (b"1", b"2.5"):
+        ingest.convert_raw_files(spark, _folder(spark, {"Shot log [a].csv": [b"x,y", value + b",z"]}), str(tmp_path))
+        path = files.exact_path(f"{tmp_path}/Shot log [a].parquet")
+        assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(float(value), "z")]
+    loaded = ingest.load_parquet_directory(spark, str(tmp_path), f"{tmp_path}/tables", "named_runs").collect()
+    assert [tuple(r) for r in loaded] == [("Shot log [a]", "shot_log__a_", "loaded", None, 1, 2)]
+    assert spark.table("named_runs.shot_log__a_").first().x == 2.5
+
+
+def test_profiles_of_all_runs_are_kept(spark, tmp_path):
+    first = _folder(spark, {"a.csv": [b"x,y", b"1,", b"1,"], "b.csv": [b"x", b"1"]})
+    second = _folder(spark, {"a.csv": [b"x,y", b"1,2"], "b.csv": [b"x", b"1,2"]})
+    for run, folder in (("one", first), ("two", second)):
+        ingest.ingest_raw_folder(spark, folder, str(tmp_path), "kept_runs", run=run)
+    got = ingest.compare_runs(ingest.saved_profiles(spark, str(tmp_path), "kept_runs"), "one", "two").collect()
+    assert sorted(map(tuple, got)) == [("a", 2, 1, 2, 0, 1, 0), ("b", 1, None, 0, None, 0, None)]
+
+
+def test_real_folder(spark, tmp_path):
+    folder = tmp_path / "raw [1]"
+    (folder / "archive").mkdir(parents=True)
+    contents = {"a b.csv": b"x,y\r\n1,2\r\n\r\n3,4", "\u00e9t\u00e9.csv": b"x\n" + b"7\n" * 5000, "none.csv": b"",
+                "_hidden.csv": b"x\n1\n", "bad.xlsx": b"no workbook", "notes.txt": b"x", "archive/c.csv": b"x\n1\n"}
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        _, lines, _ = files.read_folder(spark, str(folder))
+        texts = {}
+        for row in sorted(lines.collect()):
+            texts.setdefault(row.file_id, []).append(bytes(row.line))
+        assert sorted(b"\n".join(t) for t in texts.values()) == sorted(
+            contents[n].removesuffix(b"\n") for n in ("a b.csv", "\u00e9t\u00e9.csv"))
+        got = ingest.ingest_directory(spark, str(folder), f"{tmp_path}/tables", "real_runs").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.file_name: (r.status, r.reason, r.n_rows) for r in got} == {
+        "a b.csv": ("loaded", None, 2), "\u00e9t\u00e9.csv": ("loaded", None, 5000), "none.csv": ("failed", "empty", None),
+        "_hidden.csv": ("failed", "hidden_name", None), "bad.xlsx": ("failed", "unreadable", None)}
+    assert ingest.ingest_directory(spark, f"{tmp_path}/missing", f"{tmp_path}/tables", "real_runs").collect() == []

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from rinkflow import folder_jobs, jobs
+from rinkflow.plans import catalog
 
 
 @pytest.fixture(scope="module")
@@ -55,12 +56,6 @@ def test_refresh_is_idempotent(spark, sf001, teams_facts):
     assert jobs.verify_row_count_job(spark, sf001).first().n_rows == teams_facts["n"]
 
 
-def test_build_order(spark, sf001):
-    got = {r.node: (r.node_type, r.level) for r in jobs.model_build_order_job(spark, sf001).collect()}
-    assert got == {"bronze.goalies": ("source", 0), "bronze.skaters": ("source", 0), "bronze.teams": ("source", 0),
-                   "my_first_dbt_model": ("model", 1), "my_second_dbt_model": ("model", 2)}
-
-
 def test_inventory_keeps_earlier_tables(spark, sf001):
     got = {r.table_name: r.n_rows for r in folder_jobs.table_inventory_job(spark, sf001).collect()}
     assert {"skaters", "goalies", "teams"} <= set(got)
@@ -70,7 +65,6 @@ def test_inventory_keeps_earlier_tables(spark, sf001):
 def test_replace_changes_schema_and_failed_write_keeps_old_table(spark, sf001):
     from pyspark.sql import functions as F
 
-    from rinkflow.plans import catalog
     from rinkflow.session import new_work_dir
 
     root = new_work_dir(spark, "replace-test")
@@ -87,7 +81,6 @@ def test_replace_changes_schema_and_failed_write_keeps_old_table(spark, sf001):
 
 
 def test_view_replaces_table_and_view(spark, sf001):
-    from rinkflow.plans import catalog
     from rinkflow.session import new_work_dir
 
     root = new_work_dir(spark, "view-test")
@@ -99,3 +92,21 @@ def test_view_replaces_table_and_view(spark, sf001):
     assert catalog.object_kind(spark, "scratch_views", "latest") == "view"
     catalog.materialize_view(spark, "SELECT team_season_id FROM scratch_views.teams", "latest", "scratch_views")
     assert spark.table("scratch_views.latest").count() == teams.count()
+
+
+def test_a_swap_stopped_half_way_is_undone(spark, tmp_path, monkeypatch):
+    catalog.replace_table(spark, spark.range(3), "swaps", "t", str(tmp_path))
+    rename = catalog.rename_object
+
+    def stop_at_second(session, schema, old, new):
+        if new == "t":
+            raise InterruptedError
+        rename(session, schema, old, new)
+
+    monkeypatch.setattr(catalog, "rename_object", stop_at_second)
+    with pytest.raises(InterruptedError):
+        catalog.replace_table(spark, spark.range(5).selectExpr("id", "id as other"), "swaps", "t", str(tmp_path))
+    monkeypatch.undo()
+    catalog.finish_swaps(spark, "swaps")
+    assert [t.name for t in spark.catalog.listTables("swaps")] == ["t"]
+    assert spark.table("swaps.t").columns == ["id"] and spark.table("swaps.t").count() == 3
