@@ -78,9 +78,11 @@ def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
         return (listing, spark.createDataFrame([], "file_id bigint, line_no bigint, line binary"),
                 spark.createDataFrame([], "file_id bigint, content binary"))
     ids = listing.select("file_id", F.substring_index("path", "/", -1).alias("name"))
+    # Spark gives names as in a URL, where a plus sign stands for itself
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("name")
 
     text = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(exact_path(folder)).select(
-        F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_block_start").alias("start"),
+        name, F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("line"))
     # A task reads its block of a file in order. A block holds no more lines than bytes, so
     # start plus place within the block grows along the file. Only the first block can hold
@@ -90,7 +92,7 @@ def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     lines = text.withColumn("line_no", line_no.cast("bigint")).join(ids, "name").select("file_id", "line_no", "line")
 
     books = spark.read.format("binaryFile").option("pathGlobFilter", "*.{xls,xlsx,xlsm}").load(exact_path(folder))
-    books = books.select(F.col("_metadata.file_name").alias("name"), "content").join(ids, "name")
+    books = books.select(name, "content").join(ids, "name")
     return listing, lines, books.select("file_id", "content")
 
 

@@ -224,7 +224,7 @@ def test_profiles_of_all_runs_are_kept(spark, tmp_path):
 def test_real_folder(spark, tmp_path):
     folder = tmp_path / "raw [1]"
     (folder / "archive").mkdir(parents=True)
-    contents = {"a b.csv": b"x,y\r\n1,2\r\n\r\n3,4", "\u00e9t\u00e9.csv": b"x\n" + b"7\n" * 5000, "none.csv": b"",
+    contents = {"a+b %41.csv": b"x,y\r\n1,2\r\n\r\n3,4", "\u00e9t\u00e9.csv": b"x\n" + b"7\n" * 5000, "none.csv": b"",
                 "_hidden.csv": b"x\n1\n", "bad.xlsx": b"no workbook", "notes.txt": b"x", "archive/c.csv": b"x\n1\n"}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
@@ -236,11 +236,11 @@ def test_real_folder(spark, tmp_path):
         for row in sorted(lines.collect()):
             texts.setdefault(row.file_id, []).append(bytes(row.line))
         assert sorted(b"\n".join(t) for t in texts.values()) == sorted(
-            contents[n].removesuffix(b"\n") for n in ("a b.csv", "\u00e9t\u00e9.csv"))
+            contents[n].removesuffix(b"\n") for n in ("a+b %41.csv", "\u00e9t\u00e9.csv"))
         got = ingest.ingest_directory(spark, str(folder), f"{tmp_path}/tables", "real_runs").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert {r.file_name: (r.status, r.reason, r.n_rows) for r in got} == {
-        "a b.csv": ("loaded", None, 2), "\u00e9t\u00e9.csv": ("loaded", None, 5000), "none.csv": ("failed", "empty", None),
+        "a+b %41.csv": ("loaded", None, 2), "\u00e9t\u00e9.csv": ("loaded", None, 5000), "none.csv": ("failed", "empty", None),
         "_hidden.csv": ("failed", "hidden_name", None), "bad.xlsx": ("failed", "unreadable", None)}
     assert ingest.ingest_directory(spark, f"{tmp_path}/missing", f"{tmp_path}/tables", "real_runs").collect() == []
