@@ -42,16 +42,23 @@ def address_rule(address: str, allow: bool) -> Rule:
     return Rule(address, allow, pattern, tuple(tokens), 1_000_000 + len(address), True)
 
 
-def words_rule(*words: str) -> Rule:
-    """Block hosts and paths that hold these words one after the other, with only punctuation between them."""
-    pattern = r"(?i)(?<![a-z0-9])" + r"[^a-z0-9/]*".join(words) + r"(?![a-z0-9])"
-    return Rule("-".join(words), False, pattern, words if len(words) == 1 else words[:1], len(words), False)
+def words_rules(*words: str) -> tuple[Rule, ...]:
+    """Block hosts and paths that hold these words one after the other, with only punctuation or nothing between them.
+
+    Words without a mark between them are one token, so each way to join neighbours is a rule of its own.
+    """
+    spellings = [words[:1]]
+    for word in words[1:]:
+        spellings = [s for own in spellings for s in ((*own, word), (*own[:-1], own[-1] + word))]
+    return tuple(Rule("-".join(words), False, r"(?i)(?<![a-z0-9])" + r"[^a-z0-9/]+".join(own) + r"(?![a-z0-9])",
+                      own, len(words), False) for own in spellings)
 
 
 # Words by which addresses advertise drugs, gambling, adult content, loans and counterfeits.
-SPAM_RULES = tuple(words_rule(*name.split()) for name in (
+SPAM_RULES = tuple(rule for name in (
     "cheap pills", "cheap meds", "buy viagra", "online casino", "free casino", "casino", "poker", "viagra", "cialis",
-    "porn", "xxx", "sex", "escorts", "payday loans", "fast loans", "replica watches", "free followers", "warez"))
+    "porn", "xxx", "sex", "escorts", "payday loans", "fast loans", "replica watches", "free followers", "warez")
+    for rule in words_rules(*name.split()))
 
 
 def host_of(url: Column) -> Column:
@@ -81,7 +88,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """
     pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     sites = pages.where("host <> '' or path <> ''").select(F.concat("host", "path").alias("site")).distinct()
-    tokens = sites.select("site", F.explode(F.array_distinct(F.split(F.lower("site"), "[^a-z0-9]+"))).alias("token"))
+    words = F.split(F.translate("site", UPPER, LOWER), "[^a-z0-9]+")
+    tokens = sites.select("site", F.explode(F.array_distinct(words)).alias("token"))
     table = _table(pages.sparkSession, rules)
     literals = table.select("id", F.explode("tokens").alias("token"))
     seen = tokens.join(literals.select("token").distinct(), "token").groupBy("token").count()

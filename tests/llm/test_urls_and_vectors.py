@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rinkflow.llm import jobs, url_filter, vector_search
 
@@ -31,6 +32,27 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), jobs.ADDRESS_RULES).count() == 0
 
 
+def test_looked_up_rules_equal_trying_every_rule(spark):
+    rules = jobs.ADDRESS_RULES + url_filter.SPAM_RULES + url_filter.words_rules("win", "big", "now")
+    spellings = ["cheappills", "cheap-pills", "Cheap._Pills", "cheap/pills", "xcheappills", "cheappillsx", "onlinecasino",
+                 "ONLINECASINO", "free-casino", "winbignow", "win-bignow", "winbig-now", "win-big-now", "win-now",
+                 "\u212apoker", "news"]
+    urls = [url for own in spellings for url in (
+        f"http://{own}.com/", f"http://www.{own}.example.net/en/1", f"http://a.org/fr/{own}", f"http://a.org/x-{own}.html")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    site = F.concat(url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url")))
+    table = spark.createDataFrame([(r.name, r.allow, r.pattern, r.rank) for r in rules],
+                                  "name string, allow boolean, pattern string, rank int")
+    fits = pages.crossJoin(table).where(F.rlike(site, F.col("pattern")))
+    best = {r.page_id: r.best for r in fits.groupBy("page_id").agg(
+        F.max(F.struct("rank", "name", "allow")).alias("best")).collect()}
+    got = {urls[r.page_id]: (r.rule or r.pattern_rule, r.verdict) for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got == {url: (best[i].name, "allow" if best[i].allow else "block") if i in best else (None, "allow")
+                   for i, url in enumerate(urls)}
+    assert got["http://cheappills.com/"] == ("cheap-pills", "block")
+    assert got["http://onlinecasino.com/"] == ("online-casino", "block")
+
+
 def test_nearest_vectors(spark):
     dice = np.random.default_rng(4)
     points = dice.normal(size=(3000, 48)).astype(np.float32)
