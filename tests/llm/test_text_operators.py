@@ -216,6 +216,22 @@ def test_languages(spark, nothing):
     assert language_id.identify_languages(empty).count() == 0
 
 
+def test_rare_languages_are_found(spark):
+    # made up: two texts of a language among thousands of another, and one text in it that declares nothing
+    dice = random.Random(11)
+
+    def text(letters: str) -> str:
+        return " ".join("".join(dice.choices(letters, k=5)) for _ in range(30))
+
+    rows = [(i, text("aeioustn"), "xa" if i % 9 else None, f"{i % 7}.example") for i in range(3000)]
+    rows += [(i, text("äöüz"), "xb" if i < 5002 else None, "1.example") for i in range(5000, 5003)]
+    rows += [(6000, "", "xc", "1.example")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
+    got = language_id.identify_languages(table, carry=("text", "host")).collect()
+    assert sorted((r.doc_id, r.text, r.host) for r in got) == [(i, text, host) for i, text, _, host in rows]
+    assert all(r.kept and r.language == ("xb" if r.doc_id >= 5000 else "xa") for r in got if r.text)
+
+
 def test_source_mix(docs, rows, nothing):
     got = source_mix.mix_sources(docs).collect()
     assert sorted((r.doc_id, r.taken) for r in source_mix.mix_sources(docs.repartition(5)).collect()) == sorted(
