@@ -17,20 +17,28 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; `lang` becomes the language found."""
-    found = language_id.identify_languages(docs.selectExpr("doc_id", "text", "lang as declared", "source as host"))
-    return (docs.join(found.where("kept").select("doc_id", "language"), "doc_id")
-            .select("doc_id", "text", F.col("language").alias("lang"), "source", "n_chars"))
+    """Drop documents whose language can't be told; `lang` becomes the language found.
+
+    Rows with a null or repeated doc_id are judged like any other.
+    """
+    found = language_id.identify_languages(docs.selectExpr("*", "lang as declared", "source as host"),
+                                           carry=("text", "source", "n_chars"))
+    return found.where("kept").select("doc_id", "text", F.col("language").alias("lang"), "source", "n_chars")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    groups = ngram_join.similar_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*COLUMNS)
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    A null doc_id comes after all others. Of rows that are equal in every column one stays, also without words.
+    """
+    return ngram_join.one_of_each_group(docs.select(*COLUMNS))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents of which nothing is left go."""
+    """Cut passages that an earlier document holds; documents of which nothing is left go.
+
+    Rows with a null doc_id stay whole, and rows with the same doc_id cut nothing from each other.
+    """
     cut = passage_dedup.remove_repeated_passages(docs, carry=("lang", "source"))
     return (cut.where("n_removed = 0 or n_removed < n_words")
             .select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars")))
@@ -39,12 +47,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat each document as often as the mix takes it, and drop those it doesn't take.
 
-    The one document of a source at which its budget ends stays whole.
+    The one document of a source at which its budget ends stays whole, with all rows equal to it in doc_id and text.
     """
-    taken = source_mix.mix_sources(docs).where("taken > 0").selectExpr(
-        "doc_id", "cast(ceil(taken / size) as int) as copies")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(*COLUMNS))
+    return source_mix.repeat_by_mix(docs).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

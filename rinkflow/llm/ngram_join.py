@@ -55,20 +55,46 @@ def similar_groups(docs: DataFrame, params: Params = Params()) -> DataFrame:
     back for each row of `docs`. A row with a null doc_id takes part like any other,
     but never names a group that has another id. Columns other than doc_id and text are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    named = _with_groups(docs.select(F.col("doc_id").cast("long"), "text", F.lit(0).cast("long").alias("row")), params)
+    lowest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("low"))
+    alone = named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return (named.where("n_shingles > 0").join(lowest, "group")
+            .select("doc_id", "n_shingles", F.col("low").alias("component_id")).union(alone))
+
+
+def one_of_each_group(docs: DataFrame, params: Params = Params()) -> DataFrame:
+    """The row with the smallest doc_id of each group, null last, and all different rows without words.
+
+    Rows are told apart by a hash of all their columns, so doc_id may be null or
+    repeated. Of equal rows one stays.
+    """
+    row = F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns))
+    named = _with_groups(docs.select(F.col("doc_id").cast("long"), "text", row.alias("row")), params)
+    times = named.groupBy("group", "n_shingles", "doc_id", "row").agg(F.count("*").alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "times")).alias("first")
+    kept = stored(times.where("n_shingles > 0").groupBy("group").agg(first).select("first.row", "first.times")
+                  .union(times.where("n_shingles = 0").select("row", "times")), "kept-rows")
+    docs = docs.withColumn("_row", row)
+
+    def those(condition: str) -> DataFrame:
+        return docs.join(kept.where(condition).select(F.col("row").alias("_row")), "_row", "left_semi")
+
+    # only repeated rows are exchanged with their texts
+    return those("times = 1").union(those("times > 1").dropDuplicates(["_row"])).drop("_row")
+
+
+def _with_groups(docs: DataFrame, params: Params) -> DataFrame:
+    """For each row of doc_id, text and row: doc_id, row, n_shingles, and the name of its group."""
     parts = max(1, text_bytes(docs) // BYTES_PER_PART)
     sizes = stored(docs.mapInArrow(lambda batches: _sizes(batches, params.width),
-                                   "doc_id long, n_shingles long, class long"), "shingle-sets")
+                                   "doc_id long, row long, n_shingles long, class long"), "shingle-sets")
+    docs = docs.select("doc_id", "text")
     classes = stored(_classes(docs, parts, params), "similar-classes")
     clusters = connected_components(_tied(classes, parts))
     links = _links(classes, clusters, params.threshold)
     roots = connected_components(links)
-    named = (sizes.join(roots, sizes["class"] == roots["node"], "left")
-             .select("doc_id", "n_shingles", F.coalesce("root", "class").alias("group")))
-    lowest = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("low"))
-    alone = named.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (named.where("n_shingles > 0").join(lowest, "group")
-            .select("doc_id", "n_shingles", F.col("low").alias("component_id")).union(alone))
+    return (sizes.join(roots, sizes["class"] == roots["node"], "left")
+            .select("doc_id", "row", "n_shingles", F.coalesce("root", "class").alias("group")))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -112,8 +138,8 @@ def _sizes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
             counts.append(np.diff(offsets))
             names.append(_class_ids(offsets, hashes))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(names))],
-            names=["doc_id", "n_shingles", "class"])
+            [batch.column("doc_id"), batch.column("row"), pa.array(np.concatenate(counts)),
+             pa.array(np.concatenate(names))], names=["doc_id", "row", "n_shingles", "class"])
 
 
 def _classes(docs: DataFrame, parts: int, params: Params) -> DataFrame:

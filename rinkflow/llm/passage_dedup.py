@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, carry:
     marks = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
              .mapInArrow(emit, packed).groupBy("part").applyInArrow(repeated, packed))
     kept = docs.select("doc_id", "text", *carry,
-                       F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(parts)), F.lit(0))
+                       F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(parts))
                        .cast("int").alias("_part"))
     schema = T.StructType([f for f in kept.schema if f.name not in ("_part", "text")]
                           + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL = 1.5
 MOST_EPOCHS = 2
 SEED = 20_240_501
+ORDER = ("key", "doc_id", "size", "tie")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL,
@@ -30,25 +31,62 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: fl
     One row comes back for each row; rows with one doc_id and size may exchange what is taken.
     Columns other than doc_id, text and source are ignored.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size"),
-                               F.xxhash64(F.lit(seed), "doc_id").alias("key")), "source-sizes")
+    dealt = _dealt(docs, weights, total, most_epochs, seed)
+    taken = F.col("whole") * F.col("size") + F.least("size", F.greatest(F.lit(0), F.col("rest") - F.col("start")))
+    return dealt.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def repeat_by_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL,
+                  most_epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
+    """Every row of `docs` as often as the mix takes words from it, with all its columns.
+
+    The last document that a source gives is found first, and each row compares its own place with
+    that one's. So doc_id may be null or repeated. The last document is taken whole, as are rows
+    equal to it in doc_id and text.
+    """
+    reached = F.when((F.col("size") > 0) & (F.col("start") < F.col("rest")), F.struct("range", *ORDER))
+    ends = (_dealt(docs, weights, total, most_epochs, seed).groupBy("name", "ranges", "whole")
+            .agg(F.max(reached).alias("last")).select(
+                F.col("name").alias("_name"), F.struct("ranges", "whole", "last").alias("_end")))
+    own = _places(seed)
+    place = F.struct(_range(own["key"], F.col("_end.ranges")).alias("range"), *(own[x].alias(x) for x in ORDER))
+    copies = F.col("_end.whole") + F.coalesce(place <= F.col("_end.last"), F.lit(False)).cast("long")
+    return (docs.join(stored(ends, "source-ends"), F.col("source").eqNullSafe(F.col("_name")))
+            .withColumn("_copies", F.when(own["size"] > 0, copies).otherwise(0)).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns))
+
+
+def _places(seed: int) -> dict[str, Column]:
+    """What a document's place in its source depends on. Documents without a doc_id are spread by their text."""
+    return {"key": F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))),
+            "doc_id": F.col("doc_id"),
+            "size": F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"),
+            "tie": F.xxhash64("text")}
+
+
+def _range(key: Column, ranges: Column) -> Column:
+    return F.floor(F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53)) * ranges)
+
+
+def _dealt(docs: DataFrame, weights: tuple[float, ...], total: float, most_epochs: int, seed: int) -> DataFrame:
+    """Every document's place and its source's budget.
+
+    start is the number of words before it. The source gives everything `whole` times, then its first `rest` words.
+    """
+    sized = stored(docs.select("source", *(x.alias(name) for name, x in _places(seed).items())), "source-sizes")
     sources = stored(_targets(sized, weights, total, most_epochs), "source-targets")
-    place = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
     dealt = (sized.join(sources, sized["source"].eqNullSafe(sources["name"]))
-             .withColumn("range", F.floor(place * F.col("ranges"))))
+             .withColumn("range", _range(F.col("key"), F.col("ranges"))))
     ranges = dealt.groupBy("turn", "range").agg(F.sum("size").alias("held"))
     before = F.coalesce(F.sum("held").over(
         W.partitionBy("turn").orderBy("range").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     ranges = ranges.select("turn", "range", before.alias("before"))
     inside = F.coalesce(F.sum("size").over(
-        W.partitionBy("turn", "range").orderBy("key", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+        W.partitionBy("turn", "range").orderBy(*ORDER).rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     whole = F.coalesce(F.expr("budget div nullif(source_size, 0)"), F.lit(0))
-    rest = F.col("budget") - whole * F.col("source_size")
-    taken = whole * F.col("size") + F.least("size", F.greatest(F.lit(0), rest - F.col("start")))
     return (dealt.withColumn("inside", inside).join(ranges, ["turn", "range"])
-            .withColumn("start", F.col("inside") + F.col("before"))
-            .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken")))
+            .withColumn("start", F.col("inside") + F.col("before")).withColumn("whole", whole)
+            .withColumn("rest", F.col("budget") - F.col("whole") * F.col("source_size")))
 
 
 def _targets(sized: DataFrame, weights: tuple[float, ...], total: float, most_epochs: int) -> DataFrame:
