@@ -31,6 +31,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", "lang as declared", "source as host"))
 
 
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with the language of its markup and its host as evidence."""
+    pages = language_id.page_documents(_read(spark, data_dir, "pages"))
+    return language_id.identify_languages(pages).withColumnRenamed("doc_id", "page_id")
+
+
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all vectors."""
     vectors = _read(spark, data_dir, "embeddings")

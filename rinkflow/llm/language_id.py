@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 
 from rinkflow.llm import spans
 from rinkflow.llm.components import stored
+from rinkflow.llm.url_filter import host_of
 
 GRAMS = 1 << 16
 TRUST_DECLARED = 0.9
@@ -23,6 +25,21 @@ LEAST_CONFIDENCE = 0.5
 EVIDENCE_CHARS = 60.0
 
 
+def page_documents(pages: DataFrame) -> DataFrame:
+    """Web pages as `identify_languages` takes them: doc_id, text, declared, host, from page_id, url and html.
+
+    text is what lies outside tags, comments, scripts and styles, with entities resolved. declared is the
+    language of the html tag without its region. host is without user name and port.
+    """
+    visible = F.regexp_replace("html", r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[^>]*>", " ")
+    resolved = F.udf(lambda text: text and html.unescape(text), "string")
+    host = F.regexp_replace(host_of(F.col("url")), r"^.*@|:[0-9]*$", "")
+    return pages.select(
+        F.col("page_id").alias("doc_id"), resolved(visible).alias("text"),
+        F.regexp_extract("html", r"""(?is)<html\b[^>]*?\slang\s*=\s*["']?\s*([a-z]+)""", 1).alias("declared"),
+        F.nullif(host, F.lit("")).alias("host"))
+
+
 def identify_languages(docs: DataFrame, accepted: tuple[str, ...] | None = None,
                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document's language: doc_id, language, confidence, kept, and the columns named in `carry`.

@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rinkflow.llm import (language_id, line_quality, ngram_join, passage_dedup, quality_rules, source_mix, token_codec,
-                          token_counts)
+from rinkflow.llm import (jobs, language_id, line_quality, ngram_join, passage_dedup, quality_rules, source_mix,
+                          token_codec, token_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -232,6 +232,20 @@ def test_rare_languages_are_found(spark):
     assert all(r.kept and r.language == ("xb" if r.doc_id >= 5000 else "xa") for r in got if r.text)
 
 
+def test_languages_of_pages(spark, sf001):
+    # made up: markup with a region, a script, an entity, a user name and a port
+    page = """<!DOCTYPE html><HTML class="a" lang='de-AT'><style>p{}</style><p>Gr&uuml;n<!-- <b>no</b> --></p><script>x</script>"""
+    pages = spark.createDataFrame([(1, "http://me@A.example.at:80/x", page), (2, None, None)],
+                                  "page_id long, url string, html string")
+    first, second = sorted(language_id.page_documents(pages).collect())
+    assert (first.text.split(), first.declared, first.host) == (["Grün"], "de", "a.example.at")
+    assert (second.text, second.host) == (None, None)
+    got = {row.page_id: row.language for row in jobs.identify_page_languages(spark, sf001).collect()}
+    told = {row.page_id: row.url for row in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
+    assert got.keys() == told.keys()
+    assert sum(f"/{got[i]}/" in (url or "") for i, url in told.items()) >= 0.9 * len(told)
+
+
 def test_source_mix(docs, rows, nothing):
     got = source_mix.mix_sources(docs).collect()
     assert sorted((r.doc_id, r.taken) for r in source_mix.mix_sources(docs.repartition(5)).collect()) == sorted(
