@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.llm import (byte_bpe, language_id, line_quality, ngram_join, passage_dedup, quality_rules, source_mix,
-                          token_codec, token_counts, url_filter, vector_search)
+from rinkflow.llm import (byte_bpe, centroids, hash_tree, language_id, license_scan, line_quality, ngram_join,
+                          passage_dedup, quality_rules, source_mix, token_codec, token_counts, url_filter, vector_search)
 from rinkflow.llm.components import stored
 
 TOKEN_LIMIT = 512
@@ -82,3 +84,51 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = line_quality.score(documents, line_quality.fit(documents, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or holds: places of the three best-known names, and labels of all templates."""
+    named = len(license_scan.NAMES)
+    found = license_scan.scan_licenses(_read(spark, data_dir, "documents"),
+                                       license_scan.NAMES + license_scan.NOTICES + license_scan.TEXTS)
+    names = F.filter("found", lambda x: x["template"] < named)
+    first_words = F.transform(names, lambda x: x["first_word"])
+
+    def labels(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(first_words).alias("first_word"),
+        F.array_max(first_words).alias("last_word"), labels(names).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with how tight the clusters are."""
+    assigned, centres = centroids.cluster_vectors(_read(spark, data_dir, "embeddings"), dims=64)
+    sums = {r["cluster"]: r["sum"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()}
+    facts = [(i, own, sum(sums.values()), hashlib.sha256(",".join(map(str, centres[i].tolist())).encode()).hexdigest())
+             for i, own in sums.items()]
+    # one row per cluster
+    facts = F.broadcast(spark.createDataFrame(
+        facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"))
+    return assigned.join(facts, "cluster").select("vec_id", *[c for c in assigned.columns if c != "vec_id"],
+                                                  "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, and a drill: do proofs notice a fifth of the texts in lower case?"""
+    capitals = "".join(map(chr, range(65, 91)))
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    text = F.when(changed, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+
+    def digest(text):
+        return hash_tree.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    leaves = _read(spark, data_dir, "documents").select(
+        "doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(changed, digest(text)).alias("claimed"))
+    proofs = hash_tree.build_manifest(leaves, carry=("claimed",))
+    folded = hash_tree.folded(F.coalesce("claimed", "leaf"), F.col("path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", hash_tree.path_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
