@@ -13,6 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from rinkflow.llm.worker_memory import return_freed_blocks
+
 FLUSH_ITEMS = 1_000_000
 
 
@@ -52,6 +54,7 @@ def _joined(held: list) -> pa.RecordBatch:
 
 def unpack(table: pa.Table, name: str, dtype: str) -> np.ndarray:
     """All items of a packed column, in the order of the rows."""
+    return_freed_blocks()
     held = [value.as_buffer() for value in table.column(name) if value.is_valid]
     return np.frombuffer(b"".join(held), dtype)
 

@@ -16,6 +16,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from rinkflow.llm.worker_memory import return_freed_blocks
+
 CHUNK_BYTES = 1 << 20
 LONG_SPAN = 1 << 16
 
@@ -42,6 +44,7 @@ class Chunk:
 
 
 def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    return_freed_blocks()
     if isinstance(texts, pa.ChunkedArray):
         first = 0
         for part in texts.chunks:
