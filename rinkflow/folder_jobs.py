@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rinkflow.functions.names import dataset_name, safe_table_name
 from rinkflow.functions.values import decided_type, null_if_token, type_votes, typed_text
 from rinkflow.jobs import BRONZE, read_table, register_bronze_sources
-from rinkflow.operators import csv_audit
+from rinkflow.operators import csv_audit, redeliveries, rosters
 from rinkflow.plans import catalog, ingest
-from rinkflow.session import new_work_dir
+from rinkflow.session import new_work_dir, stored
 from rinkflow.sources import landing as landing_src
 from rinkflow.sources import workbooks as wb
 from rinkflow.streaming import landing_ingest, monitors
@@ -316,14 +316,41 @@ def dataset_column_types_job(spark, data_dir):
     return ingest.column_types(ingest.dataset_rows(scan, scan.plan(), ingest.LOADED)[1])
 
 
-def ingest_quality_history_job(spark, data_dir):
-    """Compare a run over each path's first delivery with one over its current delivery."""
+FIRST_RUN, CURRENT_RUN = "first deliveries", "current deliveries"
+
+
+def _ingest_twice(spark, data_dir) -> str:
+    """A run over each path's first delivery, then one over its current delivery; returns their warehouse."""
     root = new_work_dir(spark, "warehouse")
     folder = raw_folder(spark, data_dir)
     first = landing_src.first_deliveries(landing_src.folder_deliveries(folder.landing))
-    ingest.ingest_raw_folder(spark, folder, root, BRONZE, ingest.FolderScan(folder, first), run="first deliveries")
-    ingest.ingest_raw_folder(spark, folder, root, BRONZE, run="current deliveries")
-    return ingest.compare_runs(ingest.saved_profiles(spark, root, BRONZE), "first deliveries", "current deliveries")
+    ingest.ingest_raw_folder(spark, folder, root, BRONZE, ingest.FolderScan(folder, first), run=FIRST_RUN)
+    ingest.ingest_raw_folder(spark, folder, root, BRONZE, run=CURRENT_RUN)
+    return root
+
+
+def ingest_quality_history_job(spark, data_dir):
+    return ingest.compare_runs(ingest.saved_profiles(spark, _ingest_twice(spark, data_dir), BRONZE), FIRST_RUN, CURRENT_RUN)
+
+
+def bronze_schema_drift_job(spark, data_dir):
+    return ingest.schema_drift(ingest.saved_columns(spark, _ingest_twice(spark, data_dir), BRONZE), FIRST_RUN, CURRENT_RUN)
+
+
+def redelivery_row_changes_job(spark, data_dir):
+    folder = raw_folder(spark, data_dir)
+    deliveries = landing_src.folder_deliveries(folder.landing).where(F.col("kind") == "csv")
+    pairs = stored(redeliveries.last_two_deliveries(deliveries), "delivery-pairs")
+    read = pairs.select(F.explode(F.array("file_id", "previous_file_id")).alias("file_id"))
+    scan = ingest.FolderScan(folder, deliveries.join(read, "file_id", "left_semi"))
+    return redeliveries.record_changes(pairs, scan.csv.records, scan.headers().join(scan.csv_ok_ids(), "file_id", "left_semi"))
+
+
+def link_roster_players_job(spark, data_dir):
+    scan = _scan(spark, data_dir)
+    records = rosters.roster_records(*ingest.dataset_rows(scan, scan.plan(), ingest.LOADED))
+    players = rosters.known_players(read_table(spark, data_dir, "skaters"), read_table(spark, data_dir, "goalies"))
+    return rosters.link_players(records, players)
 
 
 def table_inventory_job(spark, data_dir):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,3 +63,29 @@ def safe_table_name(dataset) -> Column:
 def is_hidden_name(name) -> Column:
     """Names starting with '_' or '.' are hidden from Hadoop-style listings."""
     return _col(name).rlike(r"^[_.]")
+
+
+def team_code(code) -> Column:
+    """Team codes compare without outer spaces and in upper case."""
+    return F.upper(F.trim(_col(code)))
+
+
+def single_spaced(text) -> Column:
+    """Text without outer spaces and with one space between words; case stays."""
+    return F.trim(F.regexp_replace(_col(text), " +", " "))
+
+
+def _decomposed(names: pd.Series) -> pd.Series:
+    return names.map(lambda name: name and unicodedata.normalize("NFD", name))
+
+
+def folded_name(name) -> Column:
+    """A name as compared between sources: lower case, no accents, single spaces.
+
+    Accents are the combining marks of the canonical decomposition, so 'É' equals 'e' while 'ø' is a letter
+    of its own. Only names beyond ASCII go through Python.
+    """
+    lower = F.lower(_col(name))
+    beyond = lower.rlike(r"[^\x00-\x7F]")
+    apart = F.pandas_udf(_decomposed, "string")(F.when(beyond, lower))
+    return single_spaced(F.regexp_replace(F.when(beyond, apart).otherwise(lower), r"\p{M}+", ""))

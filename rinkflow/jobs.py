@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.operators import approx, checks, hockey, profile
+from rinkflow.operators import approx, checks, cleaning, hockey, profile, ratings
 from rinkflow.plans import catalog, models
-from rinkflow.session import new_work_dir
+from rinkflow.session import new_work_dir, stored
 from rinkflow.sources import parquet_io
 
 BRONZE = "bronze"
@@ -114,34 +114,30 @@ def select_literals_job(spark, data_dir):
                         F.lit(None).cast("int").alias("missing"))
 
 
-WITH_CTE_SQL = """
+WITH_CTE_QUERY = """
 WITH relief AS (
-    SELECT game_id, team, count(*) AS n FROM goalies GROUP BY game_id, team
+    SELECT game_id, team, count(*) AS n FROM {goalies} GROUP BY game_id, team
 )
 SELECT game_id, team, n FROM relief WHERE n > 1
 """
 
-UNION_ALL_SQL = """
-SELECT player_id, game_id, season, 'skater' AS role FROM skaters
+UNION_ALL_QUERY = """
+SELECT player_id, game_id, season, 'skater' AS role FROM {skaters}
 UNION ALL
-SELECT player_id, game_id, season, 'goalie' AS role FROM goalies
+SELECT player_id, game_id, season, 'goalie' AS role FROM {goalies}
 """
 
-
-def run_sql(spark: SparkSession, sql: str, **views: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames registered as temporary views by name."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+WITH_CTE_SQL = WITH_CTE_QUERY.format(goalies="goalies")
+UNION_ALL_SQL = UNION_ALL_QUERY.format(skaters="skaters", goalies="goalies")
 
 
 def with_cte_job(spark, data_dir):
-    return run_sql(spark, WITH_CTE_SQL, goalies=read_table(spark, data_dir, "goalies"))
+    return spark.sql(WITH_CTE_QUERY, goalies=read_table(spark, data_dir, "goalies"))
 
 
 def union_all_job(spark, data_dir):
-    return run_sql(spark, UNION_ALL_SQL, skaters=read_table(spark, data_dir, "skaters"),
-                   goalies=read_table(spark, data_dir, "goalies"))
+    return spark.sql(UNION_ALL_QUERY, skaters=read_table(spark, data_dir, "skaters"),
+                     goalies=read_table(spark, data_dir, "goalies"))
 
 
 # ---------------------------------------------------------------- parquet and catalog
@@ -297,6 +293,21 @@ def pulled_goalie_games_job(spark, data_dir):
     return hockey.pulled_goalie_games(read_table(spark, data_dir, "goalies"))
 
 
+def team_strength_ratings_job(spark, data_dir):
+    return ratings.team_strength_ratings(read_table(spark, data_dir, "goalies"))
+
+
+CLEAN = "clean"
+
+
+def clean_skater_games_job(spark, data_dir):
+    """Load ``clean.skater_games`` with the good rows and ``clean.skater_games_rejected`` with the others."""
+    root = new_work_dir(spark, "warehouse")
+    judged = stored(cleaning.judge_skater_rows(read_table(spark, data_dir, "skaters")), "judged-skater-rows")
+    catalog.replace_table(spark, judged.where("reason is not null"), CLEAN, "skater_games_rejected", root)
+    return catalog.replace_table(spark, judged.where("reason is null").drop("reason"), CLEAN, "skater_games", root)
+
+
 def bronze_row_anomalies_job(spark, data_dir):
     b = _bronze(spark, data_dir)
     return hockey.bronze_row_anomalies(b["skaters"], b["goalies"])

@@ -9,11 +9,14 @@ module never deletes data.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 STAGING_MARK, REPLACED_MARK = "__staging_", "__replaced_"
+SWAP_RECORD = "rinkflow.swap"
+STOPPED_AFTER_SECONDS = 600
 
 
 def quote_ident(name: str) -> str:
@@ -68,8 +71,8 @@ def swap_in(spark: SparkSession, schema: str, name: str, path: str, table_schema
     moved in one catalog operation, so readers see the old rows or the new
     ones and never a missing table. Otherwise the folder is registered under
     a staging name first. Then the old object is renamed aside, the staged one
-    takes its name, and the old one is dropped. ``finish_swaps`` puts right what
-    a stop between these steps leaves.
+    takes its name, and the old one is dropped. Both carry a record of their temporary name and the time,
+    by which ``finish_swaps`` puts right what a stop between these steps leaves.
     """
     if table_schema is None:
         table_schema = spark.read.parquet(path).schema
@@ -80,8 +83,11 @@ def swap_in(spark: SparkSession, schema: str, name: str, path: str, table_schema
         return
     token = uuid.uuid4().hex[:8]
     staging, replaced = f"{name}{STAGING_MARK}{token}", f"{name}{REPLACED_MARK}{token}"
-    spark.catalog.createTable(f"{quote_ident(schema)}.{quote_ident(staging)}", path=path, source="parquet",
-                              schema=table_schema)
+    spark.sql(f"CREATE TABLE {qualified(schema, staging)} ({table_schema.toDDL()}) USING parquet "
+              f"TBLPROPERTIES ({_swap_record(staging)}) LOCATION '{path}'")
+    kind = object_kind(spark, schema, name)
+    if kind:
+        spark.sql(f"ALTER {kind} {full} SET TBLPROPERTIES ({_swap_record(replaced)})")
     rename_object(spark, schema, name, replaced)
     rename_object(spark, schema, staging, name)
     drop_object(spark, schema, replaced)
@@ -94,16 +100,30 @@ def rename_object(spark: SparkSession, schema: str, old: str, new: str) -> None:
         spark.sql(f"ALTER {kind} {qualified(schema, old)} RENAME TO {qualified(schema, new)}")
 
 
-def finish_swaps(spark: SparkSession, schema: str) -> None:
-    """Give tables that a stopped swap left aside their names back, then drop its other leftovers."""
+def _swap_record(temporary_name: str) -> str:
+    return f"'{SWAP_RECORD}' = '{int(time.time())} {temporary_name}'"
+
+
+def finish_swaps(spark: SparkSession, schema: str, older_than: float = STOPPED_AFTER_SECONDS) -> None:
+    """Give tables that a stopped swap left aside their names back, then drop its other leftovers.
+
+    Only entries whose own record names them as part of a swap are touched, and only if the swap began over
+    ``older_than`` seconds ago. A swap takes a few catalog steps, so a younger one may belong to a running job.
+    """
     if not spark.catalog.databaseExists(schema):
         return
-    names = {t.name for t in spark.catalog.listTables(schema) if not t.isTemporary}
-    for entry in sorted(names):
-        name = entry.split(REPLACED_MARK)[0]
-        if name != entry and name not in names:
+    for table in spark.catalog.listTables(schema, f"*{STAGING_MARK}*|*{REPLACED_MARK}*"):
+        entry = table.name
+        if table.isTemporary:
+            continue
+        record = spark.sql(f"SHOW TBLPROPERTIES {qualified(schema, entry)}").where(f"key = '{SWAP_RECORD}'").first()
+        began, _, temporary_name = (record["value"] if record else "").partition(" ")
+        if temporary_name != entry or time.time() - int(began) < older_than:
+            continue
+        name = entry.rpartition(REPLACED_MARK)[0]
+        if name and object_kind(spark, schema, name) is None:
             rename_object(spark, schema, entry, name)
-        elif name != entry or STAGING_MARK in entry:
+        else:
             drop_object(spark, schema, entry)
 
 

@@ -17,6 +17,7 @@ outcome row.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,6 +36,8 @@ from rinkflow.sources import files as loose_files
 from rinkflow.sources import landing as landing_src
 from rinkflow.sources import workbooks as wb
 
+LOG = logging.getLogger(__name__)
+
 LOADED, CONVERTED, FAILED, SKIPPED = "loaded", "converted", "failed", "skipped"
 HIDDEN_NAME, EMPTY, MALFORMED, UNREADABLE = "hidden_name", "empty", "malformed", "unreadable"
 NAME_COLLISION, EMPTY_SHEET, COUNT_MISMATCH = "name_collision", "empty_sheet", "row_count_mismatch"
@@ -319,6 +322,8 @@ def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
 PROFILE_SCHEMA = ("run string, dataset string, n_rows bigint, n_cols bigint, null_cells bigint, "
                   "duplicate_rows bigint")
 
+COLUMNS_SCHEMA = "run string, table_name string, column_name string, column_type string"
+
 SPARK_TYPES = {BIGINT: "bigint", DOUBLE: "double", BOOLEAN: "boolean", TIMESTAMP: "timestamp_ntz"}
 
 
@@ -332,6 +337,14 @@ def typed_frame(staged: DataFrame, names: list[str], types: list[str], keep: lis
     return staged.select(*cols, *[F.col(k) for k in (keep or [])])
 
 
+def free_name(wanted: str, taken: list[str]) -> str:
+    """``wanted``, with as many underscores behind it as it takes to differ from all ``taken`` names in any case."""
+    lowered = {name.lower() for name in taken}
+    while wanted in lowered:
+        wanted += "_"
+    return wanted
+
+
 @dataclass
 class LoadResult:
     table_name: str
@@ -384,18 +397,20 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
 
     def load(layout) -> list[LoadResult]:
         (names, types), members = layout
-        which = key_map.where(F.col("layout") == layout_of[members[0]["table_name"]]).drop("layout")
+        key_name = free_name("dataset_key", names)
+        which = key_map.where(F.col("layout") == layout_of[members[0]["table_name"]]).select(
+            "table_name", F.col("dataset_key").alias(key_name))
         part = staged.join(F.broadcast(which), "table_name")
-        frame = typed_frame(part, list(names), list(types), keep=["dataset_key"])
+        frame = typed_frame(part, list(names), list(types), keep=[key_name])
         root = f"{out_dir.rstrip('/')}/_layouts/v-{uuid.uuid4().hex[:16]}"
-        frame.write.mode("errorifexists").option("compression", "snappy").partitionBy("dataset_key").parquet(root)
-        counts = {r["dataset_key"]: r["n"] for r in spark.read.parquet(root).groupBy("dataset_key")
+        frame.write.mode("errorifexists").option("compression", "snappy").partitionBy(key_name).parquet(root)
+        counts = {r[key_name]: r["n"] for r in spark.read.parquet(root).groupBy(key_name)
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
-        data_schema = frame.drop("dataset_key").schema
+        data_schema = frame.drop(key_name).schema
         results = []
         for m in members:
             key = keys[m["table_name"]]
-            path = f"{root}/dataset_key={key}"
+            path = f"{root}/{key_name}={key}"
             written = counts.get(key, 0)
             ok = written == m["n_rows"]
             if ok and register and schema:
@@ -415,6 +430,7 @@ def write_datasets(spark: SparkSession, staged: DataFrame, meta: DataFrame, prof
             return load(layout)
         except Exception:
             # a failed write fails its own datasets only; their old tables stay
+            LOG.exception("could not write %s", ", ".join(m["dataset"] for m in layout[1]))
             return [LoadResult(m["table_name"], -1, m["n_rows"], False, "", WRITE_FAILED) for m in layout[1]]
 
     groups = sorted(layouts.items(), key=lambda kv: kv[1][0]["table_name"])
@@ -434,7 +450,7 @@ def load_plan(spark: SparkSession, scan: FolderScan, plan: DataFrame, out_dir: s
               stop_after: int | None = None, run: str | None = None) -> DataFrame:
     """Stage, profile, write and (optionally) register the datasets of a plan.
 
-    The profiles of the datasets that were written are added to those of earlier runs,
+    The profiles and column types of the datasets that were written are added to those of earlier runs,
     under the name ``run`` or, without one, the time.
     """
     out_dir = out_dir.rstrip("/")
@@ -447,8 +463,11 @@ def load_plan(spark: SparkSession, scan: FolderScan, plan: DataFrame, out_dir: s
     results = write_datasets(spark, staged, meta, profiles, out_dir, schema, register,
                              stop_after=stop_after)
     out = apply_load_results(spark, plan, results, ok_status)
-    profiles.join(out.where(F.col("status") == ok_status).select("dataset"), "dataset", "left_semi") \
+    loaded = out.where(F.col("status") == ok_status).select("dataset", "table_name")
+    profiles.join(loaded, "dataset", "left_semi") \
         .select(F.lit(run).alias("run"), "*").write.mode("append").parquet(f"{out_dir}/_profiles")
+    column_types(meta).join(loaded, "dataset").select(F.lit(run).alias("run"), "table_name", "column_name", "column_type") \
+        .write.mode("append").parquet(f"{out_dir}/_columns")
     loose_files.remove_own_folder(spark, staging)
     return out
 
@@ -470,6 +489,24 @@ def compare_runs(profiles: DataFrame, old_run: str, new_run: str) -> DataFrame:
         "old_duplicate_rows", "new_duplicate_rows")
 
 
+def saved_columns(spark: SparkSession, root: str, schema: str = "bronze") -> DataFrame:
+    """Columns and types of every table, by run that loaded ``schema`` from ``root``."""
+    return spark.read.schema(COLUMNS_SCHEMA).parquet(f"{root.rstrip('/')}/{schema}/_columns")
+
+
+def schema_drift(columns: DataFrame, old_run: str, new_run: str) -> DataFrame:
+    """Columns added, removed or retyped between two runs, in the tables that both loaded."""
+    def of(run: str, column_type: str) -> DataFrame:
+        return columns.where(F.col("run") == run).select("table_name", "column_name", F.col("column_type").alias(column_type))
+
+    old, new = of(old_run, "old_type"), of(new_run, "new_type")
+    both = old.select("table_name").distinct().join(new.select("table_name"), "table_name", "left_semi")
+    change = (F.when(F.col("old_type").isNull(), F.lit("added")).when(F.col("new_type").isNull(), F.lit("removed"))
+              .when(F.col("old_type") != F.col("new_type"), F.lit("retyped")))
+    return (old.join(new, ["table_name", "column_name"], "full").withColumn("change", change).where("change is not null")
+            .join(both, "table_name", "left_semi").select("table_name", "column_name", "change", "old_type", "new_type"))
+
+
 def apply_load_results(spark: SparkSession, plan: DataFrame, results: list[LoadResult],
                        ok_status: str) -> DataFrame:
     """Outcome rows after loading: a dataset with a wrong written count fails."""

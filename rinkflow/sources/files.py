@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rinkflow.functions.names import EXCEL_SUFFIXES
+
 LISTING_SCHEMA = "file_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz, listed_at timestamp_ntz"
+LINES_SCHEMA, BOOKS_SCHEMA = "file_id bigint, line_no bigint, line binary", "file_id bigint, content binary"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -75,13 +78,27 @@ def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
         [(i, f"{folder}/{name}", size, modified, now) for i, (name, size, modified) in enumerate(found)],
         LISTING_SCHEMA)
     if not found:
-        return (listing, spark.createDataFrame([], "file_id bigint, line_no bigint, line binary"),
-                spark.createDataFrame([], "file_id bigint, content binary"))
+        return listing, spark.createDataFrame([], LINES_SCHEMA), spark.createDataFrame([], BOOKS_SCHEMA)
     ids = listing.select("file_id", F.substring_index("path", "/", -1).alias("name"))
     # Spark gives names as in a URL, where a plus sign stands for itself
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("name")
 
-    text = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(exact_path(folder)).select(
+    def paths(*suffixes: str) -> list[str]:
+        return [exact_path(f"{folder}/{n}") for n, _, _ in found if n.endswith(suffixes) and n[0] not in "_."]
+
+    if not paths(".csv"):
+        lines = spark.createDataFrame([], LINES_SCHEMA)
+    else:
+        lines = _csv_lines(spark, paths(".csv"), name, ids)
+    if not paths(*EXCEL_SUFFIXES):
+        books = spark.createDataFrame([], BOOKS_SCHEMA)
+    else:
+        books = spark.read.format("binaryFile").load(paths(*EXCEL_SUFFIXES)).select(name, "content").join(ids, "name")
+    return listing, lines, books.select("file_id", "content")
+
+
+def _csv_lines(spark: SparkSession, paths: list[str], name: Column, ids: DataFrame) -> DataFrame:
+    text = spark.read.option("lineSep", "\n").text(paths).select(
         name, F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("line"))
     # A task reads its block of a file in order. A block holds no more lines than bytes, so
@@ -89,11 +106,7 @@ def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     # one line more, as the line at a block's end belongs to it.
     place = F.row_number().over(Window.partitionBy("name", "start").orderBy("place"))
     line_no = F.col("start") + place - F.when(F.col("start") == 0, 1).otherwise(0)
-    lines = text.withColumn("line_no", line_no.cast("bigint")).join(ids, "name").select("file_id", "line_no", "line")
-
-    books = spark.read.format("binaryFile").option("pathGlobFilter", "*.{xls,xlsx,xlsm}").load(exact_path(folder))
-    books = books.select(name, "content").join(ids, "name")
-    return listing, lines, books.select("file_id", "content")
+    return text.withColumn("line_no", line_no.cast("bigint")).join(ids, "name").select("file_id", "line_no", "line")
 
 
 def write_files(pieces: DataFrame, folder: str) -> None:

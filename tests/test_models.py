@@ -107,6 +107,17 @@ def test_a_swap_stopped_half_way_is_undone(spark, tmp_path, monkeypatch):
     with pytest.raises(InterruptedError):
         catalog.replace_table(spark, spark.range(5).selectExpr("id", "id as other"), "swaps", "t", str(tmp_path))
     monkeypatch.undo()
-    catalog.finish_swaps(spark, "swaps")
-    assert [t.name for t in spark.catalog.listTables("swaps")] == ["t"]
+    catalog.finish_swaps(spark, "swaps")  # may still be running
+    assert not spark.catalog.tableExists("swaps.t")
+    catalog.finish_swaps(spark, "swaps", older_than=0)
+    assert [t.name for t in spark.catalog.listTables("swaps") if not t.isTemporary] == ["t"]
     assert spark.table("swaps.t").columns == ["id"] and spark.table("swaps.t").count() == 3
+
+
+def test_finishing_swaps_leaves_tables_of_similar_names_alone(spark, tmp_path):
+    for name in ("goals__staging_2024", "goals__replaced_by_us"):
+        catalog.replace_table(spark, spark.range(3), "similar", name, str(tmp_path))
+        catalog.replace_table(spark, spark.range(3).selectExpr("id as other"), "similar", name, str(tmp_path))
+    catalog.finish_swaps(spark, "similar", older_than=0)
+    assert {t.name for t in spark.catalog.listTables("similar") if not t.isTemporary} == {
+        "goals__staging_2024", "goals__replaced_by_us"}
