@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions.names import dataset_name, safe_table_name
 from rinkflow.functions.values import decided_type, null_if_token, type_votes, typed_text
 from rinkflow.jobs import BRONZE, read_table, register_bronze_sources
-from rinkflow.operators import csv_audit, redeliveries, rosters
+from rinkflow.operators import csv_audit, redeliveries, rosters, shifts
 from rinkflow.plans import catalog, ingest
 from rinkflow.session import new_work_dir, stored
 from rinkflow.sources import landing as landing_src
@@ -337,6 +337,17 @@ def bronze_schema_drift_job(spark, data_dir):
     return ingest.schema_drift(ingest.saved_columns(spark, _ingest_twice(spark, data_dir), BRONZE), FIRST_RUN, CURRENT_RUN)
 
 
+def restore_bronze_run_job(spark, data_dir):
+    return ingest.restore_run(spark, _ingest_twice(spark, data_dir), FIRST_RUN, BRONZE)
+
+
+def shared_ice_time_job(spark, data_dir):
+    scan = _scan(spark, data_dir)
+    headers = scan.headers().join(scan.csv_ok_ids(), "file_id", "left_semi")
+    charts = csv_audit.named_columns(scan.csv.records, headers, shifts.SHIFT_COLUMNS)
+    return shifts.shared_ice_time(stored(shifts.time_on_ice(charts), "time-on-ice"))
+
+
 def redelivery_row_changes_job(spark, data_dir):
     folder = raw_folder(spark, data_dir)
     deliveries = landing_src.folder_deliveries(folder.landing).where(F.col("kind") == "csv")

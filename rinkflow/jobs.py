@@ -293,6 +293,10 @@ def pulled_goalie_games_job(spark, data_dir):
     return hockey.pulled_goalie_games(read_table(spark, data_dir, "goalies"))
 
 
+def dashboard_totals_job(spark, data_dir):
+    return hockey.dashboard_totals(read_table(spark, data_dir, "skaters"))
+
+
 def team_strength_ratings_job(spark, data_dir):
     return ratings.team_strength_ratings(read_table(spark, data_dir, "goalies"))
 

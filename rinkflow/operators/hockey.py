@@ -46,6 +46,23 @@ def top_scorers_per_season(skaters: DataFrame, top: int = 10) -> DataFrame:
         "season", "player_id", "points", F.col("rank").cast("int"))
 
 
+def dashboard_totals(skaters: DataFrame) -> DataFrame:
+    """Totals for every choice of season, team and position, each one value or all together.
+
+    ``by_season``, ``by_team`` and ``by_position`` are true where a row is for one value, which tells a missing team from all
+    teams. Situations stay apart, since 'all' contains the others. Rows count once however often they were exported.
+    """
+    rows = skaters.distinct().select("situation", "season", _code(F.col("team")).alias("team"), "position", "player_id", "game_id",
+                                     "goals", "assists", "shots", F.when(~F.isnan("toi"), F.col("toi")).alias("toi"))
+    choices = ["season", "team", "position"]
+    sets = [["situation"] + [c for i, c in enumerate(choices) if kept >> i & 1] for kept in range(1 << len(choices))]
+    totals = rows.groupingSets(sets, "situation", *choices).agg(
+        *((F.grouping(c) == 0).alias(f"by_{c}") for c in choices),
+        F.count_distinct("player_id").alias("skaters"), F.count_distinct("game_id").alias("games"),
+        *(F.sum(c).alias(c) for c in ("goals", "assists", "shots")), F.coalesce(F.sum("toi"), F.lit(0.0)).alias("toi"))
+    return totals.select("situation", *(f"by_{c}" for c in choices), *choices, "skaters", "games", "goals", "assists", "shots", "toi")
+
+
 def goalie_season_save_pct(goalies: DataFrame) -> DataFrame:
     """Save percentage per goalie and season over distinct appearance rows."""
     rows = goalies.where(F.col("player_id").isNotNull()).distinct()
@@ -396,3 +413,12 @@ SELECT game_id, team, count(*)::BIGINT AS goalies
 FROM (SELECT DISTINCT game_id, upper(trim(team)) AS team, player_id FROM goalies WHERE player_id IS NOT NULL)
 GROUP BY game_id, team HAVING count(*) >= 2
 """
+
+DASHBOARD_TOTALS_SQL = """
+WITH rows_once AS (SELECT DISTINCT * FROM skaters), r AS (SELECT * REPLACE (upper(trim(team)) AS team) FROM rows_once)
+SELECT situation, grouping(season) = 0 AS by_season, grouping(team) = 0 AS by_team, grouping(position) = 0 AS by_position,
+       season, team, position, count(DISTINCT player_id)::BIGINT AS skaters, count(DISTINCT game_id)::BIGINT AS games,
+       sum(goals)::BIGINT AS goals, sum(assists)::BIGINT AS assists, sum(shots)::BIGINT AS shots,
+       coalesce(sum(toi) FILTER (NOT isnan(toi)), 0)::DOUBLE AS toi
+FROM r GROUP BY situation, CUBE (season, team, position)
+"""

@@ -322,6 +322,7 @@ def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
 PROFILE_SCHEMA = ("run string, dataset string, n_rows bigint, n_cols bigint, null_cells bigint, "
                   "duplicate_rows bigint")
 
+TABLES_SCHEMA = "run string, saved_at timestamp, table_name string, path string"
 COLUMNS_SCHEMA = "run string, table_name string, column_name string, column_type string"
 
 SPARK_TYPES = {BIGINT: "bigint", DOUBLE: "double", BOOLEAN: "boolean", TIMESTAMP: "timestamp_ntz"}
@@ -468,6 +469,10 @@ def load_plan(spark: SparkSession, scan: FolderScan, plan: DataFrame, out_dir: s
         .select(F.lit(run).alias("run"), "*").write.mode("append").parquet(f"{out_dir}/_profiles")
     column_types(meta).join(loaded, "dataset").select(F.lit(run).alias("run"), "table_name", "column_name", "column_type") \
         .write.mode("append").parquet(f"{out_dir}/_columns")
+    if register:
+        now = datetime.now(timezone.utc)
+        spark.createDataFrame([(run, now, r.table_name, r.path) for r in results if r.ok], TABLES_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{out_dir}/_tables")
     loose_files.remove_own_folder(spark, staging)
     return out
 
@@ -507,6 +512,37 @@ def schema_drift(columns: DataFrame, old_run: str, new_run: str) -> DataFrame:
             .join(both, "table_name", "left_semi").select("table_name", "column_name", "change", "old_type", "new_type"))
 
 
+def restore_run(spark: SparkSession, root: str, run: str, schema: str = "bronze") -> DataFrame:
+    """Put the tables of ``schema`` back to what ``run`` left, undoing all runs after it.
+
+    Every run notes where it wrote each table, and written folders are kept. So this moves tables back
+    to their earlier folders and drops those that only later runs made; it reads no delivered file again. It can be
+    repeated, also after a stop. Tables that no run from ``root`` loaded stay as they are.
+    Returns table_name, change ('restored', 'removed', or 'kept' if no later run loaded it) and n_rows, null if removed.
+    """
+    saved = spark.read.schema(TABLES_SCHEMA).parquet(f"{root.rstrip('/')}/{schema}/_tables")
+    last = saved.where(F.col("run") == run).agg(F.max("saved_at").alias("last")).first()["last"]
+    if last is None:
+        raise ValueError(f"no run {run!r} has loaded {schema} from {root}")
+    until = F.col("saved_at") <= F.lit(last)
+    tables = saved.groupBy("table_name").agg(
+        F.max_by(F.when(until, F.col("path")), F.when(until, F.col("saved_at"))).alias("path"),
+        F.bool_or(~until).alias("changed")).collect()
+
+    def restore(table) -> tuple[str, str, int | None]:
+        name = table["table_name"]
+        if table["path"] is None:
+            catalog.drop_object(spark, schema, name)
+            return name, "removed", None
+        if table["changed"]:
+            catalog.swap_in(spark, schema, name, table["path"])
+        return name, "restored" if table["changed"] else "kept", spark.table(catalog.qualified(schema, name)).count()
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = list(pool.map(restore, tables))
+    return spark.createDataFrame(rows, "table_name string, change string, n_rows bigint")
+
+
 def apply_load_results(spark: SparkSession, plan: DataFrame, results: list[LoadResult],
                        ok_status: str) -> DataFrame:
     """Outcome rows after loading: a dataset with a wrong written count fails."""

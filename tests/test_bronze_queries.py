@@ -25,6 +25,7 @@ CASES = [
     (jobs.skater_key_conflicts_job, hockey.SKATER_KEY_CONFLICTS_SQL, ["skaters"]),
     (jobs.game_date_formats_job, hockey.GAME_DATE_FORMATS_SQL, ["skaters", "goalies"]),
     (jobs.player_name_variants_job, hockey.PLAYER_NAME_VARIANTS_SQL, ["skaters", "goalies"]),
+    (jobs.dashboard_totals_job, hockey.DASHBOARD_TOTALS_SQL, ["skaters"]),
     (jobs.with_cte_job, jobs.WITH_CTE_SQL, ["goalies"]),
     (jobs.column_null_profile_job, jobs.COLUMN_NULL_PROFILE_SQL, ["skaters", "goalies", "teams"]),
     (jobs.profile_bronze_tables_job, jobs.PROFILE_BRONZE_TABLES_SQL, ["skaters", "goalies", "teams"]),

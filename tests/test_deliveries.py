@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -120,3 +121,42 @@ def test_stream_whose_first_batch_holds_only_bad_files(spark, tmp_path):
         statuses.append(sorted((r.file_name, r.status) for r in job.outcomes().collect()))
     assert statuses == [[("bad.csv", "failed")], [("bad.csv", "failed"), ("good.csv", "loaded")]]
     assert spark.table("stream_of_bad_files.good").count() == 1 and job.profiles().count() == 1
+
+
+def test_undoing_a_run_puts_its_tables_back(spark, tmp_path):
+    raw, root = tmp_path / "raw", str(tmp_path / "out")
+    raw.mkdir()
+    catalog.replace_table(spark, spark.range(3), "undone", "foreign", str(tmp_path / "elsewhere"))
+    runs = [{"a": "x\n1\n1", "b": "x\n1"}, {"a": "y,z\n5,6", "c": "x\n1"}, {"c": "x\n3", "b": "x\n7\n8"}]
+    for i, files in enumerate(runs):
+        folder = raw / str(i)
+        folder.mkdir()
+        for name, text in files.items():
+            (folder / f"{name}.csv").write_text(text)
+        own = ingest.RawFolder.from_path(spark, str(folder))
+        ingest.ingest_raw_folder(spark, own, root, "undone", run=f"run {i}")
+    for _ in range(2):
+        got = {tuple(r) for r in ingest.restore_run(spark, root, "run 0", "undone").collect()}
+        assert got == {("a", "restored", 2), ("b", "restored", 1), ("c", "removed", None)}
+        assert {t.name for t in spark.catalog.listTables("undone") if not t.isTemporary} == {"a", "b", "foreign"}
+        assert [tuple(r) for r in spark.table("undone.a").collect()] == [(1,), (1,)]
+    with pytest.raises(ValueError):
+        ingest.restore_run(spark, root, "unknown", "undone")
+
+
+def test_shared_ice_time_equals_counting_seconds(spark, tmp_path):
+    dice = random.Random(5)
+    rows = [(dice.choice(["1", "2", "02"]), str(dice.randint(1, 9)), dice.choice("12"),
+             f"{dice.randint(0, 4)}:{dice.randint(0, 59):02}", f"{dice.randint(0, 3)}:{dice.randint(0, 59):02}") for _ in range(150)]
+    odd = [("1", "x", "1", "0:00", "1:00"), ("1.0", "3", "1", "0:00", "1:00"), ("1", "3", "NA", "0:00", "1:00"), ("1", "3", "1", "0:60", "1:00"),
+           ("1", "3", "1", "0:00", ""), ("1", "3", "1", "0:00", "0:00"), rows[0], ("9", "1", "1", "70:00", "60:00"), ("9", "2", "1", "100:10", "0:05")]
+    text = "\n".join(",".join(r) for r in [("gameId", "playerId", "period", "startTime", "duration"), *rows])
+    more = "\n".join(",".join((r[4], *r[:4])) for r in [("gameId", "playerId", "period", "startTime", "duration"), *odd])
+    write_tables(spark, str(tmp_path), [("shifts_1.csv", text), ("shifts_2.csv", more), ("other.csv", "gameId\n1")])
+    on = {}
+    for game, player, period, start, length in rows + odd[5:]:
+        at, n = (int(t.split(":")[0]) * 60 + int(t.split(":")[1]) for t in (start, length))
+        on.setdefault(int(player), set()).update((int(game), period, second) for second in range(at, at + n))
+    want = {(a, b): (len({g for g, _, _ in on[a] & on[b]}), len(on[a] & on[b])) for a in on for b in on if a < b and on[a] & on[b]}
+    got = folder_jobs.shared_ice_time_job(spark, str(tmp_path)).collect()
+    assert {(r.player_a, r.player_b): (r.games, r.shared_seconds) for r in got} == want and len(got) == len(want)
