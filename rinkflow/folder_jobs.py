@@ -105,10 +105,10 @@ def multiline_csv_files_job(spark, data_dir):
 
 
 def malformed_rows_job(spark, data_dir):
-    scan = _scan(spark, data_dir)
-    files = _csv_files(scan).where(F.col("size_bytes") > 0).select("file_id")
-    return scan.bad_records().join(files, "file_id", "left_semi").select(
-        "file_id", F.col("record_no").cast("bigint"), F.col("first_line_no").cast("bigint"), "reason", "n_fields")
+    folder = raw_folder(spark, data_dir)
+    files = landing_src.folder_with_flags(folder.landing).where((F.col("kind") == "csv") & (F.col("size_bytes") > 0))
+    bad = csv_audit.malformed_records(folder.lines.join(files.select("file_id"), "file_id", "left_semi"))
+    return bad.select("file_id", F.col("record_no").cast("bigint"), F.col("first_line_no").cast("bigint"), "reason", "n_fields")
 
 
 def _read_csv_cells(scan: ingest.FolderScan) -> DataFrame:

@@ -80,7 +80,10 @@ def decided_type() -> Column:
 
 
 def _float_repr(values: pd.Series) -> pd.Series:
-    return pd.Series([repr(float(v)) for v in values], dtype=object)
+    texts = pd.Series(None, index=values.index, dtype=object)
+    present = values.notna()
+    texts[present] = [repr(float(v)) for v in values[present]]
+    return texts
 
 
 _FLOAT_REPR_UDF = []
@@ -101,7 +104,19 @@ def python_float_text(d) -> Column:
     defines this layout; nulls stay null.
     """
     x = _col(d)
-    return F.when(x.isNotNull(), _float_repr_udf()(x))
+    return F.when(F.isnan(x), F.lit("nan")).otherwise(_float_repr_udf()(x))
+
+
+def short_decimal_text(value) -> Column:
+    """The text of a double whose cell is a plain decimal of up to 15 characters; null for any other cell.
+
+    So few digits come back from a double unchanged, so the cell's own text needs only its zeros put right.
+    Numbers below 0.0001, which are written with an exponent, are left out.
+    """
+    v = _col(value)
+    whole = F.when(F.contains(v, F.lit(".")), v).otherwise(F.concat(v, F.lit(".0")))
+    tidy = F.regexp_replace(whole, r"(\.[0-9]+?)0+\z", "$1")
+    return F.when((F.length(v) <= 15) & v.rlike(r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?\z") & ~v.rlike(r"^-?0\.0000"), tidy)
 
 
 def typed_text(value, column_type) -> Column:
@@ -112,8 +127,9 @@ def typed_text(value, column_type) -> Column:
     """
     v = _col(value)
     t = _col(column_type)
+    short = short_decimal_text(v)
     return (F.when(v.isNull(), F.lit(None).cast("string"))
             .when(t == BIGINT, v.try_cast("bigint").cast("string"))
-            .when(t == DOUBLE, python_float_text(F.when(t == DOUBLE, as_double(v))))
+            .when(t == DOUBLE, F.coalesce(short, python_float_text(F.when((t == DOUBLE) & short.isNull(), as_double(v)))))
             .when(t == BOOLEAN, F.lower(v))
             .otherwise(v))

@@ -15,7 +15,7 @@ from rinkflow.functions.values import (NULL_TOKENS, decided_type, null_if_token,
                                        typed_text)
 from rinkflow.session import stored
 from rinkflow.sources.csv_records import (BOM, LINES_PER_BUCKET, assemble_records, assign_records,
-                                          normalize_header, split_fields)
+                                          count_fields, normalize_header, split_fields)
 
 TOO_MANY_FIELDS, INVALID_UTF8, UNCLOSED_QUOTE = "too_many_fields", "invalid_utf8", "unclosed_quote"
 
@@ -70,20 +70,31 @@ class CsvParse:
                         F.col("n_fields").cast("int").alias("n_cols"),
                         F.col("valid_utf8").alias("header_valid"))
 
-    def bad_records(self, headers: DataFrame | None = None) -> DataFrame:
+    def bad_records(self) -> DataFrame:
         """Records that make their file unreadable, one row per record and reason."""
-        heads = headers if headers is not None else self.headers()
-        r = self.records.join(heads.select("file_id", "n_cols"), "file_id")
-        too_many = r.where((F.col("record_no") >= 1) & F.col("closed") & (F.col("n_fields") > F.col("n_cols"))).select(
-            "file_id", "record_no", "first_line_no", F.lit(TOO_MANY_FIELDS).alias("reason"),
-            F.col("n_fields").cast("int").alias("n_fields"))
-        invalid = self.records.where(~F.col("valid_utf8")).select(
-            "file_id", "record_no", "first_line_no", F.lit(INVALID_UTF8).alias("reason"),
-            F.lit(None).cast("int").alias("n_fields"))
-        unclosed = self.records.where(~F.col("closed")).select(
-            "file_id", "record_no", "first_line_no", F.lit(UNCLOSED_QUOTE).alias("reason"),
-            F.lit(None).cast("int").alias("n_fields"))
-        return too_many.unionByName(invalid).unionByName(unclosed)
+        return bad_records(self.records)
+
+
+def bad_records(records: DataFrame) -> DataFrame:
+    """Records that make their file unreadable, one row per record and reason.
+
+    ``records`` needs file_id, record_no, first_line_no, closed, valid_utf8 and n_fields, and is read once for all reasons.
+    """
+    widths = records.where(F.col("record_no") == 0).select("file_id", F.col("n_fields").alias("n_cols"))
+    no_count = F.lit(None).cast("int")
+    wide = (F.col("record_no") >= 1) & F.col("closed") & (F.col("n_fields") > F.col("n_cols"))
+    reasons = [(wide, TOO_MANY_FIELDS, F.col("n_fields").cast("int")), (~F.col("valid_utf8"), INVALID_UTF8, no_count),
+               (~F.col("closed"), UNCLOSED_QUOTE, no_count)]
+    found = F.array_compact(F.array(*(
+        F.when(holds, F.struct(F.lit(reason).alias("reason"), count.alias("n_fields"))) for holds, reason, count in reasons)))
+    return records.join(widths, "file_id").select("file_id", "record_no", "first_line_no", F.inline(found))
+
+
+def malformed_records(lines: DataFrame) -> DataFrame:
+    """``bad_records`` of CSV files held as lines. Only flags and field counts are stored, no field is."""
+    records = assemble_records(assign_records(lines)).select(
+        "file_id", "record_no", "first_line_no", "closed", "valid_utf8", count_fields(F.col("text")).alias("n_fields"))
+    return bad_records(stored(records, "record-flags"))
 
 
 def header_rows(headers: DataFrame) -> DataFrame:

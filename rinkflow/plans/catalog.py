@@ -11,8 +11,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rinkflow.sources.files import exact_path
 
 STAGING_MARK, REPLACED_MARK = "__staging_", "__replaced_"
 SWAP_RECORD = "rinkflow.swap"
@@ -177,13 +181,31 @@ def table_names(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, schema: str) -> DataFrame:
-    """Row counts of every table and view in ``schema``, temporary views excluded."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-    names = [t.name for t in spark.catalog.listTables(schema) if not t.isTemporary]
-    if not names:
-        return spark.createDataFrame([], "table_name string, n_rows bigint")
-    counts = [spark.table(qualified(schema, n)).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-              .select(F.lit(n).alias("table_name"), "n_rows") for n in names]
-    return reduce(DataFrame.unionByName, counts)
+    """Row counts of every table and view in ``schema``, temporary views excluded.
+
+    All Parquet tables are counted by one scan, which reads no column and so only the files' footers. Views and
+    partitioned or other tables are counted one by one.
+    """
+    facts = {name: F.regexp_extract("information", rf"(?m)^{label}: (.*)$", 1).alias(name) for name, label in (
+        ("provider", "Provider"), ("location", "Location"), ("partitions", "Partition Columns"))}
+    tables = spark.sql(f"SHOW TABLE EXTENDED IN {quote_ident(schema)} LIKE '*'").where("not isTemporary").select(
+        F.col("tableName").alias("table_name"), *facts.values()).collect()
+    plain = [t for t in tables if t["provider"] == "parquet" and t["location"] and t["partitions"] in ("", "[]")]
+    counts = [spark.table(qualified(schema, t["table_name"])).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(t["table_name"]).alias("table_name"), "n_rows") for t in tables if t not in plain]
+    if plain:
+        counts.append(_parquet_counts(spark, {t["table_name"]: t["location"] for t in plain}))
+    return reduce(DataFrame.unionByName, counts, spark.createDataFrame([], "table_name string, n_rows bigint"))
+
+
+def _parquet_counts(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
+    def folder(path: Column) -> Column:
+        return F.regexp_replace(path, "^file:/+", "file:/")
+
+    names = spark.createDataFrame(list(locations.items()), "table_name string, location string").select(
+        "table_name", folder(F.col("location")).alias("folder"))
+    rows = spark.read.schema("no_column int").parquet(*(exact_path(p) for p in sorted(set(locations.values()))))
+    # Spark gives paths as in a URL, where a plus sign stands for itself
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    held = rows.groupBy(folder(F.regexp_replace(path, "/[^/]*$", "")).alias("folder")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return names.join(held, "folder", "left").select("table_name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))

@@ -114,7 +114,7 @@ class FolderScan:
         return self._keep("headers", self.csv.headers())
 
     def bad_records(self) -> DataFrame:
-        return self.csv.bad_records(self.headers())
+        return self.csv.bad_records()
 
     def line_stats(self) -> DataFrame:
         return self.csv.line_stats()

@@ -186,6 +186,11 @@ def split_fields(text: Column) -> Column:
     return F.when(F.instr(valid, '"') > 0, unquoted).otherwise(raw)
 
 
+def count_fields(text: Column) -> Column:
+    """The number of fields that ``split_fields`` gives, without cutting them out."""
+    return F.regexp_count(F.concat(F.lit(","), F.make_valid_utf8(text)), F.lit(FIELD_PATTERN))
+
+
 def parse_lines(lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
     """Records with their fields: adds ``fields`` (array of strings) and ``n_fields``."""
     records = assemble_records(assign_records(lines, lines_per_bucket))

@@ -143,3 +143,13 @@ def test_header_only_equals_full_parse(lines_df, bucket):
     quick = {r.file_id: (list(r.raw_names), list(r.names))
              for r in csv_audit.header_only(lines_df, lines_per_bucket=bucket).collect()}
     assert quick == full
+
+
+def test_short_decimals_are_written_as_python_does(spark):
+    from rinkflow.functions.values import short_decimal_text, typed_text
+
+    cells = ["0", "-0", "1", "-12", "1.0", "1.50", "100", "100.00", "0.1", "0.10", "0.0001", "0.00012", "0.00001", "0.0000", "007", "+1",
+             ".5", "5.", "1e5", "123456789012345", "1234567890123456", "12345678901234567890", "0.123456789012345678", "NaN", "-inf", "1.005"]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", typed_text("c", F.lit("double")), short_decimal_text("c"))
+    for cell, text, short in rows.collect():
+        assert text == repr(float(cell)) and short in (None, text), cell

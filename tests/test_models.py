@@ -121,3 +121,15 @@ def test_finishing_swaps_leaves_tables_of_similar_names_alone(spark, tmp_path):
     catalog.finish_swaps(spark, "similar", older_than=0)
     assert {t.name for t in spark.catalog.listTables("similar") if not t.isTemporary} == {
         "goals__staging_2024", "goals__replaced_by_us"}
+
+
+def test_inventory_counts_tables_of_any_kind(spark, tmp_path):
+    root = str(tmp_path / "a folder+more")
+    for n in range(4):
+        catalog.replace_table(spark, spark.range(n), "kinds", f"t{n}", root)
+    catalog.replace_table(spark, spark.range(9), "kinds", "t1", root)
+    catalog.materialize_view(spark, "SELECT * FROM kinds.t3 WHERE id > 0", "v", "kinds")
+    spark.range(6).selectExpr("id", "id % 2 as part").write.partitionBy("part").mode("overwrite").option(
+        "path", str(tmp_path / "parts")).saveAsTable("kinds.partitioned")
+    got = {r.table_name: r.n_rows for r in catalog.table_inventory(spark, "kinds").collect()}
+    assert got == {"t0": 0, "t1": 9, "t2": 2, "t3": 3, "v": 2, "partitioned": 6}
