@@ -21,8 +21,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows with a null or repeated doc_id are judged like any other.
     """
-    found = language_id.identify_languages(docs.selectExpr("*", "lang as declared", "source as host"),
-                                           carry=("text", "source", "n_chars"))
+    found = language_id.identify_languages(docs.selectExpr("doc_id", "text", "source", "n_chars", "lang as declared",
+                                                           "source as host"), carry=("text", "source", "n_chars"))
     return found.where("kept").select("doc_id", "text", F.col("language").alias("lang"), "source", "n_chars")
 
 
@@ -49,7 +49,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     The one document of a source at which its budget ends stays whole, with all rows equal to it in doc_id and text.
     """
-    return source_mix.repeat_by_mix(docs).select(*COLUMNS)
+    return source_mix.repeat_by_mix(docs.select(*COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

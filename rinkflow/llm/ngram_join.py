@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.llm import spans
 from rinkflow.llm.components import connected_components, stored
-from rinkflow.llm.packed import groups, narrow, pack, packed_batches, unpack, widen
+from rinkflow.llm.packed import groups, narrow, packed_batches, packed_table, unpack, widen
 from rinkflow.llm.passage_dedup import text_bytes
 
 SHINGLE_WORDS = 5
@@ -161,9 +161,9 @@ def _classes(docs: DataFrame, parts: int, params: Params) -> DataFrame:
         hashes, names, sizes = hashes[many], names[many], sizes[order[many]]
         tokens = hashes | (part << np.uint64(8 * HASH_BYTES))
         spread = np.repeat(runs[several], runs[several])
-        return pa.Table.from_batches([pack(names % parts, {
+        return packed_table(names % parts, {
             "hash": tokens, "class": names, "n": sizes,
-            "spread": np.minimum(spread, (1 << 16) - 1).astype(np.uint16)})])
+            "spread": np.minimum(spread, (1 << 16) - 1).astype(np.uint16)})
 
     def able(table: pa.Table) -> pa.Table:
         """The classes of one part with enough shared shingles for a link."""

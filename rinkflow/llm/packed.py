@@ -16,6 +16,7 @@ import pyarrow as pa
 from rinkflow.llm.worker_memory import return_freed_blocks
 
 FLUSH_ITEMS = 1_000_000
+MOST_ITEMS = 1 << 27
 
 
 def pack(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -34,6 +35,13 @@ def pack(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=["part", *columns])
 
 
+def packed_table(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """`pack` for any number of items: a destination has several rows where one value would pass a gigabyte."""
+    pieces = range(0, max(1, len(parts)), MOST_ITEMS)
+    return pa.Table.from_batches([pack(parts[i:i + MOST_ITEMS], {name: values[i:i + MOST_ITEMS] for name, values in columns.items()})
+                                  for i in pieces])
+
+
 def packed_batches(pieces: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
     """Gather pieces of (destination, columns) into packed batches of about a million items."""
     held, items = [], 0

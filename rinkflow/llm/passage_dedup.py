@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkflow.llm import spans
-from rinkflow.llm.packed import groups, pack, packed_batches, unpack
+from rinkflow.llm.packed import groups, packed_batches, packed_table, unpack
 
 WINDOW_WORDS = 13
 BYTES_PER_PART = 12 << 20
@@ -51,13 +51,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, carry:
         hashes, ids = hashes[order], ids[order]
         starts, sizes = groups(hashes)
         later = np.flatnonzero(ids > np.repeat(np.minimum.reduceat(ids, starts), sizes))
-        return pa.Table.from_batches([pack(ids[later] % parts, {"hash": hashes[later], "doc": ids[later]})])
+        return packed_table(spans.spark_hashes(ids[later]) % parts, {"hash": hashes[later], "doc": ids[later]})
 
     packed = "part int, hash binary, doc binary"
     marks = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
              .mapInArrow(emit, packed).groupBy("part").applyInArrow(repeated, packed))
     kept = docs.select("doc_id", "text", *carry,
-                       F.pmod(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.lit(parts))
+                       F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+                              .otherwise(F.xxhash64(F.col("doc_id").cast("long"))), F.lit(parts))
                        .cast("int").alias("_part"))
     schema = T.StructType([f for f in kept.schema if f.name not in ("_part", "text")]
                           + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),

@@ -146,6 +146,23 @@ def rolling_hashes(values: np.ndarray, width: int, family: int = 0) -> np.ndarra
     return mix((sums[width:] - sums[:-width]) * down[:len(values) - width + 1])
 
 
+def spark_hashes(ids: np.ndarray) -> np.ndarray:
+    """What Spark's xxhash64 gives for 64-bit integers, so that tasks and the query plan deal rows out alike."""
+    # the five primes of xxHash64
+    primes = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
+                                     0x27D4EB2F165667C5)]
+    seed, length = np.uint64(42), np.uint64(8)
+
+    def turned(values: np.ndarray, bits: int) -> np.ndarray:
+        return (values << np.uint64(bits)) | (values >> np.uint64(64 - bits))
+
+    state = turned(ids.astype(np.int64).view(np.uint64) * primes[1], 31) * primes[0]
+    state = turned(state ^ (seed + length + primes[4]), 27) * primes[0] + primes[3]
+    state = (state ^ (state >> np.uint64(33))) * primes[1]
+    state = (state ^ (state >> np.uint64(29))) * primes[2]
+    return (state ^ (state >> np.uint64(32))).view(np.int64)
+
+
 def windows_inside(word_offsets: np.ndarray, width: int) -> np.ndarray:
     """Indices of the words that start a window of `width` words within one text."""
     last = np.repeat(word_offsets[1:], np.diff(word_offsets))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkflow.llm import byte_bpe, spans
-from rinkflow.llm.packed import groups, pack, unpack
+from rinkflow.llm.packed import groups, pack, packed_table, unpack
 from rinkflow.llm.passage_dedup import text_bytes
 
 SAMPLE_DOCS = 4_000
@@ -68,8 +68,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, sample_docs: int = SAMPLE_DOCS
             own_ids = np.r_[own_ids, ids[order][starts]]
             own_tokens = np.r_[own_tokens, np.add.reduceat(counted, starts)]
             own_bytes = np.r_[own_bytes, np.zeros(len(starts), np.int64)]
-        return pa.Table.from_batches([pack(own_ids % parts, {
-            "doc": own_ids, "bytes": own_bytes, "tokens": own_tokens.astype(np.int64)})])
+        return packed_table(spans.spark_hashes(own_ids) % parts, {
+            "doc": own_ids, "bytes": own_bytes, "tokens": own_tokens.astype(np.int64)})
 
     def add(table: pa.Table) -> pa.Table:
         ids, place = np.unique(unpack(table, "doc", "i8"), return_inverse=True)
@@ -141,7 +141,7 @@ def _frequencies(chunk: spans.Chunk, ids: np.ndarray, known: np.ndarray, counts:
     tokens = np.bincount(owner[common], weights=counts[place[common]] if len(known) else None,
                          minlength=len(chunk)).astype(np.int64)
     columns = {"own_doc": ids, "own_bytes": np.diff(chunk.offsets), "own_tokens": tokens}
-    yield _filled(pack(ids % parts, columns))
+    yield _filled(pack(spans.spark_hashes(ids) % parts, columns))
     rare = np.flatnonzero(~common)
     if not len(rare):
         return

@@ -98,7 +98,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_
     score is the Euclidean distance between the original vectors, in double precision. Ties go to the smaller
     vec_id. A query's own row is no candidate. Vectors that are null or zero, hold a null, NaN or infinite
     component, or have no id or another length than most, take no part. Both inputs have vec_id and embedding;
-    other columns are ignored. A row that repeats counts as another candidate.
+    other columns are ignored. A row that repeats counts as another candidate, but as one query.
 
     The lists are fitted to about `sample_vectors` rows, and every row is in one. The sample also tells how many
     lists a query has to probe. It probes more where these hold under k candidates.
@@ -110,7 +110,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, sample_
         return (df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
                 .where(F.coalesce(usable, F.lit(False))))
 
-    vectors, queries = clean(vectors), clean(queries)
+    vectors = clean(vectors)
+    queries = clean(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     result = "query_id long, vec_id long, score double"
     lengths = vectors.groupBy(F.size("embedding").alias("dims")).count()
     common = lengths.orderBy(F.desc("count"), "dims").first()

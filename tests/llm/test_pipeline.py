@@ -49,3 +49,13 @@ def test_null_and_repeated_ids_pass_every_stage(spark, sf001):
     again = Counter((r.doc_id, r.text) for r in after("source mix", found).collect())
     assert all(n <= 2 * texts[key] for key, n in again.items())
     assert stages["token ids"](spark, found, sf001).count() == len(rows)
+
+
+def test_stages_take_clashing_columns_and_empty_tables(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    clash = docs.selectExpr("*", *(f"'clash' as {name}" for name in (
+        "host", "declared", "language", "kept", "_name", "_end", "_copies", "_row", "_part", "row", "part", "n_words", "ids")))
+    for name, stage in corpus_pipeline.STAGES:
+        after = stage(spark, clash, sf001)
+        assert after.count() > 0 and (name == "token ids" or after.columns == docs.columns)
+        assert stage(spark, clash.limit(0), sf001).count() == 0

@@ -6,14 +6,16 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rinkflow.llm import (jobs, language_id, line_quality, ngram_join, passage_dedup, quality_rules, source_mix,
-                          token_codec, token_counts)
+                          spans, token_codec, token_counts)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -270,3 +272,19 @@ def test_source_mix(docs, rows, nothing):
         taken[source[row.doc_id]] += row.taken
     assert all(abs(taken[name] - target[name]) <= 1 for name in names)
     assert source_mix.mix_sources(nothing).count() == 0
+
+
+def test_hashes_of_ids_are_those_of_spark(spark):
+    ids = np.array([0, 1, -1, 42, 2 ** 63 - 1, -2 ** 63, 123_456_789_012], np.int64)
+    rows = spark.createDataFrame([(int(i),) for i in ids], "i long").select(F.xxhash64("i")).collect()
+    assert spans.spark_hashes(ids).tolist() == [r[0] for r in rows]
+
+
+def test_verdicts_of_the_jobs_follow_from_their_figures(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for r in jobs.apply_quality_rules(spark, folder).collect():
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+        assert not (r.base_failed and r.kept)
+    assert all(r.over_limit == (r.n_tokens > 512) for r in jobs.count_tokens(spark, folder).collect())
+    for r in jobs.score_quality(spark, folder).collect():
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and r.predicted == int(r.score >= 0.7)

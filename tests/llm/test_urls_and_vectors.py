@@ -81,4 +81,7 @@ def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0]), (3, [3.0, 0.0])], "vec_id long, embedding array<double>")
     got = vector_search.nearest_vectors(few, few.where("vec_id = 1")).collect()
     assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 3), (2, 2)]
+    twice = few.union(few.where("vec_id = 1"))
+    got = vector_search.nearest_vectors(twice, twice.where("vec_id = 1")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(1, 3), (2, 2)]
     assert vector_search.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
