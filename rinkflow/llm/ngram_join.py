@@ -36,6 +36,8 @@ COUNT_GROUPS = 32
 LEAF_POINTS = 16
 BYTES_PER_PART = 14 << 20
 SHARD_SHINGLES = 4_000_000
+ROW_BYTES = 16
+BROADCAST_BYTES = 10 << 20
 
 
 @dataclass
@@ -66,7 +68,8 @@ def one_of_each_group(docs: DataFrame, params: Params = Params()) -> DataFrame:
     """The row with the smallest doc_id of each group, null last, and all different rows without words.
 
     Rows are told apart by a hash of all their columns, so doc_id may be null or
-    repeated. Of equal rows one stays.
+    repeated. Of equal rows one stays. The list of rows that stay goes to every task if it takes up to
+    BROADCAST_BYTES; a longer one is joined by exchanging the documents.
     """
     row = F.xxhash64(*docs.columns, *(F.col(name).isNull() for name in docs.columns))
     named = _with_groups(docs.select(F.col("doc_id").cast("long"), "text", row.alias("row")), params)
@@ -75,9 +78,11 @@ def one_of_each_group(docs: DataFrame, params: Params = Params()) -> DataFrame:
     kept = stored(times.where("n_shingles > 0").groupBy("group").agg(first).select("first.row", "first.times")
                   .union(times.where("n_shingles = 0").select("row", "times")), "kept-rows")
     docs = docs.withColumn("_row", row)
+    few = kept.count() * ROW_BYTES <= BROADCAST_BYTES
 
     def those(condition: str) -> DataFrame:
-        return docs.join(kept.where(condition).select(F.col("row").alias("_row")), "_row", "left_semi")
+        rows = kept.where(condition).select(F.col("row").alias("_row"))
+        return docs.join(F.broadcast(rows) if few else rows, "_row", "left_semi")
 
     # only repeated rows are exchanged with their texts
     return those("times = 1").union(those("times > 1").dropDuplicates(["_row"])).drop("_row")
