@@ -42,8 +42,8 @@ def packed_table(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
                                   for i in pieces])
 
 
-def packed_batches(pieces: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
-    """Gather pieces of (destination, columns) into packed batches of about a million items."""
+def gathered(pieces: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """Join pieces of (destination, columns) until they hold about a million items."""
     held, items = [], 0
     for piece in pieces:
         held.append(piece)
@@ -55,9 +55,13 @@ def packed_batches(pieces: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -
         yield _joined(held)
 
 
-def _joined(held: list) -> pa.RecordBatch:
-    columns = {name: np.concatenate([c[name] for _, c in held]) for name in held[0][1]}
-    return pack(np.concatenate([p for p, _ in held]), columns)
+def packed_batches(pieces: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+    """Gather pieces of (destination, columns) into packed batches of about a million items."""
+    return (pack(*piece) for piece in gathered(pieces))
+
+
+def _joined(held: list) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    return np.concatenate([p for p, _ in held]), {name: np.concatenate([c[name] for _, c in held]) for name in held[0][1]}
 
 
 def unpack(table: pa.Table, name: str, dtype: str) -> np.ndarray:

@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkflow.llm import spans
-from rinkflow.llm.packed import groups, packed_batches, packed_table, unpack
+from rinkflow.llm.packed import gathered, groups, pack, packed_table, unpack
 
 WINDOW_WORDS = 13
 BYTES_PER_PART = 12 << 20
@@ -31,7 +32,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, carry:
     the smallest doc_id is found, and the other documents get the
     hash back. They mark the windows in their texts; overlapping ones merge into
     maximal intervals, which go. Windows are judged on the input, so
-    the order of removal does not matter.
+    the order of removal does not matter. Of each million windows that a task reads, only the first
+    document of a hash goes to the meeting, so a passage that very many documents share makes no
+    large group; the others are sure to have an earlier one, and their marks travel by document.
 
     Returns doc_id, the columns named in `carry`, n_words, n_removed,
     kept_sha256 (of the kept words joined by one space) and, `with_text`, text: what
@@ -40,12 +43,17 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, carry:
     repeat a doc_id count as one document, so neither removes words from the other.
     Columns of `docs` that are not named are ignored.
     """
-    parts = max(1, text_bytes(docs) // BYTES_PER_PART)
+    parts = max(1, -(-text_bytes(docs) // BYTES_PER_PART))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return packed_batches(_windows(batches, width, parts))
+        for group, windows in gathered(_windows(batches, width, parts)):
+            yield from _first_and_later(group, windows["hash"], windows["doc"], parts)
 
     def repeated(table: pa.Table) -> pa.Table:
+        marked = table.filter(table.column("later")).select(["part", "hash", "doc"])
+        return pa.concat_tables([marked, later_ones(table.filter(pc.invert(table.column("later"))))])
+
+    def later_ones(table: pa.Table) -> pa.Table:
         hashes, ids = unpack(table, "hash", "u8"), unpack(table, "doc", "i8")
         order = np.argsort(hashes)
         hashes, ids = hashes[order], ids[order]
@@ -55,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, carry:
 
     packed = "part int, hash binary, doc binary"
     marks = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-             .mapInArrow(emit, packed).groupBy("part").applyInArrow(repeated, packed))
+             .mapInArrow(emit, f"{packed}, later boolean").groupBy("part").applyInArrow(repeated, packed))
     kept = docs.select("doc_id", "text", *carry,
                        F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
                               .otherwise(F.xxhash64(F.col("doc_id").cast("long"))), F.lit(parts))
@@ -85,6 +93,17 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, parts: int):
                 yield group, {"hash": hashes, "doc": ids[chunk.first + spans.owners(firsts)[at]]}
 
 
+def _first_and_later(group: np.ndarray, hashes: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """The smallest document of each hash, for the hash's group, and marks of all larger ones, for the document's."""
+    order = np.lexsort((ids, hashes))
+    group, hashes, ids = group[order], hashes[order], ids[order]
+    starts, sizes = groups(hashes)
+    later = ids > np.repeat(ids[starts], sizes)
+    for own, parted, flag in ((starts, group[starts], False), (later, spans.spark_hashes(ids[later]) % parts, True)):
+        batch = pack(parted, {"hash": hashes[own], "doc": ids[own]})
+        yield batch.append_column("later", pa.array(np.full(len(batch), flag)))
+
+
 def _keys(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return spans.mix(spans.mix(ids.astype(np.uint64)) + hashes)
 
