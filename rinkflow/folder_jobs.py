@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rinkflow.functions.names import dataset_name, safe_table_name
 from rinkflow.functions.values import decided_type, null_if_token, type_votes, typed_text
 from rinkflow.jobs import BRONZE, read_table, register_bronze_sources
-from rinkflow.operators import csv_audit, redeliveries, rosters, shifts
+from rinkflow.operators import csv_audit, history, keys, redeliveries, rosters, shifts
 from rinkflow.plans import catalog, ingest
 from rinkflow.session import new_work_dir, stored
 from rinkflow.sources import landing as landing_src
@@ -364,6 +364,18 @@ def link_roster_players_job(spark, data_dir):
     return rosters.link_players(records, players)
 
 
+def dataset_key_candidates_job(spark, data_dir):
+    scan = _scan(spark, data_dir)
+    rows, meta = ingest.dataset_rows(scan, scan.plan(), ingest.LOADED)
+    meta = stored(meta, "dataset-columns")
+    return keys.key_candidates(ingest.comparable_rows(rows, meta), meta.select("dataset", "names"))
+
+
+def skater_record_history_job(spark, data_dir):
+    """Build ``history.skater_games`` from all deliveries of the folder."""
+    return history.update_skater_history(spark, raw_folder(spark, data_dir), new_work_dir(spark, "warehouse"))
+
+
 def table_inventory_job(spark, data_dir):
     root = new_work_dir(spark, "warehouse")
     register_bronze_sources(spark, data_dir, root)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkflow.operators import approx, checks, cleaning, hockey, profile, ratings
+from rinkflow.operators import approx, checks, cleaning, hockey, impact, profile, ratings
 from rinkflow.plans import catalog, models
 from rinkflow.session import new_work_dir, stored
 from rinkflow.sources import parquet_io
@@ -301,6 +301,10 @@ def team_strength_ratings_job(spark, data_dir):
     return ratings.team_strength_ratings(read_table(spark, data_dir, "goalies"))
 
 
+def skater_impact_ratings_job(spark, data_dir):
+    return impact.skater_impact_ratings(read_table(spark, data_dir, "skaters"), read_table(spark, data_dir, "goalies"))
+
+
 CLEAN = "clean"
 
 

@@ -163,12 +163,16 @@ def record_values(records: DataFrame, headers: DataFrame) -> DataFrame:
     return data.select("file_id", "record_no", values.alias("values"))
 
 
-def named_columns(records: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
-    """Data records of the files that have all columns in ``names``: file_id, record_no and these, as text or null."""
+def named_columns(records: DataFrame, headers: DataFrame, names: list[str], optional: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Data records of the files that have all columns in ``names``: file_id, record_no, these and ``optional`` ones, as text.
+
+    Cells are null where missing, and everywhere if the file lacks an optional column.
+    """
+    wanted = [*names, *optional]
     places = headers.where(F.size(F.array_except(F.array(*map(F.lit, names)), "names")) == 0).select(
-        "file_id", *(F.array_position("names", n).cast("int").alias(f"_{i}") for i, n in enumerate(names)))
+        "file_id", *(F.nullif(F.array_position("names", n).cast("int"), F.lit(0)).alias(f"_{i}") for i, n in enumerate(wanted)))
     return records.where(F.col("record_no") >= 1).join(places, "file_id").select(
-        "file_id", "record_no", *(null_if_token(F.try_element_at("fields", F.col(f"_{i}"))).alias(n) for i, n in enumerate(names)))
+        "file_id", "record_no", *(null_if_token(F.try_element_at("fields", F.col(f"_{i}"))).alias(n) for i, n in enumerate(wanted)))
 
 
 # Expected-result SQL (DuckDB dialect) for the encoding audit over file_lines.

@@ -297,6 +297,13 @@ def canonical_value(v, t):
             .otherwise(v))
 
 
+def comparable_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """Every record as dataset and vals, texts that are equal where the typed values are."""
+    return rows.join(meta.select("table_name", "types"), "table_name").select(
+        "dataset", F.transform(F.arrays_zip(F.col("values").alias("v"), F.col("types").alias("t")),
+                               lambda z: canonical_value(z["v"], z["t"])).alias("vals"))
+
+
 def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
     """Per dataset: rows, columns, missing cells and duplicate rows.
 
@@ -304,11 +311,7 @@ def profile_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
     counts as missing and equals null. One grouping on (dataset, row) whose
     map side already merges repeated rows.
     """
-    m = meta.select("table_name", "types")
-    norm = rows.join(m, "table_name").select(
-        "dataset", F.transform(F.arrays_zip(F.col("values").alias("v"), F.col("types").alias("t")),
-                               lambda z: canonical_value(z["v"], z["t"])).alias("vals"))
-    groups = norm.groupBy("dataset", "vals").agg(F.count(F.lit(1)).alias("copies"))
+    groups = comparable_rows(rows, meta).groupBy("dataset", "vals").agg(F.count(F.lit(1)).alias("copies"))
     per = groups.select("dataset", "copies",
                         (F.size(F.filter("vals", lambda v: v.isNull())) * F.col("copies")).alias("missing"))
     agg = per.groupBy("dataset").agg(
