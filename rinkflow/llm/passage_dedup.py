@@ -94,12 +94,15 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, parts: int):
 
 
 def _first_and_later(group: np.ndarray, hashes: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """The smallest document of each hash, for the hash's group, and marks of all larger ones, for the document's."""
+    """The smallest document of each hash, for the hash's group, and marks of all larger ones, for the document's.
+
+    Both keep the order of the texts, in which runs of equal ids compress well.
+    """
     order = np.lexsort((ids, hashes))
-    group, hashes, ids = group[order], hashes[order], ids[order]
-    starts, sizes = groups(hashes)
-    later = ids > np.repeat(ids[starts], sizes)
-    for own, parted, flag in ((starts, group[starts], False), (later, spans.spark_hashes(ids[later]) % parts, True)):
+    ordered = ids[order]
+    starts, sizes = groups(hashes[order])
+    first, later = np.sort(order[starts]), np.sort(order[ordered > np.repeat(ordered[starts], sizes)])
+    for own, parted, flag in ((first, group[first], False), (later, spans.spark_hashes(ids[later]) % parts, True)):
         batch = pack(parted, {"hash": hashes[own], "doc": ids[own]})
         yield batch.append_column("later", pa.array(np.full(len(batch), flag)))
 
