@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.llm import spans
 from rinkflow.llm.components import connected_components, stored
-from rinkflow.llm.packed import groups, narrow, packed_batches, packed_table, unpack, widen
+from rinkflow.llm.packed import groups, in_company, narrow, packed_batches, packed_table, unpack, widen
 from rinkflow.llm.passage_dedup import text_bytes
 
 SHINGLE_WORDS = 5
@@ -156,14 +156,14 @@ def _classes(docs: DataFrame, parts: int, params: Params) -> DataFrame:
     def shared(table: pa.Table) -> pa.Table:
         """Of one part's shingles, those in two or more classes, sent to the classes."""
         part = np.uint64(table.column("part")[0].as_py())
-        hashes, names = widen(table, "hash", HASH_BYTES), unpack(table, "class", "i8")
-        sizes = unpack(table, "n", "u4")
+        hashes = widen(table, "hash", HASH_BYTES)
         order = np.argsort(hashes)
-        hashes, names = hashes[order], names[order]
+        order = order[in_company(hashes[order])]
+        hashes, names = hashes[order], unpack(table, "class", "i8")[order]
         starts, runs = groups(hashes)
         several = np.minimum.reduceat(names, starts) != np.maximum.reduceat(names, starts)
         many = np.flatnonzero(np.repeat(several, runs))
-        hashes, names, sizes = hashes[many], names[many], sizes[order[many]]
+        hashes, names, sizes = hashes[many], names[many], unpack(table, "n", "u4")[order[many]]
         tokens = hashes | (part << np.uint64(8 * HASH_BYTES))
         spread = np.repeat(runs[several], runs[several])
         return packed_table(names % parts, {

@@ -9,6 +9,7 @@ NumPy arrays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,9 @@ def gathered(pieces: Iterable[tuple[np.ndarray, dict[str, np.ndarray]]]) -> Iter
         held.append(piece)
         items += len(piece[0])
         if items >= FLUSH_ITEMS:
-            yield _joined(held)
-            held, items = [], 0
+            joined, held, items, piece = _joined(held), [], 0, None
+            yield joined
+            del joined
     if items:
         yield _joined(held)
 
@@ -64,10 +66,11 @@ def _joined(held: list) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return np.concatenate([p for p, _ in held]), {name: np.concatenate([c[name] for _, c in held]) for name in held[0][1]}
 
 
-def unpack(table: pa.Table, name: str, dtype: str) -> np.ndarray:
-    """All items of a packed column, in the order of the rows."""
+def unpack(table: pa.Table, name: str, dtype: str, rows: Iterable[bool] | None = None) -> np.ndarray:
+    """All items of a packed column, in the order of the rows; with `rows`, only of the rows it marks."""
     return_freed_blocks()
-    held = [value.as_buffer() for value in table.column(name) if value.is_valid]
+    values = table.column(name) if rows is None else compress(table.column(name), rows)
+    held = [value.as_buffer() for value in values if value.is_valid]
     return np.frombuffer(b"".join(held), dtype)
 
 
@@ -84,6 +87,15 @@ def widen(table: pa.Table, name: str, width: int) -> np.ndarray:
     return values.reshape(-1).view("<u8")
 
 
+def in_company(ordered: np.ndarray) -> np.ndarray:
+    """Whether each item of a sorted array has an equal one beside it."""
+    same = ordered[1:] == ordered[:-1]
+    found = np.zeros(len(ordered), bool)
+    found[1:] = same
+    found[:-1] |= same
+    return found
+
+
 def groups(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths of the runs of equal values in a sorted array."""
     if not len(ordered):

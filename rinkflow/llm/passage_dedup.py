@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rinkflow.llm import spans
-from rinkflow.llm.packed import gathered, groups, pack, packed_table, unpack
+from rinkflow.llm.packed import gathered, groups, in_company, pack, packed_table, unpack
 
 WINDOW_WORDS = 13
 BYTES_PER_PART = 12 << 20
@@ -47,19 +47,15 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, carry:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, windows in gathered(_windows(batches, width, parts)):
-            yield from _first_and_later(group, windows["hash"], windows["doc"], parts)
+            yield from _settled(group, windows["hash"], windows["doc"], parts)
 
     def repeated(table: pa.Table) -> pa.Table:
         marked = table.filter(table.column("later")).select(["part", "hash", "doc"])
-        return pa.concat_tables([marked, later_ones(table.filter(pc.invert(table.column("later"))))])
-
-    def later_ones(table: pa.Table) -> pa.Table:
-        hashes, ids = unpack(table, "hash", "u8"), unpack(table, "doc", "i8")
-        order = np.argsort(hashes)
-        hashes, ids = hashes[order], ids[order]
-        starts, sizes = groups(hashes)
-        later = np.flatnonzero(ids > np.repeat(np.minimum.reduceat(ids, starts), sizes))
-        return packed_table(spans.spark_hashes(ids[later]) % parts, {"hash": hashes[later], "doc": ids[later]})
+        met = pc.invert(table.column("later")).to_pylist()
+        hashes, ids = unpack(table, "hash", "u8", met), unpack(table, "doc", "i8", met)
+        _, later = _first_and_later(hashes, ids)
+        return pa.concat_tables([marked, packed_table(spans.spark_hashes(ids[later]) % parts,
+                                                      {"hash": hashes[later], "doc": ids[later]})])
 
     packed = "part int, hash binary, doc binary"
     marks = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -93,15 +89,26 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, parts: int):
                 yield group, {"hash": hashes, "doc": ids[chunk.first + spans.owners(firsts)[at]]}
 
 
-def _first_and_later(group: np.ndarray, hashes: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+def _first_and_later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the smallest document of each hash, and of all larger ones.
+
+    Most hashes occur once, so those are set aside before documents are compared.
+    """
+    order = np.argsort(hashes)
+    several = in_company(hashes[order])
+    alone, order = order[~several], order[several]
+    order = order[np.lexsort((ids[order], hashes[order]))]
+    starts, sizes = groups(hashes[order])
+    later = order[ids[order] > np.repeat(ids[order[starts]], sizes)]
+    return np.concatenate([alone, order[starts]]), later
+
+
+def _settled(group: np.ndarray, hashes: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """The smallest document of each hash, for the hash's group, and marks of all larger ones, for the document's.
 
     Both keep the order of the texts, in which runs of equal ids compress well.
     """
-    order = np.lexsort((ids, hashes))
-    ordered = ids[order]
-    starts, sizes = groups(hashes[order])
-    first, later = np.sort(order[starts]), np.sort(order[ordered > np.repeat(ordered[starts], sizes)])
+    first, later = map(np.sort, _first_and_later(hashes, ids))
     for own, parted, flag in ((first, group[first], False), (later, spans.spark_hashes(ids[later]) % parts, True)):
         batch = pack(parted, {"hash": hashes[own], "doc": ids[own]})
         yield batch.append_column("later", pa.array(np.full(len(batch), flag)))
@@ -117,7 +124,8 @@ def _cut(left: pa.Table, right: pa.Table, width: int, with_text: bool, names: li
     ids = left.column("doc_id")
     marked = np.isin(np.asarray(ids.cast(pa.int64()).fill_null(-1)), marked_ids) & np.asarray(ids.is_valid())
     row_ids = np.asarray(ids.cast(pa.int64()).fill_null(-1))
-    n_words, n_removed, digests, texts = [], [], [], []
+    absent = np.asarray(left.column("text").is_null())
+    n_words, n_removed, digests, kept = [], [], [], []
     for chunk in spans.chunks(left.column("text")):
         starts, ends, firsts = spans.words(chunk)
         gone = np.zeros(len(starts) + 1, np.int32)
@@ -136,6 +144,7 @@ def _cut(left: pa.Table, right: pa.Table, width: int, with_text: bool, names: li
         gone = np.cumsum(gone[:-1]) > 0
         n_words.append(np.diff(firsts))
         n_removed.append(np.diff(np.r_[0, np.cumsum(gone)][firsts]))
+        texts = []
         for i in range(len(chunk)):
             a, b = firsts[i], firsts[i + 1]
             if n_removed[-1][i]:
@@ -149,11 +158,12 @@ def _cut(left: pa.Table, right: pa.Table, width: int, with_text: bool, names: li
             digests.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
             if with_text:
                 texts.append(text)
+        if with_text:
+            kept.append(pa.array(texts, pa.binary(), mask=absent[chunk.first:chunk.first + len(chunk)]))
     columns = {name: left.column(name) for name in names if name in left.column_names}
     columns["n_words"] = pa.array(np.concatenate(n_words) if n_words else [], pa.int64())
     columns["n_removed"] = pa.array(np.concatenate(n_removed) if n_removed else [], pa.int64())
     columns["kept_sha256"] = pa.array(digests, pa.string())
     if with_text:
-        absent = np.asarray(left.column("text").is_null())
-        columns["text"] = pa.array(texts, pa.binary(), mask=absent).cast(pa.string())
+        columns["text"] = pa.chunked_array(kept, pa.binary()).cast(pa.string())
     return pa.table([columns[name] for name in names], names=names)
