@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before it kept. All but the last
 return the columns of `documents`. `run` writes every stage's result as Parquet below the
-session's checkpoint folder and reads it back for the next.
+session's checkpoint folder and reads it back for the next. Stages that hand texts to Python limit the
+session's Arrow batches to a few megabytes.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rinkflow.llm import byte_bpe, language_id, ngram_join, passage_dedup, source_mix, token_codec
 from rinkflow.llm.components import stored
+from rinkflow.llm.worker_memory import send_small_batches
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -21,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows with a null or repeated doc_id are judged like any other.
     """
+    send_small_batches(spark)
     found = language_id.identify_languages(docs.selectExpr("doc_id", "text", "source", "n_chars", "lang as declared",
                                                            "source as host"), carry=("text", "source", "n_chars"))
     return found.where("kept").select("doc_id", "text", F.col("language").alias("lang"), "source", "n_chars")
@@ -31,6 +34,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
     A null doc_id comes after all others. Of rows that are equal in every column one stays, also without words.
     """
+    send_small_batches(spark)
     return ngram_join.one_of_each_group(docs.select(*COLUMNS))
 
 
@@ -39,6 +43,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows with a null doc_id stay whole, and rows with the same doc_id cut nothing from each other.
     """
+    send_small_batches(spark)
     cut = passage_dedup.remove_repeated_passages(docs, carry=("lang", "source"))
     return (cut.where("n_removed = 0 or n_removed < n_words")
             .select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars")))
@@ -54,6 +59,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with fingerprints of the ids and of the text decoded from them."""
+    send_small_batches(spark)
     return token_codec.encode_documents(docs, byte_bpe.default_path())
 
 

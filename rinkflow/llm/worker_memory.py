@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import ctypes
+import re
 from functools import cache
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 TRIM_THRESHOLD, MMAP_THRESHOLD = -1, -3  # parameters of the C library's mallopt
 LARGE_BLOCK = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 
 @cache
@@ -23,3 +27,14 @@ def return_freed_blocks() -> None:
     if hasattr(library, "mallopt"):
         library.mallopt(MMAP_THRESHOLD, LARGE_BLOCK)
         library.mallopt(TRIM_THRESHOLD, 4 * LARGE_BLOCK)
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to BATCH_BYTES, so long texts don't fill memory outside the heap.
+
+    A lower limit of the session stays. Batches end earlier, but every row is still sent. The setting
+    holds for the session's later queries too, as Spark reads it when a query runs.
+    """
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(BATCH_SETTING).lower()).groups()
+    if int(number) << 10 * " kmgtp".index(unit or " ") > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

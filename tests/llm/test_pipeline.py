@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from rinkflow.llm.worker_memory import BATCH_BYTES, BATCH_SETTING, send_small_batches
 
 
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
@@ -59,3 +60,14 @@ def test_stages_take_clashing_columns_and_empty_tables(spark, sf001):
         after = stage(spark, clash, sf001)
         assert after.count() > 0 and (name == "token ids" or after.columns == docs.columns)
         assert stage(spark, clash.limit(0), sf001).count() == 0
+
+
+def test_batches_are_limited_unless_the_session_sets_less(spark):
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        for given, expected in (("64m", str(BATCH_BYTES)), ("1m", "1m"), ("2048b", "2048b")):
+            spark.conf.set(BATCH_SETTING, given)
+            send_small_batches(spark)
+            assert spark.conf.get(BATCH_SETTING) == expected
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
