@@ -47,7 +47,8 @@ def test_monitor_restart_counts_nothing_twice(spark, sf001):
     assert sum(r.n_deliveries for r in second) == spark.read.parquet(f"{sf001}/landing_files.parquet").count()
 
 
-@pytest.mark.parametrize("job,table", [(folder_jobs.stream_arrivals_per_day_job, "landing_files")])
+@pytest.mark.parametrize("job,table", [(folder_jobs.stream_arrivals_per_day_job, "landing_files"),
+                                       (folder_jobs.stream_line_totals_job, "file_lines")])
 def test_monitors_read_a_table_stored_as_a_folder(spark, sf001, tmp_path, job, table):
     spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     assert sorted(job(spark, str(tmp_path)).collect()) == sorted(job(spark, sf001).collect())
