@@ -82,6 +82,20 @@ def test_stream_matches_batch(spark, sf001, outcomes, profiles):
     assert stream_profiles == {k: tuple(v) for k, v in profiles.items()}
 
 
+@pytest.fixture(scope="module")
+def in_folders(spark, sf001, tmp_path_factory):
+    """The raw folder's tables, each stored as a folder of files."""
+    target = tmp_path_factory.mktemp("in-folders")
+    for table in ("landing_files", "file_lines", "workbook_files"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(2).write.parquet(f"{target}/{table}.parquet")
+    return str(target)
+
+
+def test_stream_ingests_deliveries_stored_as_a_folder(spark, in_folders, outcomes):
+    streamed = folder_jobs.stream_landing_ingest_job(spark, in_folders).collect()
+    assert as_bag([tuple(r)[:-1] for r in streamed if not r.superseded]) == as_bag(outcomes)
+
+
 def test_summary_counts(spark, sf001, outcomes):
     report = folder_jobs.ingest_run_report_job(spark, sf001).first()
     loaded = sum(r.status == "loaded" for r in outcomes)
