@@ -96,6 +96,11 @@ def test_stream_ingests_deliveries_stored_as_a_folder(spark, in_folders, outcome
     assert as_bag([tuple(r)[:-1] for r in streamed if not r.superseded]) == as_bag(outcomes)
 
 
+def test_stream_profiles_deliveries_stored_as_a_folder(spark, in_folders, profiles):
+    streamed = folder_jobs.stream_dataset_profiles_job(spark, in_folders).collect()
+    assert {r.dataset: tuple(r) for r in streamed} == {k: tuple(v) for k, v in profiles.items()}
+
+
 def test_summary_counts(spark, sf001, outcomes):
     report = folder_jobs.ingest_run_report_job(spark, sf001).first()
     loaded = sum(r.status == "loaded" for r in outcomes)
