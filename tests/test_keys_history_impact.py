@@ -136,3 +136,10 @@ def test_impact_ratings_equal_a_dense_solver(spark, monkeypatch):
     assert max(abs(r) for _, r in want.values()) > 0.01
     assert impact.skater_impact_ratings(skaters.limit(0), goalies).count() == 0
     assert impact.skater_impact_ratings(skaters, goalies.withColumn("goals_against", goalies["goals_against"] * 0)).where("rating <> 0").count() == 0
+
+
+def test_many_skaters_are_rated_without_a_table_of_skaters_by_skaters():
+    n = 100_000  # of which a full table would take 80 GB
+    skater, game = np.arange(2 * n) % n, np.arange(2 * n) // 2
+    rating = impact.solve_impact(skater, game, np.ones(2 * n), np.ones(n), n)
+    assert np.allclose(rating, 0.4, atol=1e-6)
