@@ -9,6 +9,8 @@ partial aggregation collapses a hot player or team before the second shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +53,24 @@ def dashboard_totals(skaters: DataFrame) -> DataFrame:
 
     ``by_season``, ``by_team`` and ``by_position`` are true where a row is for one value, which tells a missing team from all
     teams. Situations stay apart, since 'all' contains the others. Rows count once however often they were exported.
+    Skaters, games and sums are found apart, each from rows reduced to what it needs, since one aggregate of all three would
+    hold every row two dozen times.
     """
     rows = skaters.distinct().select("situation", "season", _code(F.col("team")).alias("team"), "position", "player_id", "game_id",
                                      "goals", "assists", "shots", F.when(~F.isnan("toi"), F.col("toi")).alias("toi"))
     choices = ["season", "team", "position"]
     sets = [["situation"] + [c for i, c in enumerate(choices) if kept >> i & 1] for kept in range(1 << len(choices))]
-    totals = rows.groupingSets(sets, "situation", *choices).agg(
-        *((F.grouping(c) == 0).alias(f"by_{c}") for c in choices),
-        F.count_distinct("player_id").alias("skaters"), F.count_distinct("game_id").alias("games"),
-        *(F.sum(c).alias(c) for c in ("goals", "assists", "shots")), F.coalesce(F.sum("toi"), F.lit(0.0)).alias("toi"))
-    return totals.select("situation", *(f"by_{c}" for c in choices), *choices, "skaters", "games", "goals", "assists", "shots", "toi")
+    keys = ["situation", *(f"by_{c}" for c in choices), *choices]
+
+    def totals(own: DataFrame, *figures: Column) -> DataFrame:
+        return own.groupingSets(sets, "situation", *choices).agg(*((F.grouping(c) == 0).alias(f"by_{c}") for c in choices), *figures)
+
+    parts = [totals(rows.select("situation", *choices, c).distinct(), F.count_distinct(c).alias(name))
+             for c, name in (("player_id", "skaters"), ("game_id", "games"))]
+    parts.append(totals(rows, *(F.sum(c).alias(c) for c in ("goals", "assists", "shots")), F.coalesce(F.sum("toi"), F.lit(0.0)).alias("toi")))
+    figures = ["skaters", "games", "goals", "assists", "shots", "toi"]
+    # each part has one row per key, so a sum is that row's figure
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in figures))
 
 
 def goalie_season_save_pct(goalies: DataFrame) -> DataFrame:

@@ -105,3 +105,9 @@ def test_franchise_lineage_matches_walk(spark, data_root, folder):
             seen.add(cur)
     got = {r.code: (r.final_code, r.hops) for r in jobs.franchise_lineage_job(spark, f"{data_root}/{folder}").collect()}
     assert got == expected
+
+
+def test_dashboard_totals_count_skaters_and_games_apart(spark, sf001):
+    plan = jobs.dashboard_totals_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # by the column 'gid' Spark tells copies of a row apart that it makes for several distinct counts at once
+    assert "Expand" in plan and "gid" not in plan
