@@ -263,3 +263,21 @@ def test_real_folder(spark, tmp_path):
         "a+b %41.csv": ("loaded", None, 2), "\u00e9t\u00e9.csv": ("loaded", None, 5000), "none.csv": ("failed", "empty", None),
         "_hidden.csv": ("failed", "hidden_name", None), "bad.xlsx": ("failed", "unreadable", None)}
     assert ingest.ingest_directory(spark, f"{tmp_path}/missing", f"{tmp_path}/tables", "real_runs").collect() == []
+
+
+def test_parquet_datasets_of_one_layout_load_together(spark, tmp_path, monkeypatch):
+    frame = spark.range(3).selectExpr("id", "'x' as `a.b c`", "id as dataset_key")
+    for name, rows in (("one+1", frame), ("two 2", frame.union(frame)), ("none", frame.limit(0)), ("other", spark.range(2))):
+        rows.write.parquet(f"{tmp_path}/in [x]/{name}.parquet")
+    (tmp_path / "in [x]" / "broken.parquet").mkdir()
+    (tmp_path / "in [x]" / "broken.parquet" / "part-0.parquet").write_bytes(b"made up for the test")
+    alone = []
+    monkeypatch.setattr(ingest.catalog, "replace_table", lambda *args, do=ingest.catalog.replace_table: (alone.append(args[3]), do(*args))[1])
+    for _ in range(2):
+        alone.clear()
+        loaded = ingest.load_parquet_directory(spark, f"{tmp_path}/in [x]", f"{tmp_path}/tables", "by_layout").collect()
+        assert {(r.dataset, r.status, r.n_rows, r.n_cols) for r in loaded} == {
+            ("one+1", "loaded", 3, 3), ("two 2", "loaded", 6, 3), ("none", "loaded", 0, 3), ("other", "loaded", 2, 1), ("broken", "failed", None, None)}
+        assert set(alone) == {"none", "other"}
+        assert as_bag(spark.table("by_layout.two_2").collect()) == as_bag(frame.union(frame).collect())
+        assert spark.table("by_layout.one_1").columns == frame.columns
