@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from rinkflow.functions.values import python_float_text
 from rinkflow.operators import csv_audit
+from rinkflow.session import stored
 from rinkflow.sources.csv_records import normalize_header, parse_lines
+from tests.compare import as_bag
 
 # Made-up files for the test: each is a list of physical lines (bytes).
 FILES = {
@@ -66,6 +68,19 @@ def test_record_positions_and_validity(lines_df):
     assert not recs[(6, 1)].valid_utf8 and recs[(6, 0)].valid_utf8
 
 
+def test_stored_line_states_give_the_same_records(lines_df):
+    names = []
+
+    def keep(df, name):
+        names.append(name)
+        return stored(df, name)
+
+    columns = ["file_id", "record_no", "first_line_no", "n_lines", "closed", "valid_utf8", "fields"]
+    kept, direct = (csv_audit.CsvParse(lines_df, k).records.select(*columns).collect() for k in (keep, None))
+    assert names == ["line-states", "bucket-states"]
+    assert as_bag(kept) == as_bag(direct)
+
+
 def test_header_names(spark):
     df = spark.createDataFrame([(["a", "a", "", "B", "b"],), (["x", "X", "x.1", "x"],)], "raw array<string>")
     got = [r.n for r in df.select(normalize_header(F.col("raw")).alias("n")).collect()]

@@ -231,6 +231,16 @@ def test_converted_datasets_lie_under_their_names(spark, tmp_path):
     assert spark.table("named_runs.shot_log__a_").first().x == 2.5
 
 
+def test_rows_of_one_layout_are_staged_together(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "1"), ("b", "2"), ("b", "3"), ("c", "x")], "table_name string, value string")
+    meta = spark.createDataFrame([("a", ["id"], ["bigint"]), ("b", ["id"], ["bigint"]), ("c", ["id"], ["string"])],
+                                 "table_name string, names array<string>, types array<string>")
+    staged = ingest.stage_rows(rows, meta, f"{tmp_path}/staged")
+    assert len(list((tmp_path / "staged").glob("layout=*"))) == 2
+    by_layout = staged.groupBy("layout").agg(F.sort_array(F.collect_list("value")).alias("v")).collect()
+    assert sorted(r.v for r in by_layout) == [["1", "2", "3"], ["x"]]
+
+
 def test_profiles_of_all_runs_are_kept(spark, tmp_path):
     first = _folder(spark, {"a.csv": [b"x,y", b"1,", b"1,"], "b.csv": [b"x", b"1"]})
     second = _folder(spark, {"a.csv": [b"x,y", b"1,2"], "b.csv": [b"x", b"1,2"]})
