@@ -13,6 +13,7 @@ import pytest
 
 from rinkflow import folder_jobs
 from rinkflow.functions.values import NULL_TOKENS
+from rinkflow.operators import csv_audit
 from rinkflow.plans import catalog, ingest
 from rinkflow.streaming import landing_ingest
 
@@ -79,6 +80,19 @@ def test_schema_drift_between_first_and_current_deliveries(spark, landed):
                    ("types", "x"): ("retyped", "bigint", "double")}
 
 
+def test_two_runs_over_one_folder_parse_it_once(spark, landed, monkeypatch):
+    parsed = []
+
+    class Counted(csv_audit.CsvParse):
+        def __init__(self, *args):
+            parsed.append(args)
+            super().__init__(*args)
+
+    monkeypatch.setattr(csv_audit, "CsvParse", Counted)
+    assert folder_jobs.ingest_quality_history_job(spark, landed).count() > 0
+    assert len(parsed) == 1
+
+
 def test_real_folder_beside_one_that_looks_like_a_partition(spark, tmp_path):
     raw = tmp_path / "raw"
     (raw / "season=2020").mkdir(parents=True)
