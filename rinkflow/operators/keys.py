@@ -27,29 +27,32 @@ def key_candidates(records: DataFrame, names: DataFrame) -> DataFrame:
     most sets. The rest are tested on all records, small sets first, and those that hold a key are dropped untested.
     """
     records = stored(records.distinct(), "distinct-records")
-    sizes = records.groupBy("dataset").agg(F.count("*").alias("n_records"))
-    left = stored(_unrefuted(records), "possible-keys")
+    sizes = stored(records.groupBy("dataset").agg(F.count("*").alias("n_records")), "distinct-counts")
+    left = stored(_unrefuted(records, sizes), "possible-keys")
     keys = left.limit(0)
     for size in range(1, MOST_COLUMNS + 1):
         tried = left.where(F.size("places") == size).join(
             keys.select("dataset", F.col("places").alias("smaller")),
             (left["dataset"] == keys["dataset"]) & (F.size(F.array_except("smaller", left["places"])) == 0), "left_anti")
-        tried = stored(tried, "tried-keys")
+        # every record is shuffled once for each set, so a set goes by a number
+        tried = stored(tried.withColumn("set_no", F.monotonically_increasing_id()), "tried-keys")
         values = F.transform("places", lambda i: F.col("vals")[i])
-        shared = (records.join(tried, "dataset").groupBy("dataset", "places", values.alias("own")).agg(F.count("*").alias("n"))
-                  .where("n > 1").select("dataset", "places").distinct())
-        keys = stored(keys.union(tried.join(shared, ["dataset", "places"], "left_anti")), "keys")
+        shared = (records.join(tried, "dataset").groupBy("set_no", values.alias("own")).agg(F.count("*").alias("n"))
+                  .where("n > 1").select("set_no").distinct())
+        keys = stored(keys.union(tried.join(shared, "set_no", "left_anti").select("dataset", "places")), "keys")
     return keys.join(names, "dataset").join(sizes, "dataset").select(
         "dataset", F.transform("places", lambda i: F.col("names")[i]).alias("key_columns"), "n_records")
 
 
-def _unrefuted(records: DataFrame) -> DataFrame:
+def _unrefuted(records: DataFrame, sizes: DataFrame) -> DataFrame:
     """Sets of columns, by place, without a missing cell anywhere and without a repeated value in the sample."""
     missing = F.filter(F.sequence(F.lit(0), F.size("vals") - 1), lambda i: F.col("vals")[i].isNull())
     gaps = (records.select("dataset", missing.alias("gaps")).distinct()
             .groupBy("dataset").agg(F.array_distinct(F.flatten(F.collect_set("gaps"))).alias("gaps")))
+    # about as many records as the sample takes are picked by hash where they lie, and only these are shuffled
+    near = records.join(sizes, "dataset").where(F.pmod(F.xxhash64("vals"), "n_records") < SAMPLE_RECORDS).drop("n_records")
     place = F.row_number().over(Window.partitionBy("dataset").orderBy(F.xxhash64("vals"), "vals"))
-    sample = records.withColumn("place", place).where(F.col("place") <= SAMPLE_RECORDS).drop("place")
+    sample = near.withColumn("place", place).where(F.col("place") <= SAMPLE_RECORDS).drop("place")
     return sample.join(gaps, "dataset").groupBy("dataset").applyInArrow(_sets_without_repeats(MOST_COLUMNS),
                                                                         "dataset string, places array<int>")
 

@@ -28,6 +28,21 @@ def plain_keys(rows: set[tuple]) -> set[tuple[int, ...]]:
     return set(found)
 
 
+def test_key_sample_is_picked_before_records_are_shuffled(spark, monkeypatch):
+    plans, store = {}, keys.stored
+
+    def watched(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(keys, "stored", watched)
+    monkeypatch.setattr(keys, "SAMPLE_RECORDS", 50)
+    records = spark.range(2000).selectExpr("'d' AS dataset", "array(string(id), string(id % 7)) AS vals")
+    found = keys.key_candidates(records, spark.createDataFrame([("d", ["a", "b"])], "dataset string, names array<string>")).collect()
+    assert [tuple(row) for row in found] == [("d", ["a"], 2000)]
+    assert "pmod(xxhash64(vals" in plans["possible-keys"].partition("Window [")[2]
+
+
 def test_key_columns_equal_trying_every_set(spark, monkeypatch):
     monkeypatch.setattr(keys, "SAMPLE_RECORDS", 5)
     dice = random.Random(2)
