@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -241,6 +242,20 @@ def test_rows_of_one_layout_are_staged_together(spark, tmp_path):
     assert sorted(r.v for r in by_layout) == [["1", "2", "3"], ["x"]]
 
 
+def test_records_are_not_shuffled_to_meet_a_few_files(spark, capsys):
+    numbers = [b"%d,%d" % (n, n * n) for n in range(30000)]
+    scan = ingest.FolderScan(_folder(spark, {"a.csv": [b"x,y", *numbers], "b.csv": [b"x", b"1"]}))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        ingest.dataset_rows(scan, scan.plan())[0].explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "fields#" in plan
+    assert not [columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan) if "fields#" in columns]
+
+
 def test_profiles_of_all_runs_are_kept(spark, tmp_path):
     first = _folder(spark, {"a.csv": [b"x,y", b"1,", b"1,"], "b.csv": [b"x", b"1"]})
     second = _folder(spark, {"a.csv": [b"x,y", b"1,2"], "b.csv": [b"x", b"1,2"]})
