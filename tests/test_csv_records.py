@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from rinkflow.functions.values import python_float_text
+from rinkflow.functions.values import decided_type, python_float_text, type_votes
 from rinkflow.operators import csv_audit
 from rinkflow.session import stored
 from rinkflow.sources.csv_records import normalize_header, parse_lines
@@ -168,3 +168,12 @@ def test_short_decimals_are_written_as_python_does(spark):
     rows = spark.createDataFrame([(c,) for c in cells], "c string").select("c", typed_text("c", F.lit("double")), short_decimal_text("c"))
     for cell, text, short in rows.collect():
         assert text == repr(float(cell)) and short in (None, text), cell
+
+
+@pytest.mark.parametrize("cells, expected", [
+    (["1", None, "-20"], "bigint"), (["1", "99999999999999999999"], "double"), (["1", "2.5", "NAN"], "double"),
+    (["true", "FALSE"], "boolean"), (["true", "1"], "string"), (["1", " 2"], "string"), (["x"], "string"), ([None], "double")])
+def test_each_cell_votes_once_for_its_columns_type(spark, cells, expected):
+    votes = spark.createDataFrame([(c,) for c in cells], "value string").agg(*type_votes("value"))
+    assert votes.columns == ["non_null", "narrowest", "widest"]
+    assert votes.select(decided_type()).first()[0] == expected
